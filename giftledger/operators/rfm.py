@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from giftledger.functions import amount_from_cents, cents_of, div_half_away
+from giftledger.operators.cleaning import SILVER_LINES_CTE
 from giftledger.operators.ranking import with_tile
 from giftledger.operators.star import GOLD_CTE, customer_dimension
 
@@ -212,3 +213,60 @@ SELECT country, customer_segment, count(*) AS customers,
 FROM rfm_segments GROUP BY 1, 2
 """
 )
+
+
+def _segments_ctes(lines: str, p: str) -> str:
+    """DuckDB CTEs named ``{p}segments`` etc.: RFM segments computed from the view ``lines``."""
+    return f"""
+{p}cc AS (SELECT customer_id, country, count(*) AS n FROM {lines} WHERE country IS NOT NULL GROUP BY 1, 2),
+{p}tc AS (SELECT customer_id, country FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY n DESC, country) AS rk FROM {p}cc) WHERE rk = 1),
+{p}dim AS (
+  SELECT s.customer_id, t.country, max(invoice_timestamp) AS last_ts, count(DISTINCT invoice_no) AS orders,
+         sum(CASE WHEN NOT is_cancellation THEN CAST(round(total_amount * 100) AS BIGINT) ELSE 0 END) AS c
+  FROM {lines} s LEFT JOIN {p}tc t ON s.customer_id = t.customer_id GROUP BY 1, 2),
+{p}snap AS (SELECT CAST(max(invoice_timestamp) AS DATE) + 1 AS d FROM {lines}),
+{p}metrics AS (
+  SELECT customer_id, country, CAST(d - CAST(last_ts AS DATE) AS BIGINT) AS recency_days, orders AS frequency,
+         CAST(c AS DOUBLE) / 100.0 AS monetary FROM {p}dim, {p}snap WHERE c > 0),
+{p}segments AS (
+  SELECT *, CASE WHEN r_score >= 4 AND f_score >= 4 THEN 'Champions'
+                 WHEN r_score >= 3 AND f_score >= 3 THEN 'Loyal Customers'
+                 WHEN r_score <= 2 AND f_score >= 3 THEN 'At Risk'
+                 WHEN r_score <= 2 AND f_score <= 2 THEN 'Lost Customers'
+                 ELSE 'Standard Buyers' END AS customer_segment
+  FROM (SELECT *,
+    CAST(ntile(5) OVER (ORDER BY recency_days DESC, customer_id) AS BIGINT) AS r_score,
+    CAST(ntile(5) OVER (ORDER BY frequency, customer_id) AS BIGINT) AS f_score,
+    CAST(ntile(5) OVER (ORDER BY monetary, customer_id) AS BIGINT) AS m_score
+  FROM {p}metrics))
+"""
+
+
+_BEFORE_AS_OF = ", before_as_of AS (SELECT * FROM silver WHERE invoice_timestamp < TIMESTAMP '2021-01-01 00:00:00'),"
+
+RFM_AS_OF_SQL = (
+    "WITH "
+    + SILVER_LINES_CTE
+    + _BEFORE_AS_OF
+    + _segments_ctes("before_as_of", "then_")
+    + """
+SELECT customer_id, recency_days, frequency, monetary, r_score, f_score, m_score, customer_segment,
+       DATE '2021-01-01' AS as_of_date FROM then_segments
+"""
+)
+
+SEGMENT_MIGRATION_SQL = (
+    "WITH "
+    + SILVER_LINES_CTE
+    + _BEFORE_AS_OF
+    + _segments_ctes("before_as_of", "then_")
+    + ","
+    + _segments_ctes("silver", "now_")
+    + """
+SELECT coalesce(a.customer_segment, 'Not Scored') AS from_segment,
+       coalesce(b.customer_segment, 'Not Scored') AS to_segment, count(*) AS customers
+FROM then_segments a FULL OUTER JOIN now_segments b ON a.customer_id = b.customer_id
+GROUP BY 1, 2
+"""
+)

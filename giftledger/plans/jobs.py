@@ -12,7 +12,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from giftledger.operators import cleaning, cohorts, rfm, sales, star
+from giftledger.operators import cleaning, cohorts, quality, rfm, sales, star
 from giftledger.sources.tables import read_invoice_lines
 
 # The past date that the point-in-time RFM views look back to.
@@ -220,3 +220,29 @@ def cohort_cumulative_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def new_vs_returning_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohorts.new_vs_returning_monthly(fact(spark, tables_dir))
+
+
+# Data quality ----------------------------------------------------------------------
+
+def duplicate_line_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_line_groups(invoice_lines(spark, tables_dir))
+
+
+def description_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.description_variants(invoice_lines(spark, tables_dir))
+
+
+def shared_product_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.shared_product_names(products(spark, tables_dir))
+
+
+def customer_country_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.customer_country_conflicts(silver(spark, tables_dir))
+
+
+def unflagged_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.unflagged_returns(silver(spark, tables_dir))
+
+
+def bronze_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.bronze_profile(invoice_lines(spark, tables_dir))
