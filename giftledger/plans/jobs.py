@@ -13,14 +13,19 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from giftledger.operators import cleaning, cohorts, quality, rfm, sales, star
+from giftledger.plans import layers
 from giftledger.sources.tables import read_invoice_lines
 
 # The past date that the point-in-time RFM views look back to.
 RFM_AS_OF = _dt.datetime(2021, 1, 1)
 
 
+def _lines_path(tables_dir: str) -> str:
+    return f"{tables_dir}/invoice_lines.parquet"
+
+
 def invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_invoice_lines(spark, f"{tables_dir}/invoice_lines.parquet")
+    return read_invoice_lines(spark, _lines_path(tables_dir))
 
 
 def silver(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,8 +63,8 @@ def silver_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bronze lines that cleaning drops, with the reason."""
-    return cleaning.reject_lines(invoice_lines(spark, tables_dir))
+    """Bronze lines that cleaning drops, with the reason, published as a quarantine table."""
+    return layers.quarantine_rejects(spark, _lines_path(tables_dir), layers.store_for(spark, tables_dir))
 
 
 def dim_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,6 +84,37 @@ def gold_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star.star_counts(star.customer_dimension(s), star.product_dimension(s), star.sales_fact(s))
 
 
+# Stored layers ----------------------------------------------------------------------
+
+def bronze_store_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the raw lines as the bronze table; its shape read back."""
+    return layers.store_bronze(spark, invoice_lines(spark, tables_dir), layers.store_for(spark, tables_dir))
+
+
+def silver_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build and store silver; raw, kept and dropped counts."""
+    return layers.build_silver(spark, _lines_path(tables_dir), layers.store_for(spark, tables_dir))
+
+
+def gold_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build silver, then the star schema from the stored silver; the three counts."""
+    root = layers.store_for(spark, tables_dir)
+    layers.build_silver(spark, _lines_path(tables_dir), root)
+    return layers.build_gold(spark, root)
+
+
+def build_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze, silver and gold in one job; row count per table."""
+    return layers.build_layers(spark, _lines_path(tables_dir), layers.store_for(spark, tables_dir))
+
+
+def analytics_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the layers, then the segment report (returned) and the cohort report from stored gold."""
+    root = layers.store_for(spark, tables_dir)
+    layers.build_layers(spark, _lines_path(tables_dir), root)
+    return layers.analytics_reports(spark, root).segments
+
+
 # Sales ---------------------------------------------------------------------------
 
 def sales_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
