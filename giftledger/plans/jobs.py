@@ -12,7 +12,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from giftledger.operators import cleaning, cohorts, quality, rfm, sales, star
+from giftledger.operators import approx, cleaning, cohorts, quality, rfm, sales, star
 from giftledger.plans import layers
 from giftledger.sources.tables import read_invoice_lines
 
@@ -282,3 +282,33 @@ def unflagged_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bronze_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.bronze_profile(invoice_lines(spark, tables_dir))
+
+
+# Approximate summaries -------------------------------------------------------------
+
+def approx_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_active_customers(silver(spark, tables_dir))
+
+
+def approx_monthly_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_monthly_active_customers(fact(spark, tables_dir))
+
+
+def approx_customers_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_customers_per_country(silver(spark, tables_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_order_value_quantiles(sales.invoice_totals(fact(spark, tables_dir)))
+
+
+def approx_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_rfm_scores(_metrics(spark, tables_dir))
+
+
+def approx_heavy_hitter_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_heavy_hitter_products(silver(spark, tables_dir))
+
+
+def sampled_sales_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.sampled_sales_kpis(fact(spark, tables_dir))
