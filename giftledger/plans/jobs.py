@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from giftledger.operators import approx, cleaning, cohorts, quality, rfm, sales, star
-from giftledger.plans import layers
+from giftledger.plans import ingest, layers
 from giftledger.sources.tables import read_invoice_lines
 
 # The past date that the point-in-time RFM views look back to.
@@ -312,3 +312,30 @@ def approx_heavy_hitter_products(spark: SparkSession, tables_dir: str) -> DataFr
 
 def sampled_sales_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.sampled_sales_kpis(fact(spark, tables_dir))
+
+
+# Workbooks -------------------------------------------------------------------------
+
+def _workbook_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{tables_dir}/workbook_files.parquet")
+
+
+def _workbook_store(spark: SparkSession, tables_dir: str) -> str:
+    return layers.store_for(spark, f"{tables_dir}/workbook_files.parquet")
+
+
+def bronze_ingest_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strict workbook load into bronze; fails, writing nothing, if any file is unreadable."""
+    return ingest.ingest_workbooks(spark, _workbook_files(spark, tables_dir), _workbook_store(spark, tables_dir))
+
+
+def workbook_ingest_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Workbook load that quarantines unreadable files instead of failing."""
+    return ingest.ingest_workbooks_lenient(
+        spark, _workbook_files(spark, tables_dir), _workbook_store(spark, tables_dir)
+    )
+
+
+def workbook_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One status row per workbook file."""
+    return ingest.audit_workbooks(spark, _workbook_files(spark, tables_dir), _workbook_store(spark, tables_dir))
