@@ -12,7 +12,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from giftledger.operators import approx, cleaning, cohorts, quality, rfm, sales, star
+from giftledger.operators import approx, baskets, cleaning, cohorts, quality, rfm, sales, star
 from giftledger.plans import ingest, layers
 from giftledger.sources.tables import read_invoice_lines
 
@@ -339,3 +339,18 @@ def workbook_ingest_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
 def workbook_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One status row per workbook file."""
     return ingest.audit_workbooks(spark, _workbook_files(spark, tables_dir), _workbook_store(spark, tables_dir))
+
+
+# Baskets ---------------------------------------------------------------------------
+
+def frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.frequent_itemsets(fact(spark, tables_dir))
+
+
+def association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    itemsets, n = baskets.mine_itemsets(fact(spark, tables_dir))
+    return baskets.association_rules(itemsets, n)
+
+
+def copurchase_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.copurchase_components(fact(spark, tables_dir))
