@@ -11,13 +11,16 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from giftledger.operators import approx, baskets, cleaning, cohorts, quality, rfm, sales, star
+from giftledger.operators import approx, baskets, cleaning, cohorts, models, quality, rfm, sales, star
 from giftledger.plans import ingest, layers
 from giftledger.sources.tables import read_invoice_lines
 
 # The past date that the point-in-time RFM views look back to.
 RFM_AS_OF = _dt.datetime(2021, 1, 1)
+# Cut-off of the churn model: churn means no purchase in the 90 days from it.
+CHURN_CUTOFF = _dt.datetime(2021, 6, 1)
 
 
 def _lines_path(tables_dir: str) -> str:
@@ -354,3 +357,25 @@ def association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def copurchase_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baskets.copurchase_components(fact(spark, tables_dir))
+
+
+# Models ----------------------------------------------------------------------------
+
+def rfm_kmeans_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.rfm_kmeans_segments(_metrics(spark, tables_dir))
+
+
+def churn_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.churn_propensity(fact(spark, tables_dir), CHURN_CUTOFF)
+
+
+def customer_value_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Six-month spend forecast from the day after the last sale."""
+    lines = fact(spark, tables_dir)
+    last = lines.agg(F.max("invoice_timestamp")).first()[0]
+    as_of = _dt.datetime.combine(last.date() + _dt.timedelta(days=1), _dt.time())
+    return models.customer_value_forecast(lines, as_of)
+
+
+def product_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.product_demand_forecast(fact(spark, tables_dir))
