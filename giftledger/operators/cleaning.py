@@ -25,9 +25,11 @@ def cancellation_flag():
     return F.coalesce(by_number | (F.col("Quantity") < 0), F.lit(False))
 
 
-def silver_projection(bronze: DataFrame) -> DataFrame:
-    """Typed, normalised silver columns for every bronze row (no filter)."""
+def silver_projection(bronze: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Typed, normalised silver columns for every bronze row (no filter), after the
+    ``carry`` columns passed through unchanged."""
     return bronze.select(
+        *carry,
         F.col("InvoiceNo").cast("string").alias("invoice_no"),
         F.col("StockCode").cast("string").alias("stock_code"),
         clean_text(F.col("Description")).alias("product_description"),

@@ -1,0 +1 @@
+"""Structured Streaming jobs: the delivery feed and incremental workbook pickup."""
