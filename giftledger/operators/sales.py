@@ -19,7 +19,7 @@ from giftledger.functions import (
     weekday_monday1,
 )
 from giftledger.operators.cleaning import SILVER_LINES_CTE
-from giftledger.operators.ranking import POSITION, TOTAL, with_positions
+from giftledger.operators.ranking import POSITION, SINGLE_TASK_LIMIT, TOTAL, with_positions
 from giftledger.operators.star import GOLD_CTE
 
 
@@ -199,7 +199,9 @@ def invoice_totals(fact: DataFrame) -> DataFrame:
     )
 
 
-def order_value_percentiles(invoices: DataFrame, partitions: int | None = None) -> DataFrame:
+def order_value_percentiles(
+    invoices: DataFrame, partitions: int | None = None, single_task_limit: int = SINGLE_TASK_LIMIT
+) -> DataFrame:
     """Exact nearest-rank median, 90th and 99th percentile and mean of order values.
 
     Orders are invoices without cancelled lines.  Ranks come from a range-partitioned
@@ -208,7 +210,7 @@ def order_value_percentiles(invoices: DataFrame, partitions: int | None = None)
     orders = invoices.where(~F.col("has_cancellation")).select(
         "invoice_no", cents_of(F.col("net_amount")).alias("cents")
     )
-    ranked = with_positions(orders, [F.col("cents").asc(), F.col("invoice_no").asc()], partitions)
+    ranked = with_positions(orders, [F.col("cents").asc(), F.col("invoice_no").asc()], partitions, single_task_limit)
 
     def nearest_rank(pct: int):
         # smallest position k with k >= pct% of n, i.e. ceil(pct * n / 100)
