@@ -7,8 +7,8 @@
   cut-off.  A logistic model is trained one horizon earlier (features before
   cut-off − 90 days, labels from the 90 days after that) and applied at the cut-off, so
   no label window leaks into training.
-- ``customer_value_forecast``: net spend over the next six months, by gradient-boosted
-  trees trained the same way one horizon back.
+- ``customer_value_forecast``: net spend over the next six months, by a regularised
+  linear model trained the same way one horizon back.
 - ``product_demand_forecast``: weekly units per stock code for the next eight weeks by
   simple exponential smoothing, computed as one weighted aggregation per code.
 """
@@ -22,7 +22,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -166,7 +166,7 @@ def customer_value_forecast(fact: DataFrame, as_of: _dt.datetime, horizon_months
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features"),
-            GBTRegressor(featuresCol="features", labelCol="label", maxDepth=4, maxIter=40, seed=11),
+            LinearRegression(featuresCol="features", labelCol="label", regParam=0.1),
         ]
     )
     model = pipeline.fit(train)
