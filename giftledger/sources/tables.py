@@ -1,7 +1,7 @@
 """Parquet input and a small versioned table store for the layer outputs.
 
 Stored tables are never overwritten in place.  Each build writes its tables into fresh
-version folders, ``<root>/<table>/v=<version>``, and then publishes them together by
+version folders, ``<root>/<table>/version=<version>``, and then publishes them together by
 writing one manifest, ``<root>/_manifests/<version>``.  Readers resolve a table through
 the newest manifest that lists it.  So a build that stops part way publishes nothing,
 the previous set of tables stays current and consistent, and a rerun replaces the whole
@@ -77,13 +77,18 @@ def new_version() -> str:
 
 
 def version_path(root: str, table: str, version: str) -> str:
-    return f"{root}/{table}/v={version}"
+    return f"{root}/{table}/version={version}"
 
 
-def write_version(df: DataFrame, root: str, table: str, version: str) -> str:
+def write_version(
+    df: DataFrame, root: str, table: str, version: str, partition_by: tuple[str, ...] = ()
+) -> str:
     """Write one table version into its own new folder and return the folder."""
     path = version_path(root, table, version)
-    df.write.mode("errorifexists").parquet(path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return path
 
 
@@ -165,10 +170,7 @@ def published_paths(spark: SparkSession, root: str, table: str) -> list[str]:
 
 def read_appended(spark: SparkSession, root: str, table: str, schema) -> DataFrame:
     """All published versions of an append-only table as one DataFrame (empty if none)."""
-    paths = published_paths(spark, root, table)
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    return Catalog(spark, root).appended(table, schema)
 
 
 def is_published(spark: SparkSession, root: str, version_prefix: str) -> bool:
@@ -196,13 +198,16 @@ class Catalog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.entries = [tuple(r) for r in manifests(spark, root).select("version", "table_name", "path").collect()]
+        self.entries = [
+            tuple(r) for r in manifests(spark, root).select("version", "table_name", "path", "row_count").collect()
+        ]
 
     def has_version_prefix(self, prefix: str) -> bool:
-        return any(v.startswith(prefix) for v, _, _ in self.entries)
+        return any(e[0].startswith(prefix) for e in self.entries)
 
     def paths(self, table: str) -> list[str]:
-        return [p for _, t, p in sorted(self.entries) if t == table]
+        """Version folders of a table, oldest first; versions known to be empty are skipped."""
+        return [e[2] for e in sorted(self.entries) if e[1] == table and e[3] != 0]
 
     def current(self, table: str) -> DataFrame:
         paths = self.paths(table)
@@ -211,7 +216,14 @@ class Catalog:
         return self.spark.read.parquet(paths[-1])
 
     def appended(self, table: str, schema) -> DataFrame:
+        """All non-empty published versions of an append-only table as one DataFrame.
+
+        The table folder is the base path, so version folders and any partition folders
+        below them are discovered consistently; partition filters prune inside every
+        version.
+        """
         paths = self.paths(table)
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        frame = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}").parquet(*paths)
+        return frame.select(*schema.fieldNames())

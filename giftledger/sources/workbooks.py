@@ -219,6 +219,8 @@ def _convert(column: str, cell: tuple[str, str] | None, date1904: bool):
         number = float(raw)
     except ValueError:
         return None
+    if number != number or number in (float("inf"), float("-inf")):
+        return None
     if column == "Quantity":
         return int(round(number))
     if column == "InvoiceDate":
@@ -303,8 +305,15 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
 
 
 def lines_of(decoded: DataFrame, with_path: bool = False) -> DataFrame:
+    """Line rows of readable files only.
+
+    A sheet found damaged part way through may already have emitted some rows; those
+    are dropped with the file, which is quarantined instead.
+    """
     cols = (["source_path"] if with_path else []) + BRONZE_COLUMNS
-    return decoded.where(F.col("record") == RECORD_LINE).select(*cols)
+    bad = decoded.where(F.col("record") == RECORD_QUARANTINE).select("source_path")
+    lines = decoded.where(F.col("record") == RECORD_LINE).join(bad, "source_path", "left_anti")
+    return lines.select(*cols)
 
 
 def quarantine_of(decoded: DataFrame) -> DataFrame:

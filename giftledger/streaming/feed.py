@@ -18,7 +18,8 @@ Tables (``A`` = appended per epoch, ``S`` = state replaced per epoch):
 - A ``feed_silver``: cleaned first landings.
 - A ``feed_late``: silver lines later than their batch's watermark.
 - A ``feed_batches``: per landing batch counts and its latest invoice time.
-- A ``feed_invoice_parts``: silver lines summed per (date, hour, invoice, customer, late).
+- A ``feed_invoice_parts``: silver lines summed per (date, hour, invoice, customer, late),
+  partitioned by date.
 - A ``feed_kpis``: headline figures after every epoch, kept incrementally.
 - S ``feed_code_totals``: units and cents per stock code.
 - S ``dim_customers`` with its merge companions: the customer dimension, upserted.
@@ -55,7 +56,7 @@ from giftledger.functions import amount_from_cents, cents_of, div_half_away
 from giftledger.operators.cleaning import keep_condition, silver_projection
 from giftledger.operators.customer_state import CustomerState, customer_state, merge_customer_state
 from giftledger.schemas import BRONZE_COLUMNS, DELIVERIES, SILVER
-from giftledger.sources.tables import Catalog, TableNotFound, publish, version_path, write_version
+from giftledger.sources.tables import Catalog, TableNotFound, count_rows, publish, version_path, write_version
 
 LATENESS = _dt.timedelta(hours=48)
 
@@ -269,7 +270,10 @@ def _publish_epoch(spark: SparkSession, catalog: Catalog, rows: DataFrame, epoch
         ("feed_code_totals", code_totals),
         *zip(CUSTOMER_TABLES, customers),
     ]:
-        written.append((name, write_version(df, root, name, version), -1))
+        by_date = ("sale_date",) if name == "feed_invoice_parts" else ()
+        path = write_version(df, root, name, version, by_date)
+        # An empty partitioned version has no date folders; its count lets readers skip it.
+        written.append((name, path, count_rows(spark, path) if by_date else -1))
     dimension = spark.read.parquet(version_path(root, "dim_customers", version))
     kpis = _next_kpis(catalog, epoch, silver_marked, dimension)
     written.append(("feed_kpis", write_version(kpis, root, "feed_kpis", version), -1))
@@ -283,7 +287,10 @@ def _next_kpis(catalog: Catalog, epoch: int, silver_marked: DataFrame, customers
     """Headline figures after this epoch, one row, from the previous figures and this epoch only.
 
     Revenue adds up; new orders are this epoch's invoice numbers not seen in earlier
-    epochs; active customers are the rows of the upserted customer dimension.
+    epochs; active customers are the rows of the upserted customer dimension.  All lines
+    of an invoice carry one invoice date, so earlier sightings are looked up only in the
+    dates this epoch touches: the semi-join on the date-partitioned parts lets dynamic
+    partition pruning skip every other day.
     """
     spark = catalog.spark
     history = catalog.appended("feed_kpis", KPIS)
@@ -295,9 +302,22 @@ def _next_kpis(catalog: Catalog, epoch: int, silver_marked: DataFrame, customers
         prior
     ).agg(F.max("prior_cents").alias("prior_cents"), F.max("prior_orders").alias("prior_orders"),
           F.max("prior_batch").alias("prior_batch"))
-    seen = catalog.appended("feed_invoice_parts", INVOICE_PARTS).select("invoice_no").where(F.col("invoice_no").isNotNull())
-    epoch_invoices = silver_marked.where(F.col("invoice_no").isNotNull()).select("invoice_no").distinct()
-    new_orders = epoch_invoices.join(seen, "invoice_no", "left_anti").agg(F.count(F.lit(1)).alias("new_orders"))
+    epoch_invoices = (
+        silver_marked.where(F.col("invoice_no").isNotNull())
+        .select(F.to_date("invoice_timestamp").alias("sale_date"), "invoice_no")
+        .distinct()
+    )
+    # Distinct calendar dates: bounded by the days the feed spans.
+    epoch_dates = epoch_invoices.select("sale_date").distinct()
+    seen = (
+        catalog.appended("feed_invoice_parts", INVOICE_PARTS)
+        .join(F.broadcast(epoch_dates), "sale_date", "left_semi")
+        .where(F.col("invoice_no").isNotNull())
+        .select("sale_date", "invoice_no")
+    )
+    new_orders = epoch_invoices.join(seen, ["sale_date", "invoice_no"], "left_anti").agg(
+        F.count(F.lit(1)).alias("new_orders")
+    )
     epoch_sums = silver_marked.agg(
         F.coalesce(F.sum(cents_of(F.col("total_amount"))), F.lit(0)).alias("epoch_cents"),
         F.max("batch_id").alias("epoch_batch"),

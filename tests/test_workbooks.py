@@ -4,6 +4,8 @@ All rows and files here are made up for the test."""
 from __future__ import annotations
 
 import datetime as dt
+import io
+import zipfile
 
 import pytest
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
@@ -98,3 +100,20 @@ def test_audit(spark, scratch, good_files):
         "in/empty.xlsx": ("empty", 1900, 0),
         "in/junk.xlsx": ("unreadable", None, None),
     }
+
+
+def test_sheet_damaged_part_way_is_quarantined_without_rows(spark, scratch):
+    good = workbook_bytes(BRONZE_COLUMNS, ROWS_A * 3000)
+    src = zipfile.ZipFile(io.BytesIO(good))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as out:
+        for name in src.namelist():
+            data = src.read(name)
+            if name == "xl/worksheets/sheet1.xml":
+                data = data[: len(data) // 2] + b"<row><c><<broken"
+            out.writestr(name, data)
+    files = [("in/broken.xlsx", buf.getvalue()), ("in/a.xlsx", workbook_bytes(BRONZE_COLUMNS, ROWS_A))]
+    got = ingest.ingest_workbooks_lenient(spark, _listing(spark, files), scratch)
+    assert {r.source_path for r in got.collect()} == {"in/a.xlsx"}
+    quarantine = [tuple(r) for r in read_current(spark, scratch, "workbook_quarantine").collect()]
+    assert quarantine == [("in/broken.xlsx", "damaged first sheet")]
