@@ -81,6 +81,12 @@ def merge_customer_state(existing: CustomerState, delta: DataFrame) -> CustomerS
 
     Customers seen again are updated, new ones inserted, the rest kept unchanged.
     """
+    return merge_with_new_invoices(existing, delta)[0]
+
+
+def merge_with_new_invoices(existing: CustomerState, delta: DataFrame) -> tuple[CustomerState, DataFrame]:
+    """As :func:`merge_customer_state`, also returning the (customer, invoice) pairs that
+    are new, so a store can append them instead of rewriting every pair."""
     delta_counts = _country_counts(delta)
     counts = (
         existing.country_counts.unionByName(delta_counts)
@@ -109,4 +115,4 @@ def merge_customer_state(existing: CustomerState, delta: DataFrame) -> CustomerS
             (F.coalesce("old_cents", F.lit(0)) + F.coalesce("spend_cents", F.lit(0))).alias("spend_cents"),
         )
     )
-    return CustomerState(_dimension(merged, _top_country(counts)), counts, invoices)
+    return CustomerState(_dimension(merged, _top_country(counts)), counts, invoices), new_pairs

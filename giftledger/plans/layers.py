@@ -17,8 +17,9 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from giftledger.operators import cohorts, rfm, star
 from giftledger.operators.cleaning import clean_lines, reject_lines
-from giftledger.operators.customer_state import CustomerState, merge_customer_state
+from giftledger.operators.customer_state import CustomerState, merge_with_new_invoices
 from giftledger.sources.tables import (
+    Catalog,
     count_rows,
     new_version,
     publish,
@@ -127,25 +128,41 @@ def analytics_reports(spark: SparkSession, root: str, partitions: int | None = N
 
 
 CUSTOMER_STATE_TABLES = ("dim_customers", "customer_country_counts", "customer_invoices")
+INVOICE_PAIRS = StructType([StructField("customer_id", IntegerType()), StructField("invoice_no", StringType())])
 
 
 def store_customer_state(spark: SparkSession, root: str, state: CustomerState) -> None:
-    """Publish a customer dimension together with its merge companions."""
+    """Publish a customer dimension together with its merge companions.
+
+    The dimension and the country counts are replaced; ``customer_invoices`` is
+    append-only, so this first version holds every pair.
+    """
     write_and_publish(spark, root, list(zip(CUSTOMER_STATE_TABLES, state)))
 
 
 def read_customer_state(spark: SparkSession, root: str) -> CustomerState:
-    return CustomerState(*(read_current(spark, root, name) for name in CUSTOMER_STATE_TABLES))
+    catalog = Catalog(spark, root)
+    return CustomerState(
+        catalog.current("dim_customers"),
+        catalog.current("customer_country_counts"),
+        catalog.appended("customer_invoices", INVOICE_PAIRS),
+    )
 
 
 def upsert_customers(spark: SparkSession, root: str, delta_silver: DataFrame) -> DataFrame:
     """Merge new silver lines into the stored customer dimension and publish the result.
 
-    Reads only the stored dimension state and the delta; returns the merged dimension
-    read back from the store.
+    Reads only the stored dimension state and the delta; the new dimension and country
+    counts replace the old ones, and only new (customer, invoice) pairs are appended.
+    Returns the merged dimension read back from the store.
     """
-    merged = merge_customer_state(read_customer_state(spark, root), delta_silver)
-    store_customer_state(spark, root, merged)
+    merged, new_pairs = merge_with_new_invoices(read_customer_state(spark, root), delta_silver)
+    write_and_publish(
+        spark,
+        root,
+        [("dim_customers", merged.dimension), ("customer_country_counts", merged.country_counts),
+         ("customer_invoices", new_pairs)],
+    )
     return read_current(spark, root, "dim_customers")
 
 

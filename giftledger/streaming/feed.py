@@ -22,7 +22,8 @@ Tables (``A`` = appended per epoch, ``S`` = state replaced per epoch):
   partitioned by date.
 - A ``feed_kpis``: headline figures after every epoch, kept incrementally.
 - S ``feed_code_totals``: units and cents per stock code.
-- S ``dim_customers`` with its merge companions: the customer dimension, upserted.
+- S ``dim_customers`` and ``customer_country_counts``: the customer dimension, upserted.
+- A ``customer_invoices``: the (customer, invoice) pairs first seen in each epoch.
 
 The watermark of landing batch b is the latest InvoiceDate of all rows in batches
 before b, minus the lateness limit (48 hours); the first batch has none.
@@ -54,7 +55,7 @@ from pyspark.sql.types import (
 
 from giftledger.functions import amount_from_cents, cents_of, div_half_away
 from giftledger.operators.cleaning import keep_condition, silver_projection
-from giftledger.operators.customer_state import CustomerState, customer_state, merge_customer_state
+from giftledger.operators.customer_state import CustomerState, customer_state, merge_with_new_invoices
 from giftledger.schemas import BRONZE_COLUMNS, DELIVERIES, SILVER
 from giftledger.sources.tables import Catalog, TableNotFound, count_rows, publish, version_path, write_version
 
@@ -133,7 +134,7 @@ KPIS = StructType(
         StructField("avg_order_value", DoubleType()),
     ]
 )
-CUSTOMER_TABLES = ("dim_customers", "customer_country_counts", "customer_invoices")
+INVOICE_PAIRS = StructType([StructField("customer_id", IntegerType()), StructField("invoice_no", StringType())])
 
 
 def _mark_first_landings(
@@ -162,8 +163,13 @@ def _epoch_prefix(epoch: int) -> str:
 
 
 def _previous_customer_state(catalog: Catalog) -> CustomerState | None:
+    """The stored customer state; its invoice pairs are the union of all appended versions."""
     try:
-        return CustomerState(*(catalog.current(t) for t in CUSTOMER_TABLES))
+        return CustomerState(
+            catalog.current("dim_customers"),
+            catalog.current("customer_country_counts"),
+            catalog.appended("customer_invoices", INVOICE_PAIRS),
+        )
     except TableNotFound:
         return None
 
@@ -258,7 +264,11 @@ def _publish_epoch(spark: SparkSession, catalog: Catalog, rows: DataFrame, epoch
     )
     silver_rows = silver_marked.select(*FEED_SILVER.fieldNames())
     previous = _previous_customer_state(catalog)
-    customers = customer_state(silver_rows) if previous is None else merge_customer_state(previous, silver_rows)
+    if previous is None:
+        customers = customer_state(silver_rows)
+        new_pairs = customers.invoices
+    else:
+        customers, new_pairs = merge_with_new_invoices(previous, silver_rows)
     version = prefix + _dt.datetime.now(_dt.timezone.utc).strftime("%H%M%S%f")
     written: list[tuple[str, str, int]] = []
     for name, df in [
@@ -268,7 +278,9 @@ def _publish_epoch(spark: SparkSession, catalog: Catalog, rows: DataFrame, epoch
         ("feed_batches", batches),
         ("feed_invoice_parts", parts),
         ("feed_code_totals", code_totals),
-        *zip(CUSTOMER_TABLES, customers),
+        ("dim_customers", customers.dimension),
+        ("customer_country_counts", customers.country_counts),
+        ("customer_invoices", new_pairs),
     ]:
         by_date = ("sale_date",) if name == "feed_invoice_parts" else ()
         path = write_version(df, root, name, version, by_date)
