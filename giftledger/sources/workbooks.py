@@ -21,6 +21,7 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
+from decimal import Decimal
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -98,12 +99,14 @@ def _column_index(ref: str | None, fallback: int) -> int:
     return n - 1
 
 
-def _number_text(raw: str) -> str:
-    """Shortest decimal form of a numeric cell: 1000123, not 1000123.0."""
+def number_text(raw: str) -> str:
+    """Shortest decimal form of a numeric cell: 1000123, not 1000123.0; 0.00001, not 1e-05."""
     value = float(raw)
-    if value.is_integer() and abs(value) < 1e16:
+    if value != value or value in (float("inf"), float("-inf")):
+        return raw
+    if value.is_integer():
         return str(int(value))
-    return repr(value)
+    return format(Decimal(repr(value)), "f")
 
 
 def serial_to_timestamp(serial: float, date1904: bool) -> _dt.datetime:
@@ -214,7 +217,7 @@ def _convert(column: str, cell: tuple[str, str] | None, date1904: bool):
         return None
     kind, raw = cell
     if column in _TEXT_COLUMNS:
-        return raw if kind == "text" else _number_text(raw)
+        return raw if kind == "text" else number_text(raw)
     try:
         number = float(raw)
     except ValueError:

@@ -13,7 +13,7 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructField, Str
 from giftledger.plans import ingest
 from giftledger.schemas import BRONZE_COLUMNS
 from giftledger.sources.tables import TableNotFound, read_current
-from giftledger.sources.workbooks import serial_to_timestamp
+from giftledger.sources.workbooks import number_text, serial_to_timestamp
 from tests.helpers import as_bag
 from tests.xlsx_writer import workbook_bytes
 
@@ -57,6 +57,15 @@ def good_files():
     ]
 
 
+def test_numbers_in_text_columns_use_plain_decimals():
+    assert number_text("1000123") == "1000123"
+    assert number_text("1000123.0") == "1000123"
+    assert number_text("1E+16") == "10000000000000000"
+    assert number_text("1.5") == "1.5"
+    assert number_text("1e-05") == "0.00001"
+    assert number_text("0.1") == "0.1"
+
+
 def test_serial_dates_both_systems():
     assert serial_to_timestamp(43819.4534722222, False) == dt.datetime(2019, 12, 20, 10, 53)
     assert serial_to_timestamp(1.5, True) == dt.datetime(1904, 1, 2, 12, 0)
