@@ -252,9 +252,15 @@ def _batch(record: str, path: str, n: int, lines: dict[str, list] | None = None,
 
 
 def decode_file(path: str, content: bytes, length: int | None) -> Iterator[pa.RecordBatch]:
-    """Line batches of one workbook, then its status row (and a quarantine row if unreadable)."""
+    """Line batches of one workbook, then its status row (and a quarantine row if unreadable).
+
+    A sheet can turn out damaged part way through, so a file's line batches are held
+    until its sheet has parsed completely.  A sheet holds at most 1,048,576 rows, which
+    bounds what one task holds; a damaged file emits no lines at all.
+    """
     emitted = 0
     lines = _empty_lines()
+    ready: list[pa.RecordBatch] = []
     try:
         z = _open_package(content)
         sheet, date1904, strings = _layout(z)
@@ -270,7 +276,7 @@ def decode_file(path: str, content: bytes, length: int | None) -> Iterator[pa.Re
                 lines[column].append(_convert(column, by_name.get(column), date1904))
             emitted += 1
             if len(lines["InvoiceNo"]) >= _BATCH_ROWS:
-                yield _batch(RECORD_LINE, path, len(lines["InvoiceNo"]), lines)
+                ready.append(_batch(RECORD_LINE, path, len(lines["InvoiceNo"]), lines))
                 lines = _empty_lines()
     except UnreadableWorkbook as err:
         reason = str(err)
@@ -278,7 +284,8 @@ def decode_file(path: str, content: bytes, length: int | None) -> Iterator[pa.Re
         yield _batch(RECORD_QUARANTINE, path, 1, status="unreadable", reason=reason, length=length)
         return
     if lines["InvoiceNo"]:
-        yield _batch(RECORD_LINE, path, len(lines["InvoiceNo"]), lines)
+        ready.append(_batch(RECORD_LINE, path, len(lines["InvoiceNo"]), lines))
+    yield from ready
     yield _batch(
         RECORD_STATUS,
         path,
@@ -308,15 +315,9 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
 
 
 def lines_of(decoded: DataFrame, with_path: bool = False) -> DataFrame:
-    """Line rows of readable files only.
-
-    A sheet found damaged part way through may already have emitted some rows; those
-    are dropped with the file, which is quarantined instead.
-    """
+    """Line rows; only readable files have any."""
     cols = (["source_path"] if with_path else []) + BRONZE_COLUMNS
-    bad = decoded.where(F.col("record") == RECORD_QUARANTINE).select("source_path")
-    lines = decoded.where(F.col("record") == RECORD_LINE).join(bad, "source_path", "left_anti")
-    return lines.select(*cols)
+    return decoded.where(F.col("record") == RECORD_LINE).select(*cols)
 
 
 def quarantine_of(decoded: DataFrame) -> DataFrame:
