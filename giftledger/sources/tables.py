@@ -28,6 +28,7 @@ _MANIFEST_SCHEMA = StructType(
         StructField("table_name", StringType()),
         StructField("path", StringType()),
         StructField("row_count", LongType()),
+        StructField("covers", StringType()),
     ]
 )
 
@@ -97,9 +98,15 @@ def count_rows(spark: SparkSession, path: str) -> int:
     return spark.read.parquet(path).count()
 
 
-def publish(spark: SparkSession, root: str, version: str, tables: list[tuple[str, str, int]]) -> None:
-    """Make a set of written table versions current together by writing one manifest."""
-    rows = [(version, i, name, path, int(n)) for i, (name, path, n) in enumerate(tables)]
+def publish(
+    spark: SparkSession, root: str, version: str, tables: list[tuple[str, str, int]], covers: str | None = None
+) -> None:
+    """Make a set of written table versions current together by writing one manifest.
+
+    ``covers`` marks a compacted version of append-only tables: it holds every version
+    up to and including ``covers``.
+    """
+    rows = [(version, i, name, path, int(n), covers) for i, (name, path, n) in enumerate(tables)]
     (
         spark.createDataFrame(rows, _MANIFEST_SCHEMA)
         .coalesce(1)
@@ -199,15 +206,30 @@ class Catalog:
         self.spark = spark
         self.root = root
         self.entries = [
-            tuple(r) for r in manifests(spark, root).select("version", "table_name", "path", "row_count").collect()
+            tuple(r)
+            for r in manifests(spark, root).select("version", "table_name", "path", "row_count", "covers").collect()
         ]
 
     def has_version_prefix(self, prefix: str) -> bool:
         return any(e[0].startswith(prefix) for e in self.entries)
 
+    def _live(self, table: str) -> list[tuple]:
+        """Entries that make up an append-only table: the newest compacted base (if any)
+        and every later version, oldest first."""
+        rows = sorted(e for e in self.entries if e[1] == table)
+        bases = [e for e in rows if e[4] is not None]
+        if not bases:
+            return [e for e in rows if e[3] != 0]
+        base = max(bases, key=lambda e: e[4])
+        return [base] + [e for e in rows if e[4] is None and e[0] > base[4] and e[3] != 0]
+
     def paths(self, table: str) -> list[str]:
         """Version folders of a table, oldest first; versions known to be empty are skipped."""
-        return [e[2] for e in sorted(self.entries) if e[1] == table and e[3] != 0]
+        return [e[2] for e in self._live(table)]
+
+    def newest_version(self, table: str) -> str | None:
+        live = self._live(table)
+        return max((e[4] or e[0]) for e in live) if live else None
 
     def current(self, table: str) -> DataFrame:
         paths = self.paths(table)
@@ -227,3 +249,22 @@ class Catalog:
             return self.spark.createDataFrame([], schema)
         frame = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}").parquet(*paths)
         return frame.select(*schema.fieldNames())
+
+
+def compact_appended(
+    spark: SparkSession, root: str, table: str, schema, partition_by: tuple[str, ...] = ()
+) -> bool:
+    """Rewrite every live version of an append-only table as one compacted version.
+
+    The compacted version covers all versions seen now; versions published later are
+    still read after it, so compaction can run while writers keep appending.  Returns
+    whether anything was compacted.
+    """
+    catalog = Catalog(spark, root)
+    if len(catalog.paths(table)) <= 1:
+        return False
+    covers = catalog.newest_version(table)
+    version = f"{covers}-compacted-{uuid.uuid4().hex[:8]}"
+    path = write_version(catalog.appended(table, schema), root, table, version, partition_by)
+    publish(spark, root, version, [(table, path, count_rows(spark, path))], covers=covers)
+    return True

@@ -57,7 +57,15 @@ from giftledger.functions import amount_from_cents, cents_of, div_half_away
 from giftledger.operators.cleaning import keep_condition, silver_projection
 from giftledger.operators.customer_state import CustomerState, customer_state, merge_with_new_invoices
 from giftledger.schemas import BRONZE_COLUMNS, DELIVERIES, SILVER
-from giftledger.sources.tables import Catalog, TableNotFound, count_rows, publish, version_path, write_version
+from giftledger.sources.tables import (
+    Catalog,
+    TableNotFound,
+    compact_appended,
+    count_rows,
+    publish,
+    version_path,
+    write_version,
+)
 
 LATENESS = _dt.timedelta(hours=48)
 
@@ -453,3 +461,26 @@ def top_products(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
         .limit(n)
         .select("stock_code", F.col("units").alias("units_sold"), amount_from_cents(F.col("cents")).alias("total_revenue"))
     )
+
+
+APPENDED_TABLES = {
+    "feed_landed": (LANDED, ()),
+    "feed_silver": (FEED_SILVER, ()),
+    "feed_late": (LATE, ()),
+    "feed_batches": (BATCHES, ()),
+    "feed_invoice_parts": (INVOICE_PARTS, ("sale_date",)),
+    "feed_kpis": (KPIS, ()),
+    "customer_invoices": (INVOICE_PAIRS, ()),
+}
+
+
+def compact_feed(spark: SparkSession, root: str) -> list[str]:
+    """Compact every append-only feed table into one version each; safe while the feed runs.
+
+    Returns the tables that were compacted.
+    """
+    return [
+        name
+        for name, (schema, partition_by) in APPENDED_TABLES.items()
+        if compact_appended(spark, root, name, schema, partition_by)
+    ]

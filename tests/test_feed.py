@@ -144,3 +144,19 @@ def test_interrupted_epoch_resumes_without_duplicates(spark, tmp_path, one_run,
     monkeypatch.setattr(feed, "publish", real)
     feed.run_feed(spark, landing, f"{scratch}/crash/store", f"{scratch}/crash/ck").awaitTermination()
     assert _results(spark, f"{scratch}/crash/store") == one_run
+
+
+def test_compaction_keeps_results_and_later_epochs(spark, tmp_path, one_run):
+    scratch = str(tmp_path)
+    landing = f"{scratch}/compact/landing"
+    store, ck = f"{scratch}/compact/store", f"{scratch}/compact/ck"
+    rows = _rows()
+    for i, group in enumerate([[1], [2]]):
+        _land(spark, landing, rows, group, i)
+        feed.run_feed(spark, landing, store, ck).awaitTermination()
+    assert "feed_landed" in feed.compact_feed(spark, store)
+    for i, group in enumerate([[3], [4]], start=2):
+        _land(spark, landing, rows, group, i)
+        feed.run_feed(spark, landing, store, ck).awaitTermination()
+    feed.compact_feed(spark, store)
+    assert _results(spark, store) == one_run
