@@ -5,13 +5,18 @@ stored dimension keeps two small companions that make each field mergeable:
 per-(customer, country) line counts, for the most frequent country with its tie rule,
 and the distinct (customer, invoice) pairs, so an invoice number seen on both sides of a
 merge counts once.  Times merge by min and max, spend by exact cent sums.
+
+Each pair carries ``invoice_bucket``, a hash bucket of its invoice number.  A merge looks
+for earlier sightings of the new invoices only in the buckets those invoices fall in;
+stored partitioned by bucket, the lookup reads only those partitions, and it stays exact
+because an invoice number always hashes to the same bucket.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from giftledger.functions import amount_from_cents, cents_of
@@ -31,8 +36,26 @@ def _country_counts(silver: DataFrame) -> DataFrame:
     )
 
 
+INVOICE_BUCKETS = 256
+
+
+def invoice_bucket(invoice_no: Column) -> Column:
+    """Hash bucket (0 to INVOICE_BUCKETS - 1) of an invoice number."""
+    return F.pmod(F.xxhash64(invoice_no), F.lit(INVOICE_BUCKETS)).cast("int")
+
+
 def _invoices(silver: DataFrame) -> DataFrame:
-    return silver.where(F.col("invoice_no").isNotNull()).select("customer_id", "invoice_no").distinct()
+    """Distinct (customer_id, invoice_no, invoice_bucket) of lines with an invoice number."""
+    return (
+        silver.where(F.col("invoice_no").isNotNull())
+        .select("customer_id", "invoice_no")
+        .distinct()
+        .withColumn("invoice_bucket", invoice_bucket(F.col("invoice_no")))
+    )
+
+
+def _order_counts(pairs: DataFrame, name: str) -> DataFrame:
+    return pairs.groupBy("customer_id").agg(F.count_distinct("invoice_no").alias(name))
 
 
 def _sums(silver: DataFrame) -> DataFrame:
@@ -71,7 +94,7 @@ def customer_state(silver: DataFrame) -> CustomerState:
     """The customer dimension and its merge companions, built from silver lines."""
     counts = _country_counts(silver)
     invoices = _invoices(silver)
-    orders = invoices.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"))
+    orders = _order_counts(invoices, "orders")
     totals = _sums(silver).join(orders, "customer_id", "left")
     return CustomerState(_dimension(totals, _top_country(counts)), counts, invoices)
 
@@ -93,9 +116,13 @@ def merge_with_new_invoices(existing: CustomerState, delta: DataFrame) -> tuple[
         .groupBy("customer_id", "country")
         .agg(F.sum("lines").alias("lines"))
     )
-    new_pairs = _invoices(delta).join(existing.invoices, ["customer_id", "invoice_no"], "left_anti")
+    delta_pairs = _invoices(delta)
+    # At most INVOICE_BUCKETS rows, so broadcasting them is always safe.
+    buckets = delta_pairs.select("invoice_bucket").distinct()
+    seen = existing.invoices.join(F.broadcast(buckets), "invoice_bucket", "left_semi")
+    new_pairs = delta_pairs.join(seen, ["customer_id", "invoice_no", "invoice_bucket"], "left_anti")
     invoices = existing.invoices.unionByName(new_pairs)
-    new_orders = new_pairs.groupBy("customer_id").agg(F.count(F.lit(1)).alias("new_orders"))
+    new_orders = _order_counts(new_pairs, "new_orders")
 
     old = existing.dimension.select(
         "customer_id",

@@ -128,16 +128,34 @@ def analytics_reports(spark: SparkSession, root: str, partitions: int | None = N
 
 
 CUSTOMER_STATE_TABLES = ("dim_customers", "customer_country_counts", "customer_invoices")
-INVOICE_PAIRS = StructType([StructField("customer_id", IntegerType()), StructField("invoice_no", StringType())])
+INVOICE_PAIRS = StructType(
+    [
+        StructField("customer_id", IntegerType()),
+        StructField("invoice_no", StringType()),
+        StructField("invoice_bucket", IntegerType()),
+    ]
+)
+
+
+def _publish_customer_state(spark: SparkSession, root: str, dimension, counts, pairs) -> None:
+    version = new_version()
+    written = [
+        ("dim_customers", write_version(dimension, root, "dim_customers", version), -1),
+        ("customer_country_counts", write_version(counts, root, "customer_country_counts", version), -1),
+    ]
+    path = write_version(pairs, root, "customer_invoices", version, ("invoice_bucket",))
+    # An empty partitioned version has no bucket folders; its count lets readers skip it.
+    written.append(("customer_invoices", path, count_rows(spark, path)))
+    publish(spark, root, version, written)
 
 
 def store_customer_state(spark: SparkSession, root: str, state: CustomerState) -> None:
     """Publish a customer dimension together with its merge companions.
 
     The dimension and the country counts are replaced; ``customer_invoices`` is
-    append-only, so this first version holds every pair.
+    append-only and partitioned by invoice bucket, so this first version holds every pair.
     """
-    write_and_publish(spark, root, list(zip(CUSTOMER_STATE_TABLES, state)))
+    _publish_customer_state(spark, root, state.dimension, state.country_counts, state.invoices)
 
 
 def read_customer_state(spark: SparkSession, root: str) -> CustomerState:
@@ -157,12 +175,7 @@ def upsert_customers(spark: SparkSession, root: str, delta_silver: DataFrame) ->
     Returns the merged dimension read back from the store.
     """
     merged, new_pairs = merge_with_new_invoices(read_customer_state(spark, root), delta_silver)
-    write_and_publish(
-        spark,
-        root,
-        [("dim_customers", merged.dimension), ("customer_country_counts", merged.country_counts),
-         ("customer_invoices", new_pairs)],
-    )
+    _publish_customer_state(spark, root, merged.dimension, merged.country_counts, new_pairs)
     return read_current(spark, root, "dim_customers")
 
 

@@ -23,7 +23,8 @@ Tables (``A`` = appended per epoch, ``S`` = state replaced per epoch):
 - A ``feed_kpis``: headline figures after every epoch, kept incrementally.
 - S ``feed_code_totals``: units and cents per stock code.
 - S ``dim_customers`` and ``customer_country_counts``: the customer dimension, upserted.
-- A ``customer_invoices``: the (customer, invoice) pairs first seen in each epoch.
+- A ``customer_invoices``: the (customer, invoice) pairs first seen in each epoch,
+  partitioned by a hash bucket of the invoice number.
 
 The watermark of landing batch b is the latest InvoiceDate of all rows in batches
 before b, minus the lateness limit (48 hours); the first batch has none.
@@ -55,7 +56,12 @@ from pyspark.sql.types import (
 
 from giftledger.functions import amount_from_cents, cents_of, div_half_away
 from giftledger.operators.cleaning import keep_condition, silver_projection
-from giftledger.operators.customer_state import CustomerState, customer_state, merge_with_new_invoices
+from giftledger.operators.customer_state import (
+    CustomerState,
+    customer_state,
+    invoice_bucket,
+    merge_with_new_invoices,
+)
 from giftledger.schemas import BRONZE_COLUMNS, DELIVERIES, SILVER
 from giftledger.sources.tables import (
     Catalog,
@@ -142,7 +148,13 @@ KPIS = StructType(
         StructField("avg_order_value", DoubleType()),
     ]
 )
-INVOICE_PAIRS = StructType([StructField("customer_id", IntegerType()), StructField("invoice_no", StringType())])
+INVOICE_PAIRS = StructType(
+    [
+        StructField("customer_id", IntegerType()),
+        StructField("invoice_no", StringType()),
+        StructField("invoice_bucket", IntegerType()),
+    ]
+)
 
 
 def _mark_first_landings(
@@ -166,6 +178,9 @@ def mark_replays(deliveries: DataFrame) -> DataFrame:
     )
 
 
+PARTITIONING = {"feed_invoice_parts": ("sale_date",), "customer_invoices": ("invoice_bucket",)}
+
+
 def _epoch_prefix(epoch: int) -> str:
     return f"epoch-{epoch:012d}-"
 
@@ -290,10 +305,10 @@ def _publish_epoch(spark: SparkSession, catalog: Catalog, rows: DataFrame, epoch
         ("customer_country_counts", customers.country_counts),
         ("customer_invoices", new_pairs),
     ]:
-        by_date = ("sale_date",) if name == "feed_invoice_parts" else ()
-        path = write_version(df, root, name, version, by_date)
-        # An empty partitioned version has no date folders; its count lets readers skip it.
-        written.append((name, path, count_rows(spark, path) if by_date else -1))
+        partition_by = PARTITIONING.get(name, ())
+        path = write_version(df, root, name, version, partition_by)
+        # An empty partitioned version has no partition folders; its count lets readers skip it.
+        written.append((name, path, count_rows(spark, path) if partition_by else -1))
     dimension = spark.read.parquet(version_path(root, "dim_customers", version))
     kpis = _next_kpis(catalog, epoch, silver_marked, dimension)
     written.append(("feed_kpis", write_version(kpis, root, "feed_kpis", version), -1))
@@ -306,11 +321,10 @@ def _publish_epoch(spark: SparkSession, catalog: Catalog, rows: DataFrame, epoch
 def _next_kpis(catalog: Catalog, epoch: int, silver_marked: DataFrame, customers: DataFrame) -> DataFrame:
     """Headline figures after this epoch, one row, from the previous figures and this epoch only.
 
-    Revenue adds up; new orders are this epoch's invoice numbers not seen in earlier
-    epochs; active customers are the rows of the upserted customer dimension.  All lines
-    of an invoice carry one invoice date, so earlier sightings are looked up only in the
-    dates this epoch touches: the semi-join on the date-partitioned parts lets dynamic
-    partition pruning skip every other day.
+    Revenue adds up; new orders are this epoch's invoice numbers not among the stored
+    (customer, invoice) pairs of earlier epochs, looked up only in the invoice buckets
+    this epoch touches (dynamic partition pruning skips the others); active customers
+    are the rows of the upserted customer dimension.
     """
     spark = catalog.spark
     history = catalog.appended("feed_kpis", KPIS)
@@ -324,18 +338,18 @@ def _next_kpis(catalog: Catalog, epoch: int, silver_marked: DataFrame, customers
           F.max("prior_batch").alias("prior_batch"))
     epoch_invoices = (
         silver_marked.where(F.col("invoice_no").isNotNull())
-        .select(F.to_date("invoice_timestamp").alias("sale_date"), "invoice_no")
+        .select("invoice_no")
         .distinct()
+        .withColumn("invoice_bucket", invoice_bucket(F.col("invoice_no")))
     )
-    # Distinct calendar dates: bounded by the days the feed spans.
-    epoch_dates = epoch_invoices.select("sale_date").distinct()
+    # At most INVOICE_BUCKETS rows, so broadcasting them is always safe.
+    buckets = epoch_invoices.select("invoice_bucket").distinct()
     seen = (
-        catalog.appended("feed_invoice_parts", INVOICE_PARTS)
-        .join(F.broadcast(epoch_dates), "sale_date", "left_semi")
-        .where(F.col("invoice_no").isNotNull())
-        .select("sale_date", "invoice_no")
+        catalog.appended("customer_invoices", INVOICE_PAIRS)
+        .join(F.broadcast(buckets), "invoice_bucket", "left_semi")
+        .select("invoice_no", "invoice_bucket")
     )
-    new_orders = epoch_invoices.join(seen, ["sale_date", "invoice_no"], "left_anti").agg(
+    new_orders = epoch_invoices.join(seen, ["invoice_no", "invoice_bucket"], "left_anti").agg(
         F.count(F.lit(1)).alias("new_orders")
     )
     epoch_sums = silver_marked.agg(
@@ -470,7 +484,7 @@ APPENDED_TABLES = {
     "feed_batches": (BATCHES, ()),
     "feed_invoice_parts": (INVOICE_PARTS, ("sale_date",)),
     "feed_kpis": (KPIS, ()),
-    "customer_invoices": (INVOICE_PAIRS, ()),
+    "customer_invoices": (INVOICE_PAIRS, ("invoice_bucket",)),
 }
 
 
