@@ -36,7 +36,7 @@ def _country_counts(silver: DataFrame) -> DataFrame:
     )
 
 
-INVOICE_BUCKETS = 256
+INVOICE_BUCKETS = 32
 
 
 def invoice_bucket(invoice_no: Column) -> Column:

@@ -143,7 +143,9 @@ def _publish_customer_state(spark: SparkSession, root: str, dimension, counts, p
         ("dim_customers", write_version(dimension, root, "dim_customers", version), -1),
         ("customer_country_counts", write_version(counts, root, "customer_country_counts", version), -1),
     ]
-    path = write_version(pairs, root, "customer_invoices", version, ("invoice_bucket",))
+    # One writer per bucket: about one file per bucket, and buckets are hash-balanced.
+    by_bucket = pairs.repartition("invoice_bucket")
+    path = write_version(by_bucket, root, "customer_invoices", version, ("invoice_bucket",))
     # An empty partitioned version has no bucket folders; its count lets readers skip it.
     written.append(("customer_invoices", path, count_rows(spark, path)))
     publish(spark, root, version, written)

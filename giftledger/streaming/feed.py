@@ -303,7 +303,8 @@ def _publish_epoch(spark: SparkSession, catalog: Catalog, rows: DataFrame, epoch
         ("feed_code_totals", code_totals),
         ("dim_customers", customers.dimension),
         ("customer_country_counts", customers.country_counts),
-        ("customer_invoices", new_pairs),
+        # One writer per invoice bucket: about one file per bucket; buckets are hash-balanced.
+        ("customer_invoices", new_pairs.repartition("invoice_bucket")),
     ]:
         partition_by = PARTITIONING.get(name, ())
         path = write_version(df, root, name, version, partition_by)
