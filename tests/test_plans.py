@@ -4,11 +4,16 @@ run without Python evaluation."""
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
-from giftledger.plans import jobs
+from giftledger.operators.cleaning import clean_lines
+from giftledger.operators.customer_state import customer_state, merge_with_new_invoices
+from giftledger.plans import jobs, layers
+from giftledger.sources.tables import read_invoice_lines
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -60,3 +65,12 @@ def test_top_products_reduce_before_the_join(spark, data_root):
     join_at = next(i for i, line in enumerate(tree.splitlines()) if "Join" in line)
     below = "\n".join(tree.splitlines()[join_at:])
     assert below.count("HashAggregate") >= 4  # partial and final aggregation on each side
+
+
+def test_invoice_lookup_is_partition_pruned(spark, data_root, scratch):
+    lines = read_invoice_lines(spark, f"{data_root}/sf0.01/invoice_lines.parquet")
+    split = F.lit(dt.datetime(2021, 11, 30)).cast("timestamp_ntz")
+    layers.store_customer_state(spark, scratch, customer_state(clean_lines(lines.where(F.col("InvoiceDate") < split))))
+    delta = clean_lines(lines.where(F.col("InvoiceDate") >= split))
+    _, new_pairs = merge_with_new_invoices(layers.read_customer_state(spark, scratch), delta)
+    assert "dynamicpruning" in plan_of(new_pairs)
