@@ -7,8 +7,8 @@
   cut-off.  A logistic model is trained one horizon earlier (features before
   cut-off − 90 days, labels from the 90 days after that) and applied at the cut-off, so
   no label window leaks into training.
-- ``customer_value_forecast``: net spend over the next six months, by a regularised
-  linear model trained the same way one horizon back.
+- ``customer_value_forecast``: net spend over the next six months as a learned multiple
+  of each customer's spend in the last 180 days, fitted one horizon back.
 - ``product_demand_forecast``: weekly units per stock code for the next eight weeks by
   simple exponential smoothing, computed as one weighted aggregation per code.
 """
@@ -22,7 +22,6 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -151,9 +150,12 @@ def _months_before(day: _dt.datetime, months: int) -> _dt.datetime:
 def customer_value_forecast(fact: DataFrame, as_of: _dt.datetime, horizon_months: int = 6) -> DataFrame:
     """Forecast net spend per customer over the ``horizon_months`` after ``as_of``.
 
-    Trained on the window ending at ``as_of``: features before ``as_of`` minus the horizon,
-    target the net spend inside the horizon that followed.  Output: customer_id,
-    as_of_date, horizon_months and forecast_spend (never below zero).
+    The forecast is b × (net spend in the 180 days before ``as_of``), with b fitted by
+    least squares through the origin one horizon back: features before ``as_of`` minus
+    the horizon, target the net spend inside the horizon that followed.  Heavy-tailed
+    spend makes richer regressions unstable from one window to the next; the single
+    ratio stays calibrated and never predicts below zero.  Output: customer_id,
+    as_of_date, horizon_months and forecast_spend.
     """
     train_cut = _months_before(as_of, horizon_months)
     horizon_days = (as_of - train_cut).days
@@ -163,19 +165,19 @@ def customer_value_forecast(fact: DataFrame, as_of: _dt.datetime, horizon_months
         .join(future, "customer_id", "left")
         .withColumn("label", amount_from_cents(F.coalesce(F.col("future_cents"), F.lit(0))))
     )
-    pipeline = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features"),
-            LinearRegression(featuresCol="features", labelCol="label", regParam=0.1),
-        ]
+    ratio = train.agg(
+        F.coalesce(
+            F.sum(F.col("label") * F.col("spend_180")) / F.sum(F.col("spend_180") * F.col("spend_180")),
+            F.lit(0.0),
+        ).alias("ratio")
     )
-    model = pipeline.fit(train)
-    scored = model.transform(customer_features(fact, as_of))
+    # `ratio` is one row, so broadcasting it is always safe.
+    scored = customer_features(fact, as_of).crossJoin(F.broadcast(ratio))
     return scored.select(
         "customer_id",
         F.lit(as_of.date()).alias("as_of_date"),
         F.lit(horizon_months).cast("int").alias("horizon_months"),
-        F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast_spend"),
+        F.greatest(F.col("spend_180") * F.col("ratio"), F.lit(0.0)).alias("forecast_spend"),
     )
 
 

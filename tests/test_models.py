@@ -46,11 +46,15 @@ def test_churn_ranks_the_real_outcome(spark, data_root):
     assert auc >= 0.75
 
 
-def test_value_forecast_beats_zero_on_a_held_out_window(spark, data_root):
-    fact = jobs.fact(spark, f"{data_root}/sf0.01")
-    as_of = dt.datetime(2021, 6, 1)
-    forecast = models.customer_value_forecast(fact.where(F.col("invoice_timestamp") < F.lit(as_of).cast("timestamp_ntz")), as_of)
-    actual = models.window_activity(fact, as_of, (dt.datetime(2021, 12, 1) - as_of).days)
+@pytest.mark.parametrize(
+    "folder,as_of",
+    [("sf0.01", dt.datetime(2021, 6, 1)), ("sf0.01", dt.datetime(2021, 3, 1)), ("sf0.1", dt.datetime(2021, 3, 1))],
+)
+def test_value_forecast_beats_zero_on_a_held_out_window(spark, data_root, folder, as_of):
+    fact = jobs.fact(spark, f"{data_root}/{folder}")
+    history = fact.where(F.col("invoice_timestamp") < F.lit(as_of).cast("timestamp_ntz"))
+    forecast = models.customer_value_forecast(history, as_of)
+    actual = models.window_activity(fact, as_of, 183)
     joined = forecast.join(actual, "customer_id", "left").select(
         "forecast_spend", (F.coalesce("future_cents", F.lit(0)) / 100.0).alias("actual")
     ).collect()
