@@ -22,6 +22,7 @@ Tables (``A`` = appended per epoch, ``S`` = state replaced per epoch):
   partitioned by date.
 - A ``feed_kpis``: headline figures after every epoch, kept incrementally.
 - S ``feed_code_totals``: units and cents per stock code.
+- S ``feed_top_products``: the ten stock codes with the highest net revenue so far.
 - S ``dim_customers`` and ``customer_country_counts``: the customer dimension, upserted.
 - A ``customer_invoices``: the (customer, invoice) pairs first seen in each epoch,
   partitioned by a hash bucket of the invoice number.
@@ -74,6 +75,7 @@ from giftledger.sources.tables import (
 )
 
 LATENESS = _dt.timedelta(hours=48)
+TOP_PRODUCTS = 10
 
 MARKED = StructType([*DELIVERIES.fields, StructField("is_replay", BooleanType())])
 _STATE = StructType([StructField("landed_lines", ArrayType(IntegerType()))])
@@ -313,6 +315,9 @@ def _publish_epoch(spark: SparkSession, catalog: Catalog, rows: DataFrame, epoch
     dimension = spark.read.parquet(version_path(root, "dim_customers", version))
     kpis = _next_kpis(catalog, epoch, silver_marked, dimension)
     written.append(("feed_kpis", write_version(kpis, root, "feed_kpis", version), -1))
+    totals = spark.read.parquet(version_path(root, "feed_code_totals", version))
+    ranking = rank_top_products(totals, TOP_PRODUCTS)
+    written.append(("feed_top_products", write_version(ranking, root, "feed_top_products", version), -1))
     # The manifest makes the whole epoch visible at once; it is the epoch's commit.
     publish(spark, root, version, written)
     marks.unpersist()
@@ -468,16 +473,24 @@ def batch_audit(spark: SparkSession, root: str) -> DataFrame:
     return Catalog(spark, root).appended("feed_batches", BATCHES).drop("max_invoice_date")
 
 
-def top_products(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    """The ``n`` stock codes with the highest net revenue so far."""
-    totals = Catalog(spark, root).current("feed_code_totals")
-    return (
-        totals.orderBy(F.col("cents").desc(), F.col("stock_code").asc())
-        .limit(n)
-        .select("stock_code", F.col("units").alias("units_sold"), amount_from_cents(F.col("cents")).alias("total_revenue"))
+def rank_top_products(totals: DataFrame, n: int) -> DataFrame:
+    """The ``n`` stock codes with the highest exact net revenue; ties to the lower code."""
+    order = Window.orderBy(F.col("cents").desc(), F.col("stock_code").asc())
+    top = totals.orderBy(F.col("cents").desc(), F.col("stock_code").asc()).limit(n)
+    return top.select(
+        F.row_number().over(order).cast("int").alias("rank"),
+        "stock_code",
+        F.col("units").alias("units_sold"),
+        amount_from_cents(F.col("cents")).alias("total_revenue"),
     )
 
 
+def top_products(spark: SparkSession, root: str) -> DataFrame:
+    """The ranking refreshed by the latest epoch, best first."""
+    ranking = Catalog(spark, root).current("feed_top_products")
+    return ranking.orderBy("rank").select("stock_code", "units_sold", "total_revenue")
+
+
 APPENDED_TABLES = {
     "feed_landed": (LANDED, ()),
     "feed_silver": (FEED_SILVER, ()),
