@@ -55,3 +55,20 @@ def test_version_prefix_lookup(spark, scratch):
     assert catalog.has_version_prefix("epoch-000000000007-")
     assert not catalog.has_version_prefix("epoch-000000000008-")
     assert tables.is_published(spark, scratch, "epoch-000000000007-")
+
+
+def test_compaction_folds_versions_and_keeps_later_appends(spark, scratch):
+    def append(n):
+        version = tables.new_version()
+        path = tables.write_version(spark.range(n), scratch, "log", version)
+        tables.publish(spark, scratch, version, [("log", path, tables.count_rows(spark, path))])
+
+    append(2)
+    append(3)
+    assert tables.compact_appended(spark, scratch, "log", SCHEMA)
+    assert len(tables.Catalog(spark, scratch).paths("log")) == 1
+    append(1)
+    catalog = tables.Catalog(spark, scratch)
+    assert len(catalog.paths("log")) == 2
+    assert sorted(r.id for r in catalog.appended("log", SCHEMA).collect()) == [0, 0, 0, 1, 1, 2]
+    assert not tables.compact_appended(spark, scratch, "missing", SCHEMA)
