@@ -81,7 +81,7 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20)
         F.sequence(F.lit(0), F.size(cut) - 2), lambda i: F.slice(lines, cut[i] + 2, cut[i + 1] - cut[i] - 1)
     )
     return (
-        docs.join(dropped, "doc_id", "left")
+        docs.join(dropped.hint("merge"), "doc_id", "left")
         .withColumn("__lines", split_lines(F.col("text")))
         .withColumn("n_lines", F.size("__lines").cast("long"))
         .withColumn("n_dropped", F.coalesce(F.size("__dropped"), F.lit(0)).cast("long"))
