@@ -61,7 +61,11 @@ def order_min_hashes(shingles: np.ndarray) -> np.ndarray:
     drawn ^= drawn >> np.uint64(32)
     drawn *= GOLDEN
     if len(marks) > MINIMA:
-        picked = np.sort(np.argpartition(drawn, MINIMA, axis=1)[:, :MINIMA], axis=1)
+        # the position replaces the lowest bits, so that a plain partition finds the places
+        low = np.uint64(SAMPLED_SHINGLES - 1)
+        drawn = drawn & ~low | np.arange(len(marks), dtype=np.uint64)
+        drawn.partition(MINIMA, axis=1)
+        picked = np.sort((drawn[:, :MINIMA] & low).astype(np.intp), axis=1)
     else:
         picked = np.tile(np.arange(len(marks)), (SKETCHES, 1))
     key = SEEDS.copy()

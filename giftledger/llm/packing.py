@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +30,7 @@ MAX_TOKENS = 2048
 END_ID = 1
 DIMENSIONS, BITS = 6, 10
 # A task keeps the ids of this many distinct words at most, then starts afresh.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 500_000
 ENCODED_CHARS = 1 << 20
 # Python's split() also cuts at these, which the tokenizer takes for ordinary characters.
 ODD_SPACES = "\x1c\x1d\x1e\x1f"
@@ -39,13 +40,33 @@ PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens big
 class WordEncoder:
     """Token ids of texts, for tokenizers that drop white space and never look across it.
 
-    Words recur, so each is encoded once and then looked up.
+    Words recur, so each is encoded once and then looked up.  Most are ASCII letters with
+    at most a comma or full stop after them.  If the tokenizer folds case and parts letters
+    from marks, its model takes such letters directly, which is several times faster.
     """
 
+    PLAIN = re.compile(r"([A-Za-z]+)([.,]?)")
+
     def __init__(self, specification: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(specification)
         self.known: dict[str, bytes] = {}
+        self.marks = {mark: self._encode([mark])[0] if mark else b"" for mark in ("", ".", ",")}
+        samples = ["Abcdefghijklm", "nopqrstuvwXYZ.", "Thing,", "as"]
+        self.direct = [self._plain(*self.PLAIN.fullmatch(x).groups()) for x in samples] == self._encode(samples)
+
+    def _plain(self, letters: str, mark: str) -> bytes:
+        ids = [token.id for token in self.tokenizer.model.tokenize(letters.lower())]
+        return np.array(ids, dtype="<u4").tobytes() + self.marks[mark]
+
+    def _learn(self, words: set[str]) -> None:
+        rest = []
+        for word in words:
+            if self.direct and (parts := self.PLAIN.fullmatch(word)):
+                self.known[word] = self._plain(*parts.groups())
+            else:
+                rest.append(word)
+        self.known.update(zip(rest, self._encode(rest)))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -56,8 +77,7 @@ class WordEncoder:
         words = [[] if any(c in text for c in ODD_SPACES) else text.split() for text in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = list(set().union(*words) - self.known.keys())
-        self.known.update(zip(new, self._encode(new)))
+        self._learn(set().union(*words) - self.known.keys())
         return [
             b"".join(map(self.known.__getitem__, own)) if own or not text else self._encode([text])[0]
             for own, text in zip(words, texts)
