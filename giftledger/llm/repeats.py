@@ -79,7 +79,8 @@ def repeated_stretches(docs: DataFrame, units_of: Callable[[bytes], np.ndarray],
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
 
     names = ["anchor", "content", "doc_id", "start", "windows"]
-    every = stored(docs.select("doc_id", "text").mapInArrow(find, f"anchor bigint, content bigint, {SOURCE}"))
+    # found twice rather than stored: a row for every stretch takes half the space of the texts
+    every = docs.select("doc_id", "text").mapInArrow(find, f"anchor bigint, content bigint, {SOURCE}")
     again = stored(every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"))
     return stored(every.join(again.hint("merge"), "anchor"))
 
@@ -102,7 +103,7 @@ def branching(distinct: DataFrame) -> DataFrame:
 def with_texts(docs: DataFrame, stretches_: DataFrame) -> DataFrame:
     """(text, places): every document with branching stretches, which ``places`` lists."""
     places = stretches_.groupBy("doc_id").agg(
-        F.collect_list(F.struct("anchor", "content", "start", "windows", "seen", "branches")).alias("places")
+        F.collect_list(F.struct("anchor", "content", "start", "windows")).alias("places")
     )
     return docs.select("doc_id", "text").join(stored(places).hint("merge"), "doc_id").select("doc_id", "text", "places")
 
@@ -120,7 +121,7 @@ def window_hashes(units: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarra
 
 def windows_of(units_of: Callable[[bytes], np.ndarray], window: int):
     """For documents with places: a row for each window in them."""
-    names = ["one", "two", "anchor", "content", "doc_id", "start", "nth", "seen"]
+    names = ["one", "two", "anchor", "content", "doc_id", "start", "nth"]
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,15 +132,14 @@ def windows_of(units_of: Callable[[bytes], np.ndarray], window: int):
                     one, two = window_hashes(own, window)
                     same = [place["anchor"], place["content"], doc_id, place["start"]]
                     fixed = [np.full(len(one), value, dtype=np.int64) for value in same]
-                    seen = np.full(len(one), place["seen"], dtype=np.int64)
-                    rows.append([one.view(np.int64), two.view(np.int64), *fixed, np.arange(len(one)), seen])
+                    rows.append([one.view(np.int64), two.view(np.int64), *fixed, np.arange(len(one))])
                 columns = [pa.array(np.concatenate(column)) for column in zip(*rows)]
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return split
 
 
-WINDOWS = "one bigint, two bigint, anchor bigint, content bigint, doc_id bigint, start bigint, nth bigint, seen bigint"
+WINDOWS = "one bigint, two bigint, anchor bigint, content bigint, doc_id bigint, start bigint, nth bigint"
 
 
 def covered(length: int, spans: list[dict] | None) -> np.ndarray:

@@ -27,7 +27,7 @@ ANCHOR_BYTES = 48
 # Anchors in more stretches than this are compared through hashes of their windows instead.
 SORTED_TOGETHER = 5_000
 SORTED_BYTES = 2 << 20
-PIECES = "anchor bigint, doc_id bigint, start bigint, seen bigint, piece binary"
+PIECES = "anchor bigint, doc_id bigint, start bigint, piece binary"
 KEPT = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
 
 
@@ -62,33 +62,35 @@ def _cut_pieces(window: int):
             for doc_id, text, places in zip(*(column.to_pylist() for column in batch.columns)):
                 raw = text.encode()
                 rows = [
-                    (p["anchor"], doc_id, p["start"], p["seen"], raw[p["start"] : p["start"] + p["windows"] + window - 1])
+                    (p["anchor"], doc_id, p["start"], raw[p["start"] : p["start"] + p["windows"] + window - 1])
                     for p in places
                 ]
-                kinds = [pa.int64()] * 4 + [pa.binary()]
+                kinds = [pa.int64()] * 3 + [pa.binary()]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)],
-                    names=["anchor", "doc_id", "start", "seen", "piece"],
+                    names=["anchor", "doc_id", "start", "piece"],
                 )
 
     return cut
 
 
-def _sort_suffixes(window: int):
-    """Pieces in the order of anchors and sources to (doc_id, start, seen, earlier, later)."""
+def _sort_suffixes(window: int, keep_first: bool):
+    """Pieces in the order of anchors and sources to the (doc_id, start, end) that repeat."""
 
     def search(rows: list[tuple]) -> pa.RecordBatch:
-        data = np.frombuffer(b"".join(row[4] for row in rows), dtype=np.uint8)
-        lengths = np.array([len(row[4]) for row in rows])
+        data = np.frombuffer(b"".join(row[3] for row in rows), dtype=np.uint8)
+        lengths = np.array([len(row[3]) for row in rows])
         counts = lengths - window + 1
-        nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        earlier, later = earlier_and_later(data, nth + np.repeat(np.cumsum(lengths) - lengths, counts), window)
-        found = earlier | later
-        doc_ids, starts, seen = (np.repeat(np.array([row[i] for row in rows]), counts)[found] for i in (1, 2, 3))
-        columns = [doc_ids, starts + nth[found], seen, earlier[found], later[found]]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(c) for c in columns], names=["doc_id", "start", "seen", "earlier", "later"]
-        )
+        piece = np.repeat(np.arange(len(rows)), counts)
+        nth = np.arange(len(piece)) - (np.cumsum(counts) - counts)[piece]
+        earlier, later = earlier_and_later(data, nth + (np.cumsum(lengths) - lengths)[piece], window)
+        found = np.flatnonzero(earlier if keep_first else earlier | later)
+        # neighbouring finds in a piece are one span
+        apart = (np.diff(found) > 1) | (np.diff(piece[found]) > 0)
+        first, last = found[np.append(True, apart)[: len(found)]], found[np.append(apart, True)[: len(found)]]
+        doc_ids, starts = (np.array([row[i] for row in rows])[piece[first]] for i in (1, 2))
+        columns = [doc_ids, starts + nth[first], starts + nth[last] + window]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "start", "end"])
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
@@ -98,7 +100,7 @@ def _sort_suffixes(window: int):
                     yield search(rows)
                     rows, size = [], 0
                 rows.append(row)
-                size += len(row[4])
+                size += len(row[3])
         if rows:
             yield search(rows)
 
@@ -126,7 +128,7 @@ def repeated_strings(docs: DataFrame, window: int = WINDOW_BYTES, keep_first: bo
     )
     matches = (
         pieces.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start").mapInArrow(
-            _sort_suffixes(window), "doc_id bigint, start bigint, seen bigint, earlier boolean, later boolean"
+            _sort_suffixes(window, keep_first), "doc_id bigint, start bigint, end bigint"
         )
     )
     crowded = branches.where(F.col("branches") > SORTED_TOGETHER)
@@ -137,14 +139,11 @@ def repeated_strings(docs: DataFrame, window: int = WINDOW_BYTES, keep_first: bo
         ends = windows.groupBy("one", "two").agg(
             F.min(F.struct("doc_id", "start")).alias("first"), F.max(F.struct("doc_id", "start")).alias("last")
         )
-        place = F.struct("doc_id", "start")
-        matches = matches.union(
-            windows.join(stored(ends.where("first < last")).hint("merge"), ["one", "two"]).select(
-                "doc_id", "start", "seen", (place > F.col("first")).alias("earlier"), (place < F.col("last")).alias("later")
-            )
-        )
-    single = matches.where("earlier" if keep_first else "earlier OR later")
-    return whole.union(single.select("doc_id", "start", (F.col("start") + window).alias("end")))
+        again = windows.join(stored(ends.where("first < last")).hint("merge"), ["one", "two"])
+        if keep_first:
+            again = again.where(F.struct("doc_id", "start") > F.col("first"))
+        matches = matches.union(again.select("doc_id", "start", (F.col("start") + window).alias("end")))
+    return whole.union(matches)
 
 
 def _keep_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
