@@ -30,7 +30,7 @@ MAX_TOKENS = 2048
 END_ID = 1
 DIMENSIONS, BITS = 6, 10
 # A task keeps the ids of this many distinct words at most, then starts afresh.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 700_000
 ENCODED_CHARS = 1 << 20
 # Python's split() also cuts at these, which the tokenizer takes for ordinary characters.
 ODD_SPACES = "\x1c\x1d\x1e\x1f"
