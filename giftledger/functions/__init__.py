@@ -11,7 +11,7 @@ from giftledger.functions.numeric import (
     whole_half_even,
 )
 from giftledger.functions.text import STRIP_CHARS, clean_text, strip_spaces
-from giftledger.functions.dates import month_start, months_between_months, weekday_monday1
+from giftledger.functions.dates import hour_start, month_start, months_between_months, seconds_between, weekday_monday1
 
 __all__ = [
     "STRIP_CHARS",
@@ -20,11 +20,13 @@ __all__ = [
     "clean_text",
     "div_half_away",
     "floor_div",
+    "hour_start",
     "month_start",
     "months_between_months",
     "percent_string",
     "price_units_of",
     "round_half_away",
+    "seconds_between",
     "strip_spaces",
     "weekday_monday1",
     "whole_half_even",

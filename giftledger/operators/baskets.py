@@ -15,6 +15,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from giftledger.operators.components import connected_components
+
 from giftledger.operators.cleaning import SILVER_LINES_CTE
 
 MAX_ITEMSET = 3
@@ -89,33 +91,6 @@ def association_rules(itemsets: DataFrame, n_baskets: int, min_confidence: float
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Each node's component label: the smallest node id reachable from it.
-
-    ``edges`` has string columns ``src`` and ``dst``.  Labels shrink along edges until no
-    label changes; lineage is cut by a checkpoint every round.
-    """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint(eager=True)
-    labels = both.groupBy(F.col("src").alias("node")).agg(
-        F.least(F.col("src"), F.min("dst")).alias("label")
-    ).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
-            F.min("label").alias("offer")
-        )
-        updated = (
-            labels.withColumnRenamed("label", "old")
-            .join(offered, "node", "left")
-            .select("node", "old", F.least("old", F.coalesce("offer", "old")).alias("label"))
-        ).checkpoint(eager=True)
-        changed = updated.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = updated.select("node", "label")
-        if changed == 0:
-            break
-    return labels
-
-
 def copurchase_components(fact: DataFrame, share: float = 0.002) -> DataFrame:
     """Stock codes linked by co-purchase in at least max(2, ceil(share × N)) baskets, with their
     component (smallest reachable code) and its size."""
@@ -125,7 +100,7 @@ def copurchase_components(fact: DataFrame, share: float = 0.002) -> DataFrame:
     pairs = mined.where(F.size("items") == 2).select(
         F.array_min("items").alias("src"), F.array_max("items").alias("dst")
     )
-    labels = connected_components(pairs)
+    labels = connected_components(pairs, "src", "dst").withColumnRenamed("component", "label")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("long").alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("stock_code"), F.col("label").alias("component"), "component_size"

@@ -60,14 +60,14 @@ def _nearest(centres: list[tuple[float, float, float]]) -> Column:
     return best.cast("int")
 
 
-def rfm_kmeans_segments(metrics: DataFrame, k: int = 4, seed: int = 7, max_rounds: int = 50) -> DataFrame:
+def rfm_kmeans_segments(metrics: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """customer_id and cluster (0 to k−1): a stable k-means partition of standardised log RFM."""
     points = _standardised_log_rfm(metrics).checkpoint(eager=True)
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-12, featuresCol="features").fit(vectors)
     centres = [tuple(float(x) for x in c) for c in model.clusterCenters()]
     assigned = points.withColumn("cluster", _nearest(centres)).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         # At most k rows: the centroids of the current assignment.
         means = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in FEATURES]).collect()
         by_cluster = {r["cluster"]: tuple(r[c] for c in FEATURES) for r in means}
@@ -76,8 +76,7 @@ def rfm_kmeans_segments(metrics: DataFrame, k: int = 4, seed: int = 7, max_round
         changed = moved.where(F.col("next") != F.col("cluster")).limit(1).count()
         assigned = moved.select("customer_id", *FEATURES, F.col("next").alias("cluster"))
         if changed == 0:
-            break
-    return assigned.select("customer_id", "cluster")
+            return assigned.select("customer_id", "cluster")
 
 
 def customer_features(fact: DataFrame, as_of: _dt.datetime) -> DataFrame:

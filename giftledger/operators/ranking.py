@@ -6,10 +6,6 @@ order, numbered inside each partition, and shifted by the row counts of all earl
 partitions.  Only the per-partition counts (one row per partition) are broadcast.
 The numbered rows are checkpointed so the sampled range boundaries and the row
 numbers stay fixed for every later use, even if an executor is lost.
-
-The input is checkpointed and counted first.  When it holds at most
-``single_task_limit`` rows (a measured bound, not a guess), one sorted task is cheaper
-than the extra range-partitioning jobs, and the built-in window is used instead.
 """
 
 from __future__ import annotations
@@ -22,7 +18,6 @@ from giftledger.sources.tables import shared_dir
 
 POSITION = "_position"
 TOTAL = "_total"
-SINGLE_TASK_LIMIT = 1_000_000
 TARGET_ROWS_PER_PARTITION = 2_000_000
 
 
@@ -44,20 +39,14 @@ def with_positions(
     df: DataFrame,
     order: list[Column],
     partitions: int | None = None,
-    single_task_limit: int = SINGLE_TASK_LIMIT,
 ) -> DataFrame:
     """Adds ``_position`` (1 to n in ``order``) and ``_total`` (n).
 
     ``order`` must be a total order: append a unique key as the last tie-break, so that
-    the result does not depend on partitioning.  Inputs above ``single_task_limit`` rows
-    are range-partitioned into ``partitions`` ranges (default: the session's shuffle
+    the result does not depend on partitioning.  Rows are range-partitioned into ``partitions`` ranges (default: the session's shuffle
     partitions, raised to keep about two million rows per range).
     """
     base, rows = _materialised(df)
-    if rows <= single_task_limit:
-        return base.withColumn(POSITION, F.row_number().over(Window.orderBy(*order)).cast("long")).withColumn(
-            TOTAL, F.lit(rows).cast("long")
-        )
     return _ranged_positions(base, order, _partitions_for(base, rows, partitions))
 
 
@@ -103,20 +92,13 @@ def with_tiles(
     specs: list[tuple[str, list[Column]]],
     tiles: int = 5,
     partitions: int | None = None,
-    single_task_limit: int = SINGLE_TASK_LIMIT,
 ) -> DataFrame:
     """Adds one tile column per (name, order) in ``specs``: equal-count tiles in that order.
 
-    Small inputs get all tiles from one sorted task; large ones one range-partitioned
-    numbering per order, each over the previous result.
+    There is one range-partitioned numbering per order, each over the previous result.
     """
     base, rows = _materialised(df)
     out = base
-    if rows <= single_task_limit:
-        for name, order in specs:
-            position = F.row_number().over(Window.orderBy(*order)).cast("long")
-            out = out.withColumn(name, tile_of(position, F.lit(rows).cast("long"), tiles))
-        return out
     n_parts = _partitions_for(base, rows, partitions)
     for name, order in specs:
         ranked = _ranged_positions(out, order, n_parts)

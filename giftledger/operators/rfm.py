@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from giftledger.functions import amount_from_cents, cents_of, div_half_away
 from giftledger.operators.cleaning import SILVER_LINES_CTE
-from giftledger.operators.ranking import SINGLE_TASK_LIMIT, with_tiles
+from giftledger.operators.ranking import with_tiles
 from giftledger.operators.star import GOLD_CTE, customer_dimension
 
 SEGMENTS = ["Champions", "Loyal Customers", "At Risk", "Lost Customers", "Standard Buyers"]
@@ -47,7 +47,6 @@ def rfm_scores(
     metrics: DataFrame,
     tiles: int = 5,
     partitions: int | None = None,
-    single_task_limit: int = SINGLE_TASK_LIMIT,
 ) -> DataFrame:
     """Adds r_score, f_score and m_score: equal-count tiles, 5 best, ties by customer_id."""
     cid = F.col("customer_id").asc()
@@ -56,7 +55,7 @@ def rfm_scores(
         ("f_score", [F.col("frequency").asc(), cid]),
         ("m_score", [F.col("monetary").asc(), cid]),
     ]
-    scored = with_tiles(metrics, specs, tiles, partitions, single_task_limit)
+    scored = with_tiles(metrics, specs, tiles, partitions)
     return scored.select(
         "customer_id", "country", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score"
     )

@@ -147,7 +147,7 @@ def _publish_customer_state(spark: SparkSession, root: str, dimension, counts, p
     by_bucket = pairs.repartition("invoice_bucket")
     path = write_version(by_bucket, root, "customer_invoices", version, ("invoice_bucket",))
     # An empty partitioned version has no bucket folders; its count lets readers skip it.
-    written.append(("customer_invoices", path, count_rows(spark, path)))
+    written.append(("customer_invoices", path, count_rows(spark, path, pairs.schema)))
     publish(spark, root, version, written)
 
 

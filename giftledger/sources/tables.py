@@ -93,9 +93,13 @@ def write_version(
     return path
 
 
-def count_rows(spark: SparkSession, path: str) -> int:
-    """Row count read back from a written table (Parquet footers only)."""
-    return spark.read.parquet(path).count()
+def count_rows(spark: SparkSession, path: str, schema: StructType | None = None) -> int:
+    """Row count read back from a written table (Parquet footers only).
+
+    A partitioned table without rows has no files; with its ``schema`` it still counts as 0.
+    """
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(path).count()
 
 
 def publish(

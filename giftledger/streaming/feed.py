@@ -55,7 +55,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from giftledger.functions import amount_from_cents, cents_of, div_half_away
+from giftledger.functions import amount_from_cents, cents_of, div_half_away, hour_start, seconds_between
 from giftledger.operators.cleaning import keep_condition, silver_projection
 from giftledger.operators.customer_state import (
     CustomerState,
@@ -255,10 +255,7 @@ def _publish_epoch(spark: SparkSession, catalog: Catalog, rows: DataFrame, epoch
         "invoice_timestamp",
         "total_amount",
         "watermark",
-        F.floor(
-            (F.unix_micros(F.col("watermark").cast("timestamp")) - F.unix_micros(F.col("invoice_timestamp").cast("timestamp")))
-            / F.lit(60_000_000)
-        ).cast("long").alias("lateness_minutes"),
+        F.floor(seconds_between(F.col("watermark"), F.col("invoice_timestamp")) / F.lit(60)).alias("lateness_minutes"),
     )
     counts = silver_marked.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("kept_rows"), F.count_if(F.col("is_late")).alias("late_rows")
@@ -276,7 +273,7 @@ def _publish_epoch(spark: SparkSession, catalog: Catalog, rows: DataFrame, epoch
     cents = cents_of(F.col("total_amount"))
     parts = silver_marked.groupBy(
         F.to_date("invoice_timestamp").alias("sale_date"),
-        F.date_trunc("hour", F.col("invoice_timestamp")).cast("timestamp_ntz").alias("window_start"),
+        hour_start(F.col("invoice_timestamp")).alias("window_start"),
         "invoice_no",
         "customer_id",
         "is_late",
@@ -311,7 +308,7 @@ def _publish_epoch(spark: SparkSession, catalog: Catalog, rows: DataFrame, epoch
         partition_by = PARTITIONING.get(name, ())
         path = write_version(df, root, name, version, partition_by)
         # An empty partitioned version has no partition folders; its count lets readers skip it.
-        written.append((name, path, count_rows(spark, path) if partition_by else -1))
+        written.append((name, path, count_rows(spark, path, df.schema) if partition_by else -1))
     dimension = spark.read.parquet(version_path(root, "dim_customers", version))
     kpis = _next_kpis(catalog, epoch, silver_marked, dimension)
     written.append(("feed_kpis", write_version(kpis, root, "feed_kpis", version), -1))
@@ -332,16 +329,13 @@ def _next_kpis(catalog: Catalog, epoch: int, silver_marked: DataFrame, customers
     this epoch touches (dynamic partition pruning skips the others); active customers
     are the rows of the upserted customer dimension.
     """
-    spark = catalog.spark
-    history = catalog.appended("feed_kpis", KPIS)
-    prior = history.orderBy(F.col("epoch").desc()).limit(1).select(
-        F.col("cents").alias("prior_cents"), F.col("total_orders").alias("prior_orders"),
-        F.col("last_batch_id").alias("prior_batch"),
+    # One row even before the first epoch; revenue stays NULL until a line is kept.
+    latest = F.max_by(F.struct("cents", "total_orders", "last_batch_id"), "epoch").alias("latest")
+    prior = catalog.appended("feed_kpis", KPIS).agg(latest).select(
+        F.col("latest.cents").alias("prior_cents"),
+        F.coalesce("latest.total_orders", F.lit(0)).alias("prior_orders"),
+        F.col("latest.last_batch_id").alias("prior_batch"),
     )
-    prior = spark.createDataFrame([(0, 0, None)], "prior_cents bigint, prior_orders bigint, prior_batch bigint").unionByName(
-        prior
-    ).agg(F.max("prior_cents").alias("prior_cents"), F.max("prior_orders").alias("prior_orders"),
-          F.max("prior_batch").alias("prior_batch"))
     epoch_invoices = (
         silver_marked.where(F.col("invoice_no").isNotNull())
         .select("invoice_no")
@@ -359,12 +353,12 @@ def _next_kpis(catalog: Catalog, epoch: int, silver_marked: DataFrame, customers
         F.count(F.lit(1)).alias("new_orders")
     )
     epoch_sums = silver_marked.agg(
-        F.coalesce(F.sum(cents_of(F.col("total_amount"))), F.lit(0)).alias("epoch_cents"),
+        F.sum(cents_of(F.col("total_amount"))).alias("epoch_cents"),
         F.max("batch_id").alias("epoch_batch"),
     )
     active = customers.agg(F.count(F.lit(1)).alias("active_customers"))
     row = prior.crossJoin(new_orders).crossJoin(epoch_sums).crossJoin(active).select(
-        (F.col("prior_cents") + F.col("epoch_cents")).alias("cents"),
+        F.coalesce(F.col("prior_cents") + F.col("epoch_cents"), "prior_cents", "epoch_cents").alias("cents"),
         (F.col("prior_orders") + F.col("new_orders")).alias("orders"),
         F.greatest("prior_batch", "epoch_batch").alias("last_batch_id"),
         "active_customers",
@@ -421,9 +415,14 @@ def feed_silver(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_sales_kpis(spark: SparkSession, root: str) -> DataFrame:
     """The latest headline figures (one row)."""
-    history = Catalog(spark, root).appended("feed_kpis", KPIS)
-    latest = history.orderBy(F.col("epoch").desc()).limit(1)
-    return latest.select("total_revenue", "total_orders", "active_customers", "avg_order_value")
+    figures = F.struct("total_revenue", "total_orders", "active_customers", "avg_order_value")
+    latest = Catalog(spark, root).appended("feed_kpis", KPIS).agg(F.max_by(figures, "epoch").alias("latest"))
+    return latest.select(
+        "latest.total_revenue",
+        F.coalesce("latest.total_orders", F.lit(0)).alias("total_orders"),
+        F.coalesce("latest.active_customers", F.lit(0)).alias("active_customers"),
+        "latest.avg_order_value",
+    )
 
 
 def kpi_history(spark: SparkSession, root: str) -> DataFrame:

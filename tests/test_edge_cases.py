@@ -96,10 +96,8 @@ def test_tiles_of_few_customers(spark, n, expected):
     rows = [line(inv=str(i), cust=float(i), price=float(i)) for i in range(1, n + 1)]
     silver = silver_of(spark, rows)
     metrics = rfm.rfm_metrics(star.customer_dimension(silver), star.sales_fact(silver))
-    for limit in (10**6, 0):
-        scores = rfm.rfm_scores(metrics, partitions=3, single_task_limit=limit)
-        got = [r.m_score for r in scores.orderBy("monetary").collect()]
-        assert got == expected
+    scores = rfm.rfm_scores(metrics, partitions=3)
+    assert [r.m_score for r in scores.orderBy("monetary").collect()] == expected
 
 
 def test_top_products_tie_at_the_cut(spark):

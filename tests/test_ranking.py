@@ -26,10 +26,10 @@ def test_tile_formula_matches_ntile(spark, n):
     assert got == ntile(n, 5)
 
 
-def test_ranged_scores_equal_single_task_scores(spark, data_root):
+def test_scores_do_not_depend_on_partitions(spark, data_root):
     metrics = jobs.rfm_metrics(spark, f"{data_root}/sf0.01")
-    single = rfm.rfm_scores(metrics).collect()
-    ranged = rfm.rfm_scores(metrics, partitions=7, single_task_limit=0).collect()
+    single = rfm.rfm_scores(metrics, partitions=1).collect()
+    ranged = rfm.rfm_scores(metrics, partitions=7).collect()
     assert sorted(map(tuple, single)) == sorted(map(tuple, ranged))
 
 
