@@ -63,8 +63,9 @@ def _template_terms(templates: DataFrame) -> DataFrame:
 def _telling_words(index: DataFrame, similarity: float) -> str:
     """A pattern for words of which every line near enough to a template has at least one.
 
-    A line without a template's weightiest words can only reach the cosine that the others
-    leave it.  So for each template those words are taken until too little is left.
+    A line without some of a template's words can only reach the cosine that the others leave
+    it.  So for each template words are taken until too little is left, the longest first, as
+    running text has fewest of those.
     """
     weights: dict[int, list[tuple[float, str]]] = {}
     for row in index.select("term", F.explode("postings").alias("hit")).select("term", "hit.*").collect():
@@ -72,7 +73,7 @@ def _telling_words(index: DataFrame, similarity: float) -> str:
     telling = set()
     for terms in weights.values():
         left = 1.0
-        for weight, term in sorted(terms, reverse=True):
+        for weight, term in sorted(terms, key=lambda x: (-len(x[1]), x)):
             if left < similarity**2 - 1e-9:
                 break
             telling.add(term)
