@@ -47,7 +47,7 @@ def _words(text):
 
 def _template_terms(templates: DataFrame) -> DataFrame:
     """(term, idf, postings): the templates' inverted index, with weights of unit length."""
-    terms = templates.select("template", "licence", F.explode(_words(F.col("wording"))).alias("term"))
+    terms = templates.select("template", "licence", F.explode(F.array_distinct(_words(F.col("wording")))).alias("term"))
     counted = terms.groupBy("template", "licence", "term").agg(F.count(F.lit(1)).alias("tf"))
     total = templates.count()
     idf = counted.groupBy("term").agg(F.log((F.lit(total) + 1) / F.count(F.lit(1))).alias("idf"))
@@ -85,10 +85,14 @@ def licence_notices(files: DataFrame, templates: DataFrame, similarity: float =
     """(path, licence, score) of the best matching line of every file that has one."""
     index = stored(_template_terms(templates))
     unseen = F.log(F.lit(templates.count() + 1.0))
+    vocabulary = F.array(*[F.lit(row.term) for row in index.select("term").collect()])
     lines = (
         files.select("path", F.posexplode(F.split("text", "\n", -1)).alias("at", "line"))
         .where(F.lower("line").rlike(_telling_words(index, similarity)))
-        .select("path", "at", _words(F.col("line")).alias("words"))
+        .select("path", "at", F.array_distinct(_words(F.col("line"))).alias("words"))
+        # words of no template weigh most: with too many of them no cosine is high enough
+        .withColumn("known", F.size(F.array_intersect("words", vocabulary)))
+        .where(F.size("words") - F.col("known") <= (1 / similarity**2 - 1) * F.col("known"))
     )
     terms = lines.select("path", "at", F.explode("words").alias("term")).groupBy("path", "at", "term").agg(
         F.count(F.lit(1)).alias("tf")
