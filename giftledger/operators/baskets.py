@@ -1,8 +1,8 @@
 """Market-basket mining: frequent itemsets, association rules, co-purchase components.
 
 Baskets are invoices without cancelled lines, as sets of distinct stock codes.  Frequent
-itemsets come from Spark ML's parallel FP-Growth, which mines without generating
-candidate item pairs per basket.  Rules are derived from the itemset table alone: each
+itemsets are counted level by level: codes, then pairs of frequent codes, then triples of
+frequent pairs, so no set longer than needed is ever built.  Rules are derived from the itemset table alone: each
 frequent set of 2 or 3 codes yields one rule per member as the consequent.  Components
 are found by iterative minimum-label propagation over the (small) link graph.
 """
@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +18,6 @@ from giftledger.operators.components import connected_components
 
 from giftledger.operators.cleaning import SILVER_LINES_CTE
 
-MAX_ITEMSET = 3
-
 
 def baskets(fact: DataFrame) -> DataFrame:
     """One row per invoice without cancelled lines: ``items``, its distinct stock codes."""
@@ -38,14 +35,45 @@ def min_support_count(n_baskets: int, share: float) -> int:
     return max(2, math.ceil(share * n_baskets - 1e-9))
 
 
-def _mine(basket_df: DataFrame, min_count: int, n_baskets: int) -> DataFrame:
-    if n_baskets == 0:
-        schema = "items array<string>, freq bigint"
-        return basket_df.sparkSession.createDataFrame([], schema)
-    # FP-Growth keeps sets with freq >= ceil(minSupport × N); half a basket below the
-    # threshold makes that ceiling exactly min_count despite float rounding.
-    fp = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / n_baskets, minConfidence=1.0)
-    return fp.fit(basket_df.select("items")).freqItemsets
+def _frequent_codes(basket_df: DataFrame, min_count: int) -> DataFrame:
+    """(a, support) of the codes that enough baskets hold."""
+    codes = basket_df.select(F.explode("items").alias("a")).groupBy("a").agg(F.count(F.lit(1)).alias("support"))
+    return codes.where(F.col("support") >= min_count)
+
+
+def _pairs_of(lists: DataFrame, keys: list[str], column: str, first: str, second: str) -> DataFrame:
+    """Every ordered pair of each sorted list in ``column``, with the ``keys`` of its row."""
+    return lists.select(*keys, column, F.posexplode(column).alias("at", first)).select(
+        *keys, first, F.explode(F.slice(column, F.col("at") + 2, F.size(column))).alias(second)
+    )
+
+
+def _held_pairs(basket_df: DataFrame, codes: DataFrame) -> DataFrame:
+    """(invoice_no, a, b), a < b: the pairs of frequent codes in each basket."""
+    frequent = basket_df.select("invoice_no", F.explode("items").alias("a")).join(codes.select("a"), "a")
+    lists = frequent.groupBy("invoice_no").agg(F.sort_array(F.collect_list("a")).alias("codes"))
+    return _pairs_of(lists, ["invoice_no"], "codes", "a", "b")
+
+
+def _frequent_pairs(held: DataFrame, min_count: int) -> DataFrame:
+    counted = held.groupBy("a", "b").agg(F.count(F.lit(1)).alias("support"))
+    return counted.where(F.col("support") >= min_count)
+
+
+def _frequent_triples(held: DataFrame, pairs: DataFrame, min_count: int) -> DataFrame:
+    """(a, b, c, support), counting only triples whose three pairs are all frequent."""
+    partners = (
+        held.join(pairs.select("a", "b"), ["a", "b"])
+        .groupBy("invoice_no", "a")
+        .agg(F.sort_array(F.collect_list("b")).alias("partners"))
+    )
+    counted = (
+        _pairs_of(partners, ["a"], "partners", "b", "c")
+        .join(pairs.select(F.col("a").alias("b"), F.col("b").alias("c")), ["b", "c"])
+        .groupBy("a", "b", "c")
+        .agg(F.count(F.lit(1)).alias("support"))
+    )
+    return counted.where(F.col("support") >= min_count)
 
 
 def mine_itemsets(fact: DataFrame, share: float = 0.01) -> tuple[DataFrame, int]:
@@ -55,13 +83,16 @@ def mine_itemsets(fact: DataFrame, share: float = 0.01) -> tuple[DataFrame, int]
     """
     basket_df = baskets(fact).checkpoint(eager=True)
     n = basket_df.count()
-    mined = _mine(basket_df, min_support_count(n, share), n)
-    itemsets = mined.where(F.size("items") <= MAX_ITEMSET).select(
-        F.sort_array("items").alias("items"),
-        F.size("items").cast("int").alias("size"),
-        F.col("freq").cast("long").alias("support"),
-    )
-    return itemsets, n
+    min_count = min_support_count(n, share)
+    codes = _frequent_codes(basket_df, min_count).checkpoint(eager=True)
+    held = _held_pairs(basket_df, codes)
+    pairs = _frequent_pairs(held, min_count).checkpoint(eager=True)
+    triples = _frequent_triples(held, pairs, min_count)
+    levels = [
+        level.select(F.array(*names).alias("items"), F.lit(len(names)).alias("size"), "support")
+        for level, names in ((codes, "a"), (pairs, "ab"), (triples, "abc"))
+    ]
+    return levels[0].unionAll(levels[1]).unionAll(levels[2]).checkpoint(eager=True), n
 
 
 def frequent_itemsets(fact: DataFrame, share: float = 0.01) -> DataFrame:
@@ -96,11 +127,9 @@ def copurchase_components(fact: DataFrame, share: float = 0.002) -> DataFrame:
     component (smallest reachable code) and its size."""
     basket_df = baskets(fact).checkpoint(eager=True)
     n = basket_df.count()
-    mined = _mine(basket_df, min_support_count(n, share), n)
-    pairs = mined.where(F.size("items") == 2).select(
-        F.array_min("items").alias("src"), F.array_max("items").alias("dst")
-    )
-    labels = connected_components(pairs, "src", "dst").withColumnRenamed("component", "label")
+    min_count = min_support_count(n, share)
+    pairs = _frequent_pairs(_held_pairs(basket_df, _frequent_codes(basket_df, min_count)), min_count)
+    labels = connected_components(pairs, "a", "b").withColumnRenamed("component", "label")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("long").alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("stock_code"), F.col("label").alias("component"), "component_size"

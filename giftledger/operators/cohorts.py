@@ -97,18 +97,24 @@ def cohort_revenue(fact: DataFrame) -> DataFrame:
 
 def cohort_cumulative_spend(fact: DataFrame) -> DataFrame:
     """Per cohort and every month 0 to its last active month: cumulative revenue and revenue per customer."""
-    cm = customer_months(fact)
-    per_month = cm.groupBy("cohort_month", "month_number").agg(F.sum("cents").alias("cents"))
-    sizes = cm.where(F.col("month_number") == 0).groupBy("cohort_month").agg(F.count(F.lit(1)).alias("size"))
-    spans = per_month.groupBy("cohort_month").agg(F.max("month_number").alias("last"))
-    grid = spans.join(sizes, "cohort_month").select(
-        "cohort_month", "size", F.explode(F.sequence(F.lit(0).cast("long"), F.col("last"))).alias("month_number")
+    per_month = (
+        customer_months(fact)
+        .where(F.col("month_number").isNotNull())
+        .groupBy("cohort_month", "month_number")
+        .agg(F.sum("cents").alias("cents"), F.count(F.lit(1)).alias("customers"))
     )
-    filled = grid.join(per_month, ["cohort_month", "month_number"], "left").fillna(0, subset=["cents"])
-    running = Window.partitionBy("cohort_month").orderBy("month_number").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    cohort = Window.partitionBy("cohort_month")
+    by_month = cohort.orderBy("month_number")
+    active = per_month.select(
+        "cohort_month",
+        "month_number",
+        F.max(F.when(F.col("month_number") == 0, F.col("customers"))).over(cohort).alias("size"),
+        F.sum("cents").over(by_month).alias("cum"),
+        F.lead("month_number").over(by_month).alias("next"),
     )
-    cum = filled.withColumn("cum", F.sum("cents").over(running))
+    # months without activity repeat the total of the last month with some
+    until = F.coalesce(F.col("next") - 1, F.col("month_number"))
+    cum = active.select("cohort_month", "size", "cum", F.explode(F.sequence("month_number", until)).alias("month_number"))
     return cum.select(
         F.date_format("cohort_month", "yyyy-MM").alias("cohort"),
         F.col("month_number").cast("long"),

@@ -15,6 +15,7 @@
 
 from __future__ import annotations
 
+import calendar
 import datetime as _dt
 
 from pyspark.ml import Pipeline
@@ -88,17 +89,24 @@ def customer_features(fact: DataFrame, as_of: _dt.datetime) -> DataFrame:
     def since(days: int) -> Column:
         return F.col("invoice_timestamp") >= F.lit(as_of - _dt.timedelta(days=days)).cast("timestamp_ntz")
 
-    return before.groupBy("customer_id").agg(
+    # The distinct counts below copy their input, so the lines of an invoice are combined first.
+    cents = cents_of(F.col("total_amount"))
+    month = F.trunc(F.to_date("invoice_timestamp"), "month")
+    invoices = before.groupBy("customer_id", "invoice_no", month.alias("month")).agg(
+        F.min("invoice_timestamp").alias("first_line"),
+        F.max("invoice_timestamp").alias("invoice_timestamp"),
+        F.sum(cents).alias("cents"),
+        F.sum(F.when(since(180), cents).otherwise(F.lit(0))).alias("cents_180"),
+    )
+    return invoices.groupBy("customer_id").agg(
         F.datediff(day, F.to_date(F.max("invoice_timestamp"))).cast("double").alias("recency"),
-        F.datediff(day, F.to_date(F.min("invoice_timestamp"))).cast("double").alias("tenure"),
+        F.datediff(day, F.to_date(F.min("first_line"))).cast("double").alias("tenure"),
         F.log1p(F.count_distinct("invoice_no").cast("double")).alias("log_orders"),
         F.count_distinct(F.when(since(90), F.col("invoice_no"))).cast("double").alias("orders_90"),
         F.count_distinct(F.when(since(180), F.col("invoice_no"))).cast("double").alias("orders_180"),
-        F.count_distinct(F.trunc(F.to_date("invoice_timestamp"), "month")).cast("double").alias("active_months"),
-        amount_from_cents(F.sum(cents_of(F.col("total_amount")))).alias("net_spend"),
-        amount_from_cents(F.sum(F.when(since(180), cents_of(F.col("total_amount"))).otherwise(F.lit(0)))).alias(
-            "spend_180"
-        ),
+        F.count_distinct("month").cast("double").alias("active_months"),
+        amount_from_cents(F.sum("cents")).alias("net_spend"),
+        amount_from_cents(F.sum("cents_180")).alias("spend_180"),
     )
 
 
@@ -141,35 +149,30 @@ def churn_propensity(fact: DataFrame, cutoff: _dt.datetime, horizon_days: int =
     return scored.select("customer_id", vector_to_array(F.col("probability"))[1].alias("churn_probability"))
 
 
-def _months_before(day: _dt.datetime, months: int) -> _dt.datetime:
-    y, m = divmod(day.year * 12 + day.month - 1 - months, 12)
-    return day.replace(year=y, month=m + 1, day=1)
+def _months_after(day: _dt.datetime, months: int) -> _dt.datetime:
+    y, m = divmod(day.year * 12 + day.month - 1 + months, 12)
+    return day.replace(year=y, month=m + 1, day=min(day.day, calendar.monthrange(y, m + 1)[1]))
 
 
 def customer_value_forecast(fact: DataFrame, as_of: _dt.datetime, horizon_months: int = 6) -> DataFrame:
     """Forecast net spend per customer over the ``horizon_months`` after ``as_of``.
 
-    The forecast is b × (net spend in the 180 days before ``as_of``), with b fitted by
-    least squares through the origin one horizon back: features before ``as_of`` minus
-    the horizon, target the net spend inside the horizon that followed.  Heavy-tailed
-    spend makes richer regressions unstable from one window to the next; the single
-    ratio stays calibrated and never predicts below zero.  Output: customer_id,
+    The forecast is b × (net spend in the 180 days before ``as_of``, at least 0).  b is the
+    ratio of the totals one horizon back: what the customers of that date spent in a window
+    exactly as long as the one forecast, over what they had spent in the 180 days before it.
+    Least squares would leave b to the few largest customers.  Output: customer_id,
     as_of_date, horizon_months and forecast_spend.
     """
-    train_cut = _months_before(as_of, horizon_months)
-    horizon_days = (as_of - train_cut).days
+    horizon_days = (_months_after(as_of, horizon_months) - as_of).days
+    train_cut = as_of - _dt.timedelta(days=horizon_days)
     future = window_activity(fact, train_cut, horizon_days)
     train = (
         customer_features(fact, train_cut)
         .join(future, "customer_id", "left")
         .withColumn("label", amount_from_cents(F.coalesce(F.col("future_cents"), F.lit(0))))
     )
-    ratio = train.agg(
-        F.coalesce(
-            F.sum(F.col("label") * F.col("spend_180")) / F.sum(F.col("spend_180") * F.col("spend_180")),
-            F.lit(0.0),
-        ).alias("ratio")
-    )
+    spent = F.sum(F.greatest("spend_180", F.lit(0.0)))
+    ratio = train.agg(F.coalesce(F.sum("label") / F.when(spent > 0, spent), F.lit(0.0)).alias("ratio"))
     # `ratio` is one row, so broadcasting it is always safe.
     scored = customer_features(fact, as_of).crossJoin(F.broadcast(ratio))
     return scored.select(
@@ -184,22 +187,28 @@ def weekly_units(fact: DataFrame) -> DataFrame:
     """Units sold (positive quantities on non-cancelled lines) per stock code and ISO week start."""
     sold = fact.where((F.col("quantity") > 0) & ~F.col("is_cancellation"))
     week = F.date_sub(F.to_date("invoice_timestamp"), F.weekday("invoice_timestamp"))
-    return sold.groupBy("stock_code", week.alias("week_start")).agg(F.sum("quantity").cast("long").alias("units"))
+    return sold.groupBy("stock_code", week.alias("week_start")).agg(
+        F.sum("quantity").cast("long").alias("units"), F.max(F.to_date("invoice_timestamp")).alias("last_day")
+    )
 
 
 def product_demand_forecast(fact: DataFrame, weeks: int = 8, alpha: float = 0.3) -> DataFrame:
-    """Weekly units per stock code for the ``weeks`` weeks after the last week with sales.
+    """Weekly units per stock code for the ``weeks`` weeks after the last complete week.
 
-    Simple exponential smoothing over each code's weekly series from its first sale to
-    the last week of the data, with weeks without sales counted as zero.  The smoothed
+    A week is complete if the data reaches its Sunday; sales of an unfinished week are left
+    out, and codes first sold in it have no forecast yet.  Simple exponential smoothing runs
+    over each code's weekly series from its first sale to the last complete week, with weeks without sales counted as zero.  The smoothed
     level is one weighted sum per code, sum(alpha (1 - alpha)^age units) / (1 - (1 - alpha)^n),
     so zero weeks need no rows.  Output: stock_code, week_start, forecast_units.
     """
     series = weekly_units(fact)
-    last = series.agg(F.max("week_start").alias("last_week"))
+    day_after = F.date_add(F.max("last_day"), 1)
+    last = series.agg(F.date_sub(day_after, F.weekday(day_after) + 7).alias("last_week"))
     # `last` is one row, so broadcasting it is always safe.
-    aged = series.crossJoin(F.broadcast(last)).withColumn(
-        "age", (F.datediff("last_week", "week_start") / 7).cast("int")
+    aged = (
+        series.crossJoin(F.broadcast(last))
+        .where(F.col("week_start") <= F.col("last_week"))
+        .withColumn("age", (F.datediff("last_week", "week_start") / 7).cast("int"))
     )
     decay = 1.0 - alpha
     level = aged.groupBy("stock_code", "last_week").agg(

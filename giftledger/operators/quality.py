@@ -104,6 +104,10 @@ def bronze_profile(bronze: DataFrame) -> DataFrame:
     as_text = bronze.select(*[_value_text(bronze, c).alias(c) for c in BRONZE_COLUMNS])
     long = as_text.unpivot([], BRONZE_COLUMNS, "column_name", "value")
     pairs = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    # a row without lines for each column, so that an empty table has a profile too
+    names = F.explode(F.array(*[F.lit(c) for c in BRONZE_COLUMNS]))
+    none = bronze.sparkSession.range(1).select(names.alias("column_name"), F.lit(None).cast("string"), F.lit(0).cast("long"))
+    pairs = pairs.unionAll(none)
     return pairs.groupBy("column_name").agg(
         F.sum("n").cast("long").alias("row_count"),
         F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(F.lit(0))).cast("long").alias("null_count"),

@@ -373,6 +373,7 @@ def customer_value_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Six-month spend forecast from the day after the last sale."""
     lines = fact(spark, tables_dir)
     last = lines.agg(F.max("invoice_timestamp")).first()[0]
+    last = last or RFM_AS_OF  # a table without lines has no customers to forecast at any date
     as_of = _dt.datetime.combine(last.date() + _dt.timedelta(days=1), _dt.time())
     return models.customer_value_forecast(lines, as_of)
 

@@ -269,8 +269,6 @@ def decode_file(path: str, content: bytes, length: int | None) -> Iterator[pa.Re
             if header is None:
                 header = {i: raw for i, (_, raw) in cells.items() if raw in BRONZE_COLUMNS}
                 continue
-            if not cells:
-                continue
             by_name = {name: cells.get(i) for i, name in header.items()}
             for column in BRONZE_COLUMNS:
                 lines[column].append(_convert(column, by_name.get(column), date1904))
@@ -307,11 +305,12 @@ def _decode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 def decode_workbooks(files: DataFrame) -> DataFrame:
     """Decode a binary-file listing (path, content, length) into line, status and quarantine records.
 
-    Files are spread one per task slice (``maxRecordsPerBatch`` keeps Arrow batches small)
-    so a partition never buffers many workbooks at once.
+    A listing can be one small piece of a table, so its files are first spread over the
+    session's shuffle partitions and decoded in parallel.
     """
     listing = files.select("path", "content", F.col("length").cast("long").alias("length"))
-    return listing.mapInArrow(_decode_partition, DECODED)
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return listing.repartition(tasks, "path").mapInArrow(_decode_partition, DECODED)
 
 
 def lines_of(decoded: DataFrame, with_path: bool = False) -> DataFrame:

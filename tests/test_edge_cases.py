@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from giftledger.operators import cleaning, cohorts, rfm, sales, star
+from giftledger.operators import cleaning, cohorts, quality, rfm, sales, star
 from giftledger.plans import jobs
 from giftledger.schemas import BRONZE
 
@@ -142,3 +142,8 @@ def test_results_do_not_depend_on_session_time_zone(spark, data_root):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
+
+
+def test_profile_of_an_empty_table_names_every_column(spark):
+    rows = quality.bronze_profile(spark.createDataFrame([], BRONZE)).collect()
+    assert sorted(tuple(r) for r in rows) == sorted((c, 0, 0, 0) for c in BRONZE.names)

@@ -50,18 +50,18 @@ def test_churn_ranks_the_real_outcome(spark, data_root):
     "folder,as_of",
     [("sf0.01", dt.datetime(2021, 6, 1)), ("sf0.01", dt.datetime(2021, 3, 1)), ("sf0.1", dt.datetime(2021, 3, 1))],
 )
-def test_value_forecast_beats_zero_on_a_held_out_window(spark, data_root, folder, as_of):
+def test_value_forecast_beats_repeating_the_last_180_days(spark, data_root, folder, as_of):
     fact = jobs.fact(spark, f"{data_root}/{folder}")
     history = fact.where(F.col("invoice_timestamp") < F.lit(as_of).cast("timestamp_ntz"))
     forecast = models.customer_value_forecast(history, as_of)
     actual = models.window_activity(fact, as_of, 183)
-    joined = forecast.join(actual, "customer_id", "left").select(
-        "forecast_spend", (F.coalesce("future_cents", F.lit(0)) / 100.0).alias("actual")
+    past = models.customer_features(history, as_of).select("customer_id", "spend_180")
+    joined = forecast.join(past, "customer_id").join(actual, "customer_id", "left").select(
+        "forecast_spend", "spend_180", (F.coalesce("future_cents", F.lit(0)) / 100.0).alias("actual")
     ).collect()
-    model_error = sum((r.forecast_spend - r.actual) ** 2 for r in joined)
-    zero_error = sum(r.actual**2 for r in joined)
     assert all(r.forecast_spend >= 0 for r in joined)
-    assert model_error < zero_error
+    assert sum(abs(r.forecast_spend - r.actual) for r in joined) < sum(abs(r.spend_180 - r.actual) for r in joined)
+    assert sum((r.forecast_spend - r.actual) ** 2 for r in joined) < sum(r.actual**2 for r in joined)
 
 
 def test_demand_forecast_equals_exponential_smoothing(spark, data_root):
@@ -69,10 +69,12 @@ def test_demand_forecast_equals_exponential_smoothing(spark, data_root):
     alpha = 0.3
     got = models.product_demand_forecast(fact, weeks=8, alpha=alpha)
     weekly = models.weekly_units(fact)
-    last = weekly.agg(F.max("week_start")).first()[0]
+    end = weekly.agg(F.max("last_day")).first()[0] + dt.timedelta(days=1)
+    last = end - dt.timedelta(days=end.weekday() + 7)  # the last week that the data covers up to its Sunday
     codes = [r[0] for r in weekly.groupBy("stock_code").count().orderBy(F.col("count").desc()).limit(3).collect()]
     for code in codes:
-        series = {r.week_start: r.units for r in weekly.where(F.col("stock_code") == code).collect()}
+        whole = weekly.where((F.col("stock_code") == code) & (F.col("week_start") <= F.lit(last)))
+        series = {r.week_start: r.units for r in whole.collect()}
         week = min(series)
         level = None
         while week <= last:
@@ -86,3 +88,15 @@ def test_demand_forecast_equals_exponential_smoothing(spark, data_root):
         weighted = sum(alpha * (1 - alpha) ** ((last - w).days // 7) * u for w, u in series.items())
         assert math.isclose(rows[0].forecast_units, weighted / (1 - (1 - alpha) ** n), rel_tol=1e-9)
         assert level is not None
+
+
+def test_demand_forecast_does_not_depend_on_the_weekday_on_which_the_data_ends(spark, data_root):
+    fact = jobs.fact(spark, f"{data_root}/sf0.01")
+
+    def forecast(end: dt.datetime) -> list:
+        history = fact.where(F.col("invoice_timestamp") < F.lit(end).cast("timestamp_ntz"))
+        return sorted(tuple(r) for r in models.product_demand_forecast(history).collect())
+
+    tuesday, friday = forecast(dt.datetime(2021, 9, 21)), forecast(dt.datetime(2021, 9, 24))
+    assert [r[:2] for r in tuesday] == [r[:2] for r in friday]
+    assert [r[2] for r in tuesday] == pytest.approx([r[2] for r in friday])

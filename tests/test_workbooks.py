@@ -126,3 +126,9 @@ def test_sheet_damaged_part_way_is_quarantined_without_rows(spark, scratch):
     assert {r.source_path for r in got.collect()} == {"in/a.xlsx"}
     quarantine = [tuple(r) for r in read_current(spark, scratch, "workbook_quarantine").collect()]
     assert quarantine == [("in/broken.xlsx", "damaged first sheet")]
+
+
+def test_rows_of_blank_cells_stay(spark, scratch):
+    rows = [ROWS_A[0], [None] * len(BRONZE_COLUMNS), ROWS_A[1]]
+    got = ingest.ingest_workbooks(spark, _listing(spark, [("in/a.xlsx", workbook_bytes(BRONZE_COLUMNS, rows))]), scratch)
+    assert as_bag(got.collect()) == _expected(rows)
