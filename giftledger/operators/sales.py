@@ -71,7 +71,10 @@ def top_products(fact: DataFrame, products: DataFrame, n: int = 10) -> DataFrame
     per_code = fact.groupBy("stock_code").agg(
         F.sum("quantity").alias("units"), F.sum(cents_of(F.col("total_amount"))).alias("cents")
     )
-    named = per_code.join(products.select("stock_code", "product_name"), "stock_code")
+    return _top_names(per_code.join(products.select("stock_code", "product_name"), "stock_code"), n)
+
+
+def _top_names(named: DataFrame, n: int) -> DataFrame:
     by_name = named.groupBy("product_name").agg(F.sum("units").alias("units"), F.sum("cents").alias("cents"))
     return (
         by_name.orderBy(F.col("cents").desc(), F.col("product_name").asc_nulls_last())
@@ -84,6 +87,30 @@ def top_products(fact: DataFrame, products: DataFrame, n: int = 10) -> DataFrame
     )
 
 
+def _name_order(lines: str):
+    """Sorts a code's descriptions: most lines first, ties to the lowest; NULL is no name."""
+    described = F.col("product_description").isNotNull()
+    return F.when(described, F.struct((-F.col(lines)).alias("fewer"), F.col("product_description")))
+
+
+def top_products_of_lines(silver: DataFrame, n: int = 10) -> DataFrame:
+    """As :func:`top_products`, from cleaned lines in one scan.
+
+    One aggregation per (stock code, description) gives both the code's sums and its name.
+    """
+    per_description = silver.where(F.col("stock_code").isNotNull()).groupBy("stock_code", "product_description").agg(
+        F.sum("quantity").alias("units"),
+        F.sum(cents_of(F.col("total_amount"))).alias("cents"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+    per_code = per_description.groupBy("stock_code").agg(
+        F.min_by("product_description", _name_order("lines")).alias("product_name"),
+        F.sum("units").alias("units"),
+        F.sum("cents").alias("cents"),
+    )
+    return _top_names(per_code, n)
+
+
 def _period_figures(fact: DataFrame, key_name: str, key) -> DataFrame:
     per_invoice = _per_invoice(fact.withColumn(key_name, key), [key_name])
     return per_invoice.groupBy(key_name).agg(
@@ -153,18 +180,32 @@ def _money_sum(c: str):
     return amount_from_cents(F.sum(c))
 
 
-def top_products_per_country(silver: DataFrame, products: DataFrame, n: int = 5) -> DataFrame:
+def top_products_per_country(silver: DataFrame, n: int = 5) -> DataFrame:
     """Per country, the ``n`` stock codes with the highest net revenue.
 
+    The lines are scanned once, into one row per (country, stock code, description).  A
+    code's name is its most frequent description in all countries; ties go to the lowest.
     The rank filter over the per-country window lets Spark keep only the leading rows of
     each country inside every task before the shuffle.
     """
-    per_code = silver.groupBy("country", "stock_code").agg(
-        F.sum(cents_of(F.col("total_amount"))).alias("cents"), F.sum("quantity").alias("units")
+    code, description = Window.partitionBy("stock_code"), Window.partitionBy("stock_code", "product_description")
+    per_code = (
+        silver.groupBy("country", "stock_code", "product_description")
+        .agg(
+            F.sum(cents_of(F.col("total_amount"))).alias("cents"),
+            F.sum("quantity").alias("units"),
+            F.count(F.lit(1)).alias("lines"),
+        )
+        .withColumn("described", F.sum("lines").over(description))
+        .withColumn("product_name", F.min_by("product_description", _name_order("described")).over(code))
+        # NULL codes are sold but have no name.
+        .withColumn("product_name", F.when(F.col("stock_code").isNotNull(), F.col("product_name")))
+        .groupBy("country", "stock_code")
+        .agg(F.sum("cents").alias("cents"), F.sum("units").alias("units"), F.first("product_name").alias("product_name"))
     )
     order = Window.partitionBy("country").orderBy(F.col("cents").desc(), F.col("stock_code").asc())
     top = per_code.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
-    return top.join(products.select("stock_code", "product_name"), "stock_code", "left").select(
+    return top.select(
         "country",
         F.col("rank").cast("int"),
         "stock_code",

@@ -125,8 +125,7 @@ def sales_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = silver(spark, tables_dir)
-    return sales.top_products(star.sales_fact(s), star.product_dimension(s))
+    return sales.top_products_of_lines(silver(spark, tables_dir))
 
 
 def monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,8 +145,7 @@ def country_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_products_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = silver(spark, tables_dir)
-    return sales.top_products_per_country(s, star.product_dimension(s))
+    return sales.top_products_per_country(silver(spark, tables_dir))
 
 
 def invoice_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
@@ -18,6 +19,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from giftledger.operators import cohorts, rfm, star
 from giftledger.operators.cleaning import clean_lines, reject_lines
 from giftledger.operators.customer_state import CustomerState, merge_with_new_invoices
+from giftledger.schemas import INVOICE_PAIRS
 from giftledger.sources.tables import (
     Catalog,
     count_rows,
@@ -127,24 +129,14 @@ def analytics_reports(spark: SparkSession, root: str, partitions: int | None = N
     )
 
 
-CUSTOMER_STATE_TABLES = ("dim_customers", "customer_country_counts", "customer_invoices")
-INVOICE_PAIRS = StructType(
-    [
-        StructField("customer_id", IntegerType()),
-        StructField("invoice_no", StringType()),
-        StructField("invoice_bucket", IntegerType()),
-    ]
-)
-
-
 def _publish_customer_state(spark: SparkSession, root: str, dimension, counts, pairs) -> None:
     version = new_version()
     written = [
         ("dim_customers", write_version(dimension, root, "dim_customers", version), -1),
         ("customer_country_counts", write_version(counts, root, "customer_country_counts", version), -1),
     ]
-    # One writer per bucket: about one file per bucket, and buckets are hash-balanced.
-    by_bucket = pairs.repartition("invoice_bucket")
+    # Rows of a bucket go to one writer, or to several if the bucket is large.
+    by_bucket = pairs.hint("rebalance", "invoice_bucket")
     path = write_version(by_bucket, root, "customer_invoices", version, ("invoice_bucket",))
     # An empty partitioned version has no bucket folders; its count lets readers skip it.
     written.append(("customer_invoices", path, count_rows(spark, path, pairs.schema)))
@@ -176,8 +168,10 @@ def upsert_customers(spark: SparkSession, root: str, delta_silver: DataFrame) ->
     counts replace the old ones, and only new (customer, invoice) pairs are appended.
     Returns the merged dimension read back from the store.
     """
-    merged, new_pairs = merge_with_new_invoices(read_customer_state(spark, root), delta_silver)
+    delta = delta_silver.persist(StorageLevel.MEMORY_AND_DISK)
+    merged, new_pairs = merge_with_new_invoices(read_customer_state(spark, root), delta)
     _publish_customer_state(spark, root, merged.dimension, merged.country_counts, new_pairs)
+    delta.unpersist()
     return read_current(spark, root, "dim_customers")
 
 

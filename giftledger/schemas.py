@@ -100,3 +100,12 @@ BINARY_FILES = StructType(
         StructField("content", BinaryType()),
     ]
 )
+
+# Distinct invoices of each customer, with the hash bucket of the invoice number.
+INVOICE_PAIRS = StructType(
+    [
+        StructField("customer_id", IntegerType()),
+        StructField("invoice_no", StringType()),
+        StructField("invoice_bucket", IntegerType()),
+    ]
+)

@@ -167,42 +167,6 @@ def write_and_publish(spark: SparkSession, root: str, named: list[tuple[str, Dat
     return [(name, n) for name, _, n in written]
 
 
-def published_paths(spark: SparkSession, root: str, table: str) -> list[str]:
-    """Folders of every published version of an append-only table, oldest first."""
-    rows = (
-        manifests(spark, root)
-        .where(F.col("table_name") == table)
-        .orderBy("version")
-        .select("path")
-        .collect()
-    )
-    return [r["path"] for r in rows]
-
-
-def read_appended(spark: SparkSession, root: str, table: str, schema) -> DataFrame:
-    """All published versions of an append-only table as one DataFrame (empty if none)."""
-    return Catalog(spark, root).appended(table, schema)
-
-
-def is_published(spark: SparkSession, root: str, version_prefix: str) -> bool:
-    """Whether any version starting with ``version_prefix`` has been published."""
-    return manifests(spark, root).where(F.col("version").startswith(version_prefix)).limit(1).count() > 0
-
-
-def publish_version(
-    spark: SparkSession, root: str, version: str, named: list[tuple[str, DataFrame]], count: bool = True
-) -> None:
-    """Write tables under a caller-chosen version id and publish them together.
-
-    ``count=False`` skips reading row counts back (the manifest then records -1).
-    """
-    written = []
-    for name, df in named:
-        path = write_version(df, root, name, version)
-        written.append((name, path, count_rows(spark, path) if count else -1))
-    publish(spark, root, version, written)
-
-
 class Catalog:
     """A snapshot of a store's manifests, read once, for many lookups without Spark jobs."""
 

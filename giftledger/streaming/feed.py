@@ -3,10 +3,11 @@
 Landed files arrive in a folder in landing order (batch_id).  One streaming query does
 all the work:
 
-1. ``applyInPandasWithState`` keyed by source_file marks every row as a first landing
-   or a replay.  The state per file is the set of line numbers already landed, so the
-   first landing of each (source_file, line_no) wins however the stream is cut into
-   micro-batches; Spark's state store and checkpoint carry it across restarts.
+1. ``applyInPandasWithState`` keyed by source_file and block of line numbers marks every
+   row as a first landing or a replay.  The state per block is the set of line numbers
+   already landed, so the first landing of each (source_file, line_no) wins however the
+   stream is cut into micro-batches; Spark's state store and checkpoint carry it across
+   restarts, and a large file spreads over many tasks.
 2. ``foreachBatch`` turns each micro-batch's marked rows into the feed tables below and
    publishes them as one version of the table store.  The version id starts with the
    epoch id, and an epoch that was already published is skipped on replay, so a
@@ -17,10 +18,11 @@ Tables (``A`` = appended per epoch, ``S`` = state replaced per epoch):
 - A ``feed_landed``: first landings, the bronze landing table.
 - A ``feed_silver``: cleaned first landings.
 - A ``feed_late``: silver lines later than their batch's watermark.
-- A ``feed_batches``: per landing batch counts and its latest invoice time.
+- A ``feed_batches``: per landing batch counts and its latest invoice time; a batch that
+  spans two epochs has a row for each part, which readers add up.
 - A ``feed_invoice_parts``: silver lines summed per (date, hour, invoice, customer, late),
   partitioned by date.
-- A ``feed_kpis``: headline figures after every epoch, kept incrementally.
+- A ``feed_kpis``: headline figures after every landing batch, kept incrementally.
 - S ``feed_code_totals``: units and cents per stock code.
 - S ``feed_top_products``: the ten stock codes with the highest net revenue so far.
 - S ``dim_customers`` and ``customer_country_counts``: the customer dimension, upserted.
@@ -35,6 +37,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark import StorageLevel
@@ -63,7 +66,7 @@ from giftledger.operators.customer_state import (
     invoice_bucket,
     merge_with_new_invoices,
 )
-from giftledger.schemas import BRONZE_COLUMNS, DELIVERIES, SILVER
+from giftledger.schemas import BRONZE_COLUMNS, DELIVERIES, INVOICE_PAIRS, SILVER
 from giftledger.sources.tables import (
     Catalog,
     TableNotFound,
@@ -76,6 +79,10 @@ from giftledger.sources.tables import (
 
 LATENESS = _dt.timedelta(hours=48)
 TOP_PRODUCTS = 10
+# Landed line numbers are remembered per block of this many lines of a file.
+LINES_PER_BLOCK = 10_000
+# Tables of one epoch that are written at the same time.
+CONCURRENT_WRITES = 4
 
 MARKED = StructType([*DELIVERIES.fields, StructField("is_replay", BooleanType())])
 _STATE = StructType([StructField("landed_lines", ArrayType(IntegerType()))])
@@ -142,7 +149,8 @@ CODE_TOTALS = StructType(
 KPIS = StructType(
     [
         StructField("epoch", LongType()),
-        StructField("last_batch_id", LongType()),
+        StructField("batch_id", LongType()),
+        StructField("landed_at", TimestampType()),
         StructField("cents", LongType()),
         StructField("total_revenue", DoubleType()),
         StructField("total_orders", LongType()),
@@ -150,19 +158,13 @@ KPIS = StructType(
         StructField("avg_order_value", DoubleType()),
     ]
 )
-INVOICE_PAIRS = StructType(
-    [
-        StructField("customer_id", IntegerType()),
-        StructField("invoice_no", StringType()),
-        StructField("invoice_bucket", IntegerType()),
-    ]
-)
+CUSTOMER_IDS = StructType([StructField("customer_id", IntegerType())])
 
 
 def _mark_first_landings(
     key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Rows of one source file: the first landing of each line number is kept, the rest
+    """Rows of one block of a source file: the first landing of each line number is kept, the rest
     (lines landed in an earlier micro-batch or again in a later batch) are replays."""
     seen = set(state.get[0]) if state.exists else set()
     frame = pd.concat(list(frames), ignore_index=True)
@@ -170,12 +172,13 @@ def _mark_first_landings(
     first = ~frame["line_no"].duplicated(keep="first") & ~frame["line_no"].isin(seen)
     frame["is_replay"] = ~first
     state.update((sorted(seen | set(int(x) for x in frame.loc[first, "line_no"])),))
-    yield frame
+    yield frame[MARKED.fieldNames()]
 
 
 def mark_replays(deliveries: DataFrame) -> DataFrame:
     """A delivery stream with ``is_replay`` set on every row that is not a first landing."""
-    return deliveries.groupBy("source_file").applyInPandasWithState(
+    blocks = deliveries.withColumn("line_block", F.floor(F.col("line_no") / F.lit(LINES_PER_BLOCK)))
+    return blocks.groupBy("source_file", "line_block").applyInPandasWithState(
         _mark_first_landings, MARKED, _STATE, "append", GroupStateTimeout.NoTimeout
     )
 
@@ -223,24 +226,14 @@ def _publish_epoch(spark: SparkSession, catalog: Catalog, rows: DataFrame, epoch
     root = catalog.root
     landed = rows.where(~F.col("is_replay")).select(*LANDED.fieldNames())
 
-    # Watermarks: per landing batch of this epoch, from the batches landed before it.
-    earlier = catalog.appended("feed_batches", BATCHES).agg(F.max("max_invoice_date").alias("prior"))
     per_batch = rows.groupBy("batch_id").agg(
         F.max("landed_at").alias("landed_at"),
         F.count(F.lit(1)).alias("landed_rows"),
         F.count_if(F.col("is_replay")).alias("replayed_rows"),
         F.max("InvoiceDate").alias("max_invoice_date"),
     )
-    before = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    # Both sides are tiny: one row per landing batch, and one row of prior maximum.
-    marks = (
-        per_batch.crossJoin(F.broadcast(earlier))
-        .withColumn("in_epoch", F.max("max_invoice_date").over(before))
-        .withColumn(
-            "watermark",
-            F.greatest("prior", "in_epoch") - F.expr(f"INTERVAL {int(LATENESS.total_seconds())} SECONDS"),
-        )
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    watermarks = _watermarks(catalog, per_batch.select("batch_id", "max_invoice_date"))
+    marks = per_batch.join(F.broadcast(watermarks), "batch_id").persist(StorageLevel.MEMORY_AND_DISK)
 
     silver = silver_projection(landed.where(keep_condition()), ("source_file", "line_no", "batch_id"))
     silver_marked = silver.join(F.broadcast(marks.select("batch_id", "watermark")), "batch_id").withColumn(
@@ -292,8 +285,7 @@ def _publish_epoch(spark: SparkSession, catalog: Catalog, rows: DataFrame, epoch
     else:
         customers, new_pairs = merge_with_new_invoices(previous, silver_rows)
     version = prefix + _dt.datetime.now(_dt.timezone.utc).strftime("%H%M%S%f")
-    written: list[tuple[str, str, int]] = []
-    for name, df in [
+    outputs = [
         ("feed_landed", landed),
         ("feed_silver", silver_rows),
         ("feed_late", late),
@@ -302,74 +294,112 @@ def _publish_epoch(spark: SparkSession, catalog: Catalog, rows: DataFrame, epoch
         ("feed_code_totals", code_totals),
         ("dim_customers", customers.dimension),
         ("customer_country_counts", customers.country_counts),
-        # One writer per invoice bucket: about one file per bucket; buckets are hash-balanced.
-        ("customer_invoices", new_pairs.repartition("invoice_bucket")),
-    ]:
+        # Rows of a bucket go to one writer, or to several if the bucket is large.
+        ("customer_invoices", new_pairs.hint("rebalance", "invoice_bucket")),
+        ("feed_kpis", _figures_after_each_batch(catalog, epoch, marks, silver_marked)),
+    ]
+
+    def write(output: tuple[str, DataFrame]) -> tuple[str, str, int]:
+        name, df = output
         partition_by = PARTITIONING.get(name, ())
         path = write_version(df, root, name, version, partition_by)
         # An empty partitioned version has no partition folders; its count lets readers skip it.
-        written.append((name, path, count_rows(spark, path, df.schema) if partition_by else -1))
-    dimension = spark.read.parquet(version_path(root, "dim_customers", version))
-    kpis = _next_kpis(catalog, epoch, silver_marked, dimension)
-    written.append(("feed_kpis", write_version(kpis, root, "feed_kpis", version), -1))
+        return name, path, count_rows(spark, path, df.schema) if partition_by else -1
+
+    with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
+        written = list(pool.map(write, outputs))
     totals = spark.read.parquet(version_path(root, "feed_code_totals", version))
-    ranking = rank_top_products(totals, TOP_PRODUCTS)
-    written.append(("feed_top_products", write_version(ranking, root, "feed_top_products", version), -1))
+    written.append(write(("feed_top_products", rank_top_products(totals, TOP_PRODUCTS))))
     # The manifest makes the whole epoch visible at once; it is the epoch's commit.
     publish(spark, root, version, written)
     marks.unpersist()
     silver_marked.unpersist()
 
 
-def _next_kpis(catalog: Catalog, epoch: int, silver_marked: DataFrame, customers: DataFrame) -> DataFrame:
-    """Headline figures after this epoch, one row, from the previous figures and this epoch only.
+def _watermarks(catalog: Catalog, latest: DataFrame) -> DataFrame:
+    """(batch_id, watermark) of this epoch's landing batches, given their latest invoice times.
 
-    Revenue adds up; new orders are this epoch's invoice numbers not among the stored
-    (customer, invoice) pairs of earlier epochs, looked up only in the invoice buckets
-    this epoch touches (dynamic partition pruning skips the others); active customers
-    are the rows of the upserted customer dimension.
+    Only batches below a batch count for it.  Of the stored ones, those below the epoch's
+    first batch enter as one maximum; later ones are batches that an earlier epoch began.
     """
+    stored = catalog.appended("feed_batches", BATCHES).select("batch_id", "max_invoice_date")
+    # One row each, so broadcasting them is always safe.
+    stored = stored.crossJoin(F.broadcast(latest.agg(F.min("batch_id").alias("first_batch"))))
+    prior = stored.where("batch_id < first_batch").agg(F.max("max_invoice_date").alias("prior"))
+    begun = stored.where("batch_id >= first_batch").select("batch_id", "max_invoice_date")
+    before = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        latest.unionByName(begun)
+        .groupBy("batch_id")
+        .agg(F.max("max_invoice_date").alias("latest"))
+        .crossJoin(F.broadcast(prior))
+        .select(
+            "batch_id",
+            (
+                F.greatest("prior", F.max("latest").over(before))
+                - F.expr(f"INTERVAL {int(LATENESS.total_seconds())} SECONDS")
+            ).alias("watermark"),
+        )
+    )
+
+
+def _figures_after_each_batch(catalog: Catalog, epoch: int, batches: DataFrame, silver_marked: DataFrame) -> DataFrame:
+    """Headline figures after every landing batch of this epoch, from the figures before it.
+
+    Revenue adds up.  An invoice or a customer counts in the batch that brings it first:
+    invoices are looked up among the stored (customer, invoice) pairs of earlier epochs, only
+    in the invoice buckets this epoch touches (dynamic partition pruning skips the others),
+    customers in the stored customer dimension.
+    """
+    latest = F.max_by(F.struct("cents", "total_orders", "active_customers"), F.struct("epoch", "batch_id"))
     # One row even before the first epoch; revenue stays NULL until a line is kept.
-    latest = F.max_by(F.struct("cents", "total_orders", "last_batch_id"), "epoch").alias("latest")
-    prior = catalog.appended("feed_kpis", KPIS).agg(latest).select(
+    prior = catalog.appended("feed_kpis", KPIS).agg(latest.alias("latest")).select(
         F.col("latest.cents").alias("prior_cents"),
         F.coalesce("latest.total_orders", F.lit(0)).alias("prior_orders"),
-        F.col("latest.last_batch_id").alias("prior_batch"),
+        F.coalesce("latest.active_customers", F.lit(0)).alias("prior_customers"),
     )
-    epoch_invoices = (
+    first_batch = F.min("batch_id").alias("batch_id")
+    invoices = (
         silver_marked.where(F.col("invoice_no").isNotNull())
-        .select("invoice_no")
-        .distinct()
+        .groupBy("invoice_no")
+        .agg(first_batch)
         .withColumn("invoice_bucket", invoice_bucket(F.col("invoice_no")))
     )
     # At most INVOICE_BUCKETS rows, so broadcasting them is always safe.
-    buckets = epoch_invoices.select("invoice_bucket").distinct()
+    buckets = invoices.select("invoice_bucket").distinct()
     seen = (
         catalog.appended("customer_invoices", INVOICE_PAIRS)
         .join(F.broadcast(buckets), "invoice_bucket", "left_semi")
         .select("invoice_no", "invoice_bucket")
     )
-    new_orders = epoch_invoices.join(seen, ["invoice_no", "invoice_bucket"], "left_anti").agg(
-        F.count(F.lit(1)).alias("new_orders")
-    )
-    epoch_sums = silver_marked.agg(
-        F.sum(cents_of(F.col("total_amount"))).alias("epoch_cents"),
-        F.max("batch_id").alias("epoch_batch"),
-    )
-    active = customers.agg(F.count(F.lit(1)).alias("active_customers"))
-    row = prior.crossJoin(new_orders).crossJoin(epoch_sums).crossJoin(active).select(
-        F.coalesce(F.col("prior_cents") + F.col("epoch_cents"), "prior_cents", "epoch_cents").alias("cents"),
-        (F.col("prior_orders") + F.col("new_orders")).alias("orders"),
-        F.greatest("prior_batch", "epoch_batch").alias("last_batch_id"),
-        "active_customers",
+    known = _current_or_empty(catalog, "dim_customers", CUSTOMER_IDS).select("customer_id")
+    orders = invoices.join(seen, ["invoice_no", "invoice_bucket"], "left_anti")
+    customers = silver_marked.groupBy("customer_id").agg(first_batch).join(known, "customer_id", "left_anti")
+    so_far = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # From here on there is one row per landing batch of the epoch.
+    figures = (
+        batches.select("batch_id", "landed_at")
+        .join(silver_marked.groupBy("batch_id").agg(F.sum(cents_of(F.col("total_amount"))).alias("new_cents")), "batch_id", "left")
+        .join(orders.groupBy("batch_id").agg(F.count(F.lit(1)).alias("new_orders")), "batch_id", "left")
+        .join(customers.groupBy("batch_id").agg(F.count(F.lit(1)).alias("new_customers")), "batch_id", "left")
+        .crossJoin(F.broadcast(prior))
+        .withColumn("added", F.sum("new_cents").over(so_far))
+        .select(
+            "batch_id",
+            "landed_at",
+            F.coalesce(F.col("prior_cents") + F.col("added"), "prior_cents", "added").alias("cents"),
+            (F.col("prior_orders") + F.coalesce(F.sum("new_orders").over(so_far), F.lit(0))).alias("orders"),
+            (F.col("prior_customers") + F.coalesce(F.sum("new_customers").over(so_far), F.lit(0))).alias("customers"),
+        )
     )
-    return row.select(
+    return figures.select(
         F.lit(epoch).cast("long").alias("epoch"),
-        F.col("last_batch_id").cast("long"),
+        "batch_id",
+        "landed_at",
         F.col("cents").cast("long"),
         amount_from_cents(F.col("cents")).alias("total_revenue"),
         F.col("orders").cast("long").alias("total_orders"),
-        F.col("active_customers").cast("long"),
+        F.col("customers").cast("long").alias("active_customers"),
         amount_from_cents(div_half_away(F.col("cents"), F.col("orders"))).alias("avg_order_value"),
     )
 
@@ -382,7 +412,7 @@ def run_feed(
     files_per_trigger: int = 1,
     available_now: bool = True,
 ):
-    """Start (or resume) the feed query over a landing folder of delivery files.
+    """Start (or resume) the feed query over a landing folder of delivery files, subfolders included.
 
     With ``available_now`` the query processes every file present and stops; the
     checkpoint makes a later run continue where this one ended.  Returns the query.
@@ -390,6 +420,7 @@ def run_feed(
     deliveries = (
         spark.readStream.schema(DELIVERIES)
         .option("maxFilesPerTrigger", files_per_trigger)
+        .option("recursiveFileLookup", "true")
         .parquet(landing)
     )
     writer = (
@@ -413,11 +444,13 @@ def feed_silver(spark: SparkSession, root: str) -> DataFrame:
     return Catalog(spark, root).appended("feed_silver", FEED_SILVER)
 
 
+FIGURES = ["total_revenue", "total_orders", "active_customers", "avg_order_value"]
+
+
 def feed_sales_kpis(spark: SparkSession, root: str) -> DataFrame:
     """The latest headline figures (one row)."""
-    figures = F.struct("total_revenue", "total_orders", "active_customers", "avg_order_value")
-    latest = Catalog(spark, root).appended("feed_kpis", KPIS).agg(F.max_by(figures, "epoch").alias("latest"))
-    return latest.select(
+    latest = F.max_by(F.struct(*FIGURES), F.struct("epoch", "batch_id")).alias("latest")
+    return Catalog(spark, root).appended("feed_kpis", KPIS).agg(latest).select(
         "latest.total_revenue",
         F.coalesce("latest.total_orders", F.lit(0)).alias("total_orders"),
         F.coalesce("latest.active_customers", F.lit(0)).alias("active_customers"),
@@ -426,8 +459,10 @@ def feed_sales_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kpi_history(spark: SparkSession, root: str) -> DataFrame:
-    """Headline figures after every epoch, oldest first."""
-    return Catalog(spark, root).appended("feed_kpis", KPIS).orderBy("epoch")
+    """Headline figures after every landing batch: the series behind a live chart."""
+    # A batch that spans two epochs has figures from both; the later ones are complete.
+    latest = F.max_by(F.struct("landed_at", *FIGURES), "epoch").alias("latest")
+    return Catalog(spark, root).appended("feed_kpis", KPIS).groupBy("batch_id").agg(latest).select("batch_id", "latest.*")
 
 
 def hourly_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -469,7 +504,10 @@ def daily_active_customers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def batch_audit(spark: SparkSession, root: str) -> DataFrame:
-    return Catalog(spark, root).appended("feed_batches", BATCHES).drop("max_invoice_date")
+    """Per landing batch: rows received, replays, new rows, rows kept by cleaning and late rows."""
+    counts = ["landed_rows", "replayed_rows", "new_rows", "kept_rows", "late_rows"]
+    parts = Catalog(spark, root).appended("feed_batches", BATCHES)
+    return parts.groupBy("batch_id").agg(F.max("landed_at").alias("landed_at"), *[F.sum(c).alias(c) for c in counts])
 
 
 def rank_top_products(totals: DataFrame, n: int) -> DataFrame:

@@ -4,10 +4,13 @@ and identical results however the stream is split into runs or interrupted."""
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from giftledger.streaming import feed
 from giftledger.schemas import DELIVERIES
 from tests.helpers import as_bag
@@ -42,9 +45,46 @@ def _rows():
     return rows
 
 
-def _land(spark, folder, rows, batches, stamp):
-    """Write the rows of the given batches as one file in the landing folder."""
-    part = [r for r in rows if r[1] in batches]
+def _sparse_rows():
+    """Made-up batches around a night when clocks change: nothing kept, a refund, a replay
+    only, a small sale, and a line a day older than the limit allows."""
+    t = dt.datetime(2021, 3, 28, 1, 30)
+    old = t - dt.timedelta(hours=72)
+    lines = [
+        (1, "g1", 1, "200", 2, t, 2.0, None),
+        (2, "g2", 1, "C201", -3, t, 2.0, 1.0),
+        (3, "g2", 1, "C201", -3, t, 2.0, 1.0),
+        (4, "g3", 1, "202", 1, t + dt.timedelta(hours=24), 3.0, 1.0),
+        (5, "g4", 1, "203", 1, old, 1.0, 2.0),
+    ]
+    return [
+        (i, batch, dt.datetime(2021, 4, batch, tzinfo=UTC), file, line, inv, "A", "Mug", qty, ts, price, cust, "UK")
+        for i, (batch, file, line, inv, qty, ts, price, cust) in enumerate(lines)
+    ]
+
+
+def _recount(rows):
+    """The headline figures after every batch, counted from all rows up to it."""
+    first = {}
+    for r in rows:
+        first.setdefault((r[3], r[4]), r)
+    history = []
+    for batch, landed in sorted({(r[1], r[2]) for r in rows}):
+        kept = [r for r in first.values() if r[1] <= batch and r[11] is not None and r[10] > 0]
+        revenue = sum(r[8] * r[10] for r in kept) if kept else None
+        orders = len({r[5] for r in kept})
+        mean = math.copysign(math.floor(abs(revenue) * 100 / orders + 0.5) / 100, revenue) if orders else None
+        history.append((batch, landed.timestamp(), revenue, orders, len({r[11] for r in kept}), mean))
+    return history
+
+
+def _history(spark, root):
+    rows = feed.kpi_history(spark, root).withColumn("landed_at", F.unix_timestamp("landed_at").cast("double"))
+    return sorted(tuple(r) for r in rows.collect())
+
+
+def _land(spark, folder, part, stamp):
+    """Write the given rows as one file in the landing folder."""
     tmp = f"{folder}_staging_{stamp}"
     spark.createDataFrame(part, DELIVERIES).coalesce(1).write.parquet(tmp)
     name = next(f for f in os.listdir(tmp) if f.startswith("part-"))
@@ -64,15 +104,22 @@ def _results(spark, root):
         "customers": as_bag(feed.customer_dimension(spark, root).collect()),
         "daily": as_bag(feed.daily_active_customers(spark, root).collect()),
         "audit": as_bag(feed.batch_audit(spark, root).collect()),
+        "history": as_bag(_history(spark, root)),
         "top": [tuple(r) for r in feed.top_products(spark, root).collect()],
     }
 
 
-def _run(spark, scratch, name, groups, files_per_trigger=1):
+def _of_batches(groups):
+    return [[r for r in _rows() if r[1] in group] for group in groups]
+
+
+def _run(spark, scratch, name, files, files_per_trigger=1, at_once=False):
+    """Land the files and process them, each on its own or all ``at_once``."""
     landing = f"{scratch}/{name}/landing"
-    rows = _rows()
-    for i, group in enumerate(groups):
-        _land(spark, landing, rows, group, i)
+    for i, rows in enumerate(files):
+        _land(spark, landing, rows, i)
+        if at_once and i + 1 < len(files):
+            continue
         feed.run_feed(spark, landing, f"{scratch}/{name}/store", f"{scratch}/{name}/ck", files_per_trigger).awaitTermination()
     return _results(spark, f"{scratch}/{name}/store")
 
@@ -80,7 +127,7 @@ def _run(spark, scratch, name, groups, files_per_trigger=1):
 @pytest.fixture(scope="module")
 def one_run(spark, tmp_path_factory):
     scratch = str(tmp_path_factory.mktemp("feed"))
-    return _run(spark, scratch, "all", [[1, 2, 3, 4]])
+    return _run(spark, scratch, "all", [_rows()])
 
 
 def test_first_landings_and_replays(one_run):
@@ -113,21 +160,45 @@ def test_kpis_and_top_products(one_run):
 
 
 def test_split_runs_give_the_same_tables(spark, tmp_path, one_run):
-    split = _run(spark, str(tmp_path), "split", [[1], [2, 3], [4]])
+    split = _run(spark, str(tmp_path), "split", _of_batches([[1], [2, 3], [4]]))
     assert split == one_run
 
 
 def test_several_files_per_micro_batch(spark, tmp_path, one_run):
-    together = _run(spark, str(tmp_path), "wide", [[1], [2], [3], [4]], files_per_trigger=10)
+    together = _run(spark, str(tmp_path), "wide", _of_batches([[1], [2], [3], [4]]), 10, at_once=True)
     assert together == one_run
 
 
+def test_a_batch_may_span_micro_batches(spark, tmp_path, one_run):
+    rows = _rows()
+    assert rows[5][1] == rows[6][1] == 3
+    assert _run(spark, str(tmp_path), "span", [rows[:6], rows[6:]]) == one_run
+
+
+def test_history_has_the_figures_after_every_batch(one_run):
+    assert one_run["history"] == as_bag(_recount(_rows()))
+
+
+def test_batches_that_keep_nothing_and_falling_totals(spark, tmp_path):
+    rows = _sparse_rows()
+    one_by_one = _run(spark, str(tmp_path), "steps", [[r] for r in rows])
+    assert one_by_one["history"] == as_bag(_recount(rows))
+    assert one_by_one["kpis"] == [(-2.0, 3, 2, -0.67)]
+    assert {r[0]: r[7] for r in one_by_one["late"]} == {"g4": 48 * 60}
+    assert min(r[0] for r in one_by_one["hourly"]) == dt.datetime(2021, 3, 28, 1)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/London")
+    try:
+        assert _run(spark, str(tmp_path), "london", [rows]) == one_by_one
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_interrupted_epoch_resumes_without_duplicates(spark, tmp_path, one_run, monkeypatch):
     scratch = str(tmp_path)
     landing = f"{scratch}/crash/landing"
-    rows = _rows()
-    for i, group in enumerate([[1, 2], [3, 4]]):
-        _land(spark, landing, rows, group, i)
+    for i, rows in enumerate(_of_batches([[1, 2], [3, 4]])):
+        _land(spark, landing, rows, i)
     real = feed.publish
     calls = {"n": 0}
 
@@ -150,13 +221,12 @@ def test_compaction_keeps_results_and_later_epochs(spark, tmp_path, one_run):
     scratch = str(tmp_path)
     landing = f"{scratch}/compact/landing"
     store, ck = f"{scratch}/compact/store", f"{scratch}/compact/ck"
-    rows = _rows()
-    for i, group in enumerate([[1], [2]]):
-        _land(spark, landing, rows, group, i)
+    for i, rows in enumerate(_of_batches([[1], [2]])):
+        _land(spark, landing, rows, i)
         feed.run_feed(spark, landing, store, ck).awaitTermination()
     assert "feed_landed" in feed.compact_feed(spark, store)
-    for i, group in enumerate([[3], [4]], start=2):
-        _land(spark, landing, rows, group, i)
+    for i, rows in enumerate(_of_batches([[3], [4]]), start=2):
+        _land(spark, landing, rows, i)
         feed.run_feed(spark, landing, store, ck).awaitTermination()
     feed.compact_feed(spark, store)
     assert _results(spark, store) == one_run

@@ -10,6 +10,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
+from giftledger.operators import sales, star
 from giftledger.operators.cleaning import clean_lines
 from giftledger.operators.customer_state import customer_state, merge_with_new_invoices
 from giftledger.plans import jobs, layers
@@ -60,13 +61,31 @@ def test_no_python_in_analytic_plans(spark, data_root, job):
 
 
 def test_top_products_reduce_before_the_join(spark, data_root):
-    plan = plan_of(jobs.top_products(spark, f"{data_root}/sf0.01"))
+    silver = jobs.silver(spark, f"{data_root}/sf0.01")
+    plan = plan_of(sales.top_products(star.sales_fact(silver), star.product_dimension(silver)))
     tree = plan.split("\n\n")[0]
     join_at = next(i for i, line in enumerate(tree.splitlines()) if "Join" in line)
     below = "\n".join(tree.splitlines()[join_at:])
     assert below.count("HashAggregate") >= 4  # partial and final aggregation on each side
 
 
+@pytest.mark.parametrize(
+    "job",
+    [jobs.top_products, jobs.top_products_per_country, jobs.cohort_cumulative_spend, jobs.cohort_retention],
+    ids=lambda j: j.__name__,
+)
+def test_lines_are_scanned_once(spark, data_root, job):
+    tree = plan_of(job(spark, f"{data_root}/sf0.01")).split("\n\n")[0]
+    assert tree.count("Scan parquet") == 1
+
+
+def test_top_products_from_lines_equal_those_from_the_star(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        silver = jobs.silver(spark, f"{data_root}/{folder}")
+        from_star = sales.top_products(star.sales_fact(silver), star.product_dimension(silver))
+        assert sales.top_products_of_lines(silver).collect() == from_star.collect()
+
+
 def test_invoice_lookup_is_partition_pruned(spark, data_root, scratch):
     lines = read_invoice_lines(spark, f"{data_root}/sf0.01/invoice_lines.parquet")
     split = F.lit(dt.datetime(2021, 11, 30)).cast("timestamp_ntz")

@@ -14,7 +14,7 @@ def test_current_version_is_the_newest_published(spark, scratch):
     tables.write_and_publish(spark, scratch, [("t", spark.range(3))])
     tables.write_and_publish(spark, scratch, [("t", spark.range(5))])
     assert tables.read_current(spark, scratch, "t").count() == 5
-    assert len(tables.published_paths(spark, scratch, "t")) == 2
+    assert len(tables.Catalog(spark, scratch).paths("t")) == 2
 
 
 def test_unpublished_writes_stay_invisible(spark, scratch):
@@ -50,11 +50,11 @@ def test_appended_reads_skip_empty_versions_and_see_all_others(spark, scratch):
 
 
 def test_version_prefix_lookup(spark, scratch):
-    tables.publish_version(spark, scratch, "epoch-000000000007-x", [("t", spark.range(1))], count=False)
+    version = "epoch-000000000007-x"
+    tables.publish(spark, scratch, version, [("t", tables.write_version(spark.range(1), scratch, "t", version), -1)])
     catalog = tables.Catalog(spark, scratch)
     assert catalog.has_version_prefix("epoch-000000000007-")
     assert not catalog.has_version_prefix("epoch-000000000008-")
-    assert tables.is_published(spark, scratch, "epoch-000000000007-")
 
 
 def test_compaction_folds_versions_and_keeps_later_appends(spark, scratch):
