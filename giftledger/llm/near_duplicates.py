@@ -10,7 +10,10 @@ about 1 - (1 - s**6)**40: over 0.99999 at 0.8.
 
 Documents that share a key are then aligned.  No group is compared pair by pair: every
 member of a key's group is aligned with its smallest document, and those that differ from it
-once more with the smallest of themselves.  Verified links join into components.
+once more with the smallest of themselves.  Where a passage that very many documents share
+makes up most of a text, its groups are crowds and some members are still left then.  These
+are grouped anew by their rarest shingles, which the crowd does not share, and aligned in the
+same way.  Verified links join into components.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from giftledger.llm.fingerprints import GOLDEN, mix, shingle_hashes, word_hashes
@@ -149,29 +152,30 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.binary())], names=["doc_id", "words"])
 
 
-def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """(doc_id, copy_of, group_id) for every row of ``docs`` (doc_id, text).
+def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, text) to (doc_id, marks): the labelled shingles of each text."""
+    for batch in batches:
+        words = [word_hashes(text.as_py() or b"") for text in batch.column(1).cast(pa.binary())]
+        marks = [labelled(shingle_hashes(w, SHINGLE_WORDS)).view(np.int64) for w in words]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(marks, pa.list_(pa.int64()))], names=["doc_id", "marks"])
 
-    ``copy_of`` is the smallest document with the same words, ``group_id`` the smallest one
-    that links lead to: pairs whose shingle similarity is at least ``similarity`` and which
-    no more than a share of 1 - ``similarity`` of the words, edited, turns into each other.
-    A text that is null, empty or without words forms a group of its own, and so does a row
-    without ``doc_id``.  Rows that repeat an id fall into one group if their words agree.
-    """
-    docs = docs.select("doc_id", "text")
-    sketches = stored(docs.mapInArrow(_sketch, "doc_id bigint, same bigint, n_words bigint, keys array<bigint>"))
-    worded = sketches.where("same IS NOT NULL AND doc_id IS NOT NULL")
-    first = stored(worded.groupBy("same", "n_words").agg(F.min("doc_id").alias("copy_of"), F.min_by("keys", "doc_id").alias("keys")))
 
-    members = stored(first.select(F.col("copy_of").alias("doc"), F.explode("keys").alias("key")))
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    return docs.join(ids.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+
+def _link_to_hubs(docs: DataFrame, members: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Verified links (doc, hub) within the groups of ``members`` (doc, key), and the members left.
+
+    Each round aligns a group's members with its smallest one and keeps those that differ.
+    """
     links = None
     for _ in range(ROUNDS):
         hubs = stored(members.groupBy("key").agg(F.min("doc").alias("hub"), F.max("doc").alias("last")).where("hub < last"))
         grouped = members.join(hubs.select("key", "hub"), "key").where("doc > hub")
         pairs = stored(grouped.groupBy("doc", "hub").agg(F.count(F.lit(1)).alias("shared_keys")))
         ids = pairs.select(F.explode(F.array("doc", "hub")).alias("doc_id")).distinct()
-        wanted = docs.join(ids.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-        texts = stored(wanted.mapInArrow(_words, "doc_id bigint, words binary"))
+        texts = stored(_texts_of(docs, ids).mapInArrow(_words, "doc_id bigint, words binary"))
         verdicts = stored(
             pairs.join(texts.select(F.col("doc_id").alias("doc"), "words"), "doc")
             .join(texts.select(F.col("doc_id").alias("hub"), F.col("words").alias("hub_words")), "hub")
@@ -182,6 +186,49 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
         links = near if links is None else links.union(near)
         apart = verdicts.where("NOT near").select("doc", "hub")
         members = stored(members.join(hubs, "key").join(apart, ["doc", "hub"], "left_semi").select("doc", "key"))
+    return links, members
+
+
+def rarest_shingles(docs: DataFrame, ids: DataFrame, similarity: float) -> DataFrame:
+    """(doc, key): the shingles of each document in ``ids`` that are rarest among all of these.
+
+    Two documents of at least this shingle similarity share one of them: with the rarest
+    first, they must meet within the first n - ceil(similarity * n) + 1 of their n shingles.
+    """
+    marks = _texts_of(docs, ids).mapInArrow(_marks, "doc_id bigint, marks array<bigint>")
+    marks = stored(marks.select(F.col("doc_id").alias("doc"), F.size("marks").alias("n"), F.explode("marks").alias("key")))
+    common = stored(marks.groupBy("key").agg(F.count(F.lit(1)).alias("documents")).where("documents > 1"))
+    of_doc = Window.partitionBy("doc")
+    return (
+        marks.join(common, "key")
+        .withColumn("place", F.row_number().over(of_doc.orderBy("documents", "key")))
+        .withColumn("n_common", F.count(F.lit(1)).over(of_doc))
+        # the n - n_common shingles that no other document has come first
+        .where(F.col("place") <= F.col("n_common") - F.ceil(F.lit(similarity) * F.col("n")) + 1)
+        .select("doc", "key")
+    )
+
+
+def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """(doc_id, copy_of, group_id) for every row of ``docs`` (doc_id, text).
+
+    ``copy_of`` is the smallest document with the same words, ``group_id`` the smallest one
+    that links lead to: pairs whose shingle similarity is at least ``similarity`` and which
+    no more than a share of 1 - ``similarity`` of the words, edited, turns into each other.
+    A text that is null, empty or without words forms a group of its own, and so does a row
+    without ``doc_id``.  Rows that repeat an id fall into one group if their words agree.
+    """
+    docs = docs.select("doc_id", "text")
+    sketches = stored(docs.mapInArrow(_sketch, "doc_id bigint, same bigint, n_words bigint, keys array<bigint>"))
+    worded = sketches.where("same IS NOT NULL AND doc_id IS NOT NULL")
+    first = stored(worded.groupBy("same", "n_words").agg(F.min("doc_id").alias("copy_of"), F.min_by("keys", "doc_id").alias("keys")))
+
+    members = stored(first.select(F.col("copy_of").alias("doc"), F.explode("keys").alias("key")))
+    links, left = _link_to_hubs(docs, members, similarity)
+    crowds = left.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    crowded = stored(left.join(crowds, "key", "left_semi").select(F.col("doc").alias("doc_id")).distinct())
+    rare_links, _ = _link_to_hubs(docs, stored(rarest_shingles(docs, crowded, similarity)), similarity)
+    links = links.union(rare_links)
     groups = stored(connected_components(links, "doc", "hub"))
     copies = first.select("same", "n_words", "copy_of").join(
         groups.withColumnRenamed("node", "copy_of"), "copy_of", "left"

@@ -87,6 +87,19 @@ def test_near_copies_share_a_group(docs):
     assert all(group == i for i, group in groups.items() if i not in (30, 31))
 
 
+def test_near_copies_are_found_in_a_crowd_that_shares_a_passage(spark):
+    rng = random.Random(7)
+    text = lambda n: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+    passage = text(140)
+    own = [text(50) for _ in range(150)]
+    # every tenth text comes again with one word changed
+    edited = {1000 + i: own[i][:25] + ["changed"] + own[i][26:] for i in range(0, 150, 10)}
+    texts = dict(enumerate(own)) | edited
+    docs = spark.createDataFrame([(i, " ".join(passage + words)) for i, words in texts.items()], "doc_id bigint, text string")
+    groups = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert groups == {i: i - 1000 if i in edited else i for i in texts}
+
+
 def test_benchmark_windows_are_found(spark, docs, rows):
     item = " ".join(rows[14][1].upper().split()[-40:-20])
     items = spark.createDataFrame([(1, item), (2, None), (3, ""), (4, "zzz qqq")], "item_id bigint, text string")
