@@ -100,3 +100,21 @@ def test_demand_forecast_does_not_depend_on_the_weekday_on_which_the_data_ends(s
     tuesday, friday = forecast(dt.datetime(2021, 9, 21)), forecast(dt.datetime(2021, 9, 24))
     assert [r[:2] for r in tuesday] == [r[:2] for r in friday]
     assert [r[2] for r in tuesday] == pytest.approx([r[2] for r in friday])
+
+
+@pytest.mark.parametrize("end", [dt.datetime(2021, 6, 9), dt.datetime(2021, 9, 24)])
+def test_demand_forecast_beats_repeating_the_last_week(spark, data_root, end):
+    fact = jobs.fact(spark, f"{data_root}/sf0.1")
+    history = fact.where(F.col("invoice_timestamp") < F.lit(end).cast("timestamp_ntz"))
+    weekly = models.weekly_units(fact)
+    last = end.date() - dt.timedelta(days=end.weekday() + 7)
+    repeated = weekly.where(F.col("week_start") == F.lit(last)).select("stock_code", F.col("units").alias("repeated"))
+    errors = (
+        models.product_demand_forecast(history)
+        .join(weekly, ["stock_code", "week_start"], "left")
+        .join(repeated, "stock_code", "left")
+        .fillna(0, ["units", "repeated"])
+        .agg(F.sum(F.abs(F.col("forecast_units") - F.col("units"))), F.sum(F.abs(F.col("repeated") - F.col("units"))))
+        .first()
+    )
+    assert errors[0] < errors[1]
