@@ -8,12 +8,12 @@ same six come in the same order, which is likely for small edits and not for tex
 merely share a passage.  At a shingle similarity s, a pair shares a key with probability of
 about 1 - (1 - s**6)**40: over 0.99999 at 0.8.
 
-Documents that share a key are then aligned.  No group is compared pair by pair: every
-member of a key's group is aligned with its smallest document, and those that differ from it
-once more with the smallest of themselves.  Where a passage that very many documents share
-makes up most of a text, its groups are crowds and some members are still left then.  These
-are grouped anew by their rarest shingles, which the crowd does not share, and aligned in the
-same way.  Verified links join into components.
+Documents that share a key are then aligned, until every such pair is either aligned or
+joined by other links.  Most groups need no comparison pair by pair: every member of a key's
+group is aligned with its smallest document, and those that no links join yet with the one
+that has the most links.  Members that are still apart then, as in crowds that share a long
+passage, are grouped anew by their rarest shingles, which the crowd does not share.  All pairs
+of these groups that no links join are aligned.  Verified links join into components.
 """
 
 from __future__ import annotations
@@ -164,33 +164,60 @@ def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(ids.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
+def _aligned(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """``pairs`` (doc, hub) with ``near``: whether the two are near-duplicates."""
+    pairs = stored(pairs.distinct())
+    ids = pairs.select(F.explode(F.array("doc", "hub")).alias("doc_id")).distinct()
+    texts = stored(_texts_of(docs, ids).mapInArrow(_words, "doc_id bigint, words binary"))
+    return stored(
+        pairs.join(texts.select(F.col("doc_id").alias("doc"), "words"), "doc")
+        .join(texts.select(F.col("doc_id").alias("hub"), F.col("words").alias("hub_words")), "hub")
+        .select("doc", "hub", "words", "hub_words")
+        .mapInPandas(_align(similarity), "doc bigint, hub bigint, near boolean")
+    )
+
+
+def _with_components(members: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """``members`` with the ``component`` that links have led each document to, and its ``links``."""
+    near = verdicts.where("near")
+    links = near.select(F.explode(F.array("doc", "hub")).alias("doc")).groupBy("doc").agg(F.count(F.lit(1)).alias("links"))
+    found = stored(connected_components(near, "doc", "hub").withColumnRenamed("node", "doc").join(links, "doc"))
+    return members.join(found, "doc", "left").select(
+        *members.columns, F.coalesce("component", "doc").alias("component"), F.coalesce("links", F.lit(0)).alias("links")
+    )
+
+
 def _link_to_hubs(docs: DataFrame, members: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
-    """Verified links (doc, hub) within the groups of ``members`` (doc, key), and the members left.
+    """Verdicts (doc, hub, near) within the groups of ``members`` (doc, key), and the members left.
 
-    Each round aligns a group's members with its smallest one and keeps those that differ.
+    Each round aligns one hub of a group with all members that no links join to it yet, so
+    that only the others can still miss a link.  They are left where they are in several
+    components.
     """
-    links = None
+    shared = members.groupBy("key").agg(F.min("doc").alias("least"), F.max("doc").alias("last")).where("least < last")
+    members = members.join(stored(shared.select("key")), "key").select("doc", "key")
+    members = stored(members.select("doc", "key", F.col("doc").alias("component"), F.lit(0).cast("long").alias("links")))
+    verdicts = None
     for _ in range(ROUNDS):
-        hubs = stored(members.groupBy("key").agg(F.min("doc").alias("hub"), F.max("doc").alias("last")).where("hub < last"))
-        grouped = members.join(hubs.select("key", "hub"), "key").where("doc > hub")
-        pairs = stored(grouped.groupBy("doc", "hub").agg(F.count(F.lit(1)).alias("shared_keys")))
-        ids = pairs.select(F.explode(F.array("doc", "hub")).alias("doc_id")).distinct()
-        texts = stored(_texts_of(docs, ids).mapInArrow(_words, "doc_id bigint, words binary"))
-        verdicts = stored(
-            pairs.join(texts.select(F.col("doc_id").alias("doc"), "words"), "doc")
-            .join(texts.select(F.col("doc_id").alias("hub"), F.col("words").alias("hub_words")), "hub")
-            .select("doc", "hub", "words", "hub_words")
-            .mapInPandas(_align(similarity), "doc bigint, hub bigint, near boolean")
+        # the text that the others were made from is linked to the most of them
+        first = F.max_by(F.struct("doc", "component"), F.struct("links", -F.col("doc")))
+        hubs = stored(members.groupBy("key").agg(first.alias("hub")))
+        grouped = stored(members.join(hubs, "key").where("doc <> hub.doc"))
+        pairs = grouped.where("component <> hub.component").select(
+            F.greatest("doc", "hub.doc").alias("doc"), F.least("doc", "hub.doc").alias("hub")
         )
-        near = verdicts.where("near").select("doc", "hub")
-        links = near if links is None else links.union(near)
-        apart = verdicts.where("NOT near").select("doc", "hub")
-        members = stored(members.join(hubs, "key").join(apart, ["doc", "hub"], "left_semi").select("doc", "key"))
-    return links, members
+        if verdicts is not None:
+            pairs = pairs.join(verdicts, ["doc", "hub"], "left_anti")
+        now = _aligned(docs, pairs, similarity)
+        verdicts = now if verdicts is None else verdicts.union(now)
+        members = stored(_with_components(grouped.select("doc", "key"), verdicts))
+        apart = members.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
+        members = stored(members.join(stored(apart.select("key")), "key").select(*members.columns))
+    return verdicts, members
 
 
 def rarest_shingles(docs: DataFrame, ids: DataFrame, similarity: float) -> DataFrame:
-    """(doc, key): the shingles of each document in ``ids`` that are rarest among all of these.
+    """(doc, key, n): the shingles of each document in ``ids`` that are rarest among all of these.
 
     Two documents of at least this shingle similarity share one of them: with the rarest
     first, they must meet within the first n - ceil(similarity * n) + 1 of their n shingles.
@@ -204,11 +231,23 @@ def rarest_shingles(docs: DataFrame, ids: DataFrame, similarity: float) -> DataF
         .withColumn("place", F.row_number().over(of_doc.orderBy("documents", "key")))
         .withColumn("n_common", F.count(F.lit(1)).over(of_doc))
         # the n - n_common shingles that no other document has come first
-        .where(F.col("place") <= F.col("n_common") - F.ceil(F.lit(similarity) * F.col("n")) + 1)
-        .select("doc", "key")
+        .where(F.col("place") <= F.col("n_common") - F.ceil(F.lit(similarity) * F.col("n") - 1e-9) + 1)
+        .select("doc", "key", "n")
     )
 
 
+def _link_the_rest(docs: DataFrame, ids: DataFrame, verdicts: DataFrame, similarity: float) -> DataFrame:
+    """Verdicts (doc, hub, near) of all pairs in ``ids`` that can be near and are not joined yet."""
+    rare = stored(_with_components(rarest_shingles(docs, ids, similarity), verdicts).drop("links"))
+    apart = rare.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
+    rare = stored(rare.join(stored(apart.select("key")), "key").select("doc", "key", "n", "component"))
+    one, other = (rare.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("doc", "n", "component")]) for side in "ab")
+    alike = F.least("n_a", "n_b") >= F.lit(similarity) * F.greatest("n_a", "n_b") - 1e-9
+    pairs = one.join(other, (one.key == other.key) & (F.col("doc_a") > F.col("doc_b")) & (F.col("component_a") != F.col("component_b")) & alike)
+    pairs = pairs.select(F.col("doc_a").alias("doc"), F.col("doc_b").alias("hub"))
+    return _aligned(docs, pairs.join(verdicts, ["doc", "hub"], "left_anti"), similarity)
+
+
 def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, copy_of, group_id) for every row of ``docs`` (doc_id, text).
 
@@ -224,11 +263,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     first = stored(worded.groupBy("same", "n_words").agg(F.min("doc_id").alias("copy_of"), F.min_by("keys", "doc_id").alias("keys")))
 
     members = stored(first.select(F.col("copy_of").alias("doc"), F.explode("keys").alias("key")))
-    links, left = _link_to_hubs(docs, members, similarity)
-    crowds = left.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    crowded = stored(left.join(crowds, "key", "left_semi").select(F.col("doc").alias("doc_id")).distinct())
-    rare_links, _ = _link_to_hubs(docs, stored(rarest_shingles(docs, crowded, similarity)), similarity)
-    links = links.union(rare_links)
+    verdicts, left = _link_to_hubs(docs, members, similarity)
+    rest = stored(left.select(F.col("doc").alias("doc_id")).distinct())
+    links = verdicts.union(_link_the_rest(docs, rest, verdicts, similarity)).where("near")
     groups = stored(connected_components(links, "doc", "hub"))
     copies = first.select("same", "n_words", "copy_of").join(
         groups.withColumnRenamed("node", "copy_of"), "copy_of", "left"

@@ -100,6 +100,24 @@ def test_near_copies_are_found_in_a_crowd_that_shares_a_passage(spark):
     assert groups == {i: i - 1000 if i in edited else i for i in texts}
 
 
+def test_edited_copies_meet_through_a_text_in_the_middle(spark):
+    rng = random.Random(11)
+    text = lambda n: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+
+    def edited(words, places):
+        return [f"{word}{rng.random()}"[2:] if at in places else word for at, word in enumerate(words)]
+
+    # copies at 0 to 20 that are near the text at 10 only, and a chain whose neighbours alone are near
+    original, chain = text(200), [text(200)]
+    texts = {i: original if i == 10 else edited(original, {7 + 2 * i, 60 + 2 * i, 110 + 2 * i, 155 + 2 * i}) for i in range(21)}
+    for step in range(12):
+        chain.append(edited(chain[-1], {10 + 3 * step, 60 + 3 * step, 110 + 3 * step, 155 + 3 * step}))
+    texts |= {100 + 5 * i % 13: words for i, words in enumerate(chain)}
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in texts.items()], "doc_id bigint, text string")
+    groups = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert groups == {i: i // 100 * 100 for i in texts}
+
+
 def test_benchmark_windows_are_found(spark, docs, rows):
     item = " ".join(rows[14][1].upper().split()[-40:-20])
     items = spark.createDataFrame([(1, item), (2, None), (3, ""), (4, "zzz qqq")], "item_id bigint, text string")
