@@ -13,7 +13,8 @@ joined by other links.  Most groups need no comparison pair by pair: every membe
 group is aligned with its smallest document, and those that no links join yet with the one
 that has the most links.  Members that are still apart then, as in crowds that share a long
 passage, are grouped anew by their rarest shingles, which the crowd does not share.  All pairs
-of these groups that no links join are aligned.  Verified links join into components.
+of these groups that no links join are aligned.  So are short texts, whose keys hash most of
+their shingles and change with a single word.  Verified links join into components.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ SKETCHES = 40
 MINIMA = 6
 # Long documents are sketched from this many shingles, those with the smallest hashes.
 SAMPLED_SHINGLES = 256
+# Texts with up to this many shingles meet by the rarest of them: one edit changes most of their keys.
+FEW_SHINGLES = 40
 ROUNDS = 2
 SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64) * GOLDEN)
 
@@ -264,7 +267,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
 
     members = stored(first.select(F.col("copy_of").alias("doc"), F.explode("keys").alias("key")))
     verdicts, left = _link_to_hubs(docs, members, similarity)
-    rest = stored(left.select(F.col("doc").alias("doc_id")).distinct())
+    # a text near to one of few shingles can have a little more
+    short = first.where(F.col("n_words") < FEW_SHINGLES / similarity + SHINGLE_WORDS).select("copy_of")
+    rest = stored(left.select(F.col("doc").alias("doc_id")).union(short).distinct())
     links = verdicts.union(_link_the_rest(docs, rest, verdicts, similarity)).where("near")
     groups = stored(connected_components(links, "doc", "hub"))
     copies = first.select("same", "n_words", "copy_of").join(

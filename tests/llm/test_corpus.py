@@ -118,6 +118,13 @@ def test_edited_copies_meet_through_a_text_in_the_middle(spark):
     assert groups == {i: i // 100 * 100 for i in texts}
 
 
+def test_short_texts_meet_in_spite_of_an_added_word(spark):
+    rows = [(1, "a b c d e f g h"), (2, "a b c d e f g h i"), (3, "new a b c d e f g h i"), (4, "k l m n o p q r s"), (5, "j k l m n o p q r s"),
+            (6, "a b c d"), (7, "a b c d e"), (8, "t u v w x y z"), (9, "t u v w x y z a")]
+    groups = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert {r.doc_id: r.group_id for r in groups.collect()} == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 6, 7: 7, 8: 8, 9: 9}
+
+
 def test_benchmark_windows_are_found(spark, docs, rows):
     item = " ".join(rows[14][1].upper().split()[-40:-20])
     items = spark.createDataFrame([(1, item), (2, None), (3, ""), (4, "zzz qqq")], "item_id bigint, text string")
