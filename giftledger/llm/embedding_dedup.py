@@ -73,11 +73,12 @@ def near_nodes(levels: list[np.ndarray], radii: np.ndarray, reach: float) -> lis
             grown = [
                 np.stack(np.meshgrid(children[a], children[b], indexing="ij"), axis=-1).reshape(-1, 2) for a, b in pairs
             ]
-            pairs = np.concatenate([np.empty((0, 2), dtype=np.int64), *grown])
+            # children can come in the other order than their parents, and twice from one parent
+            pairs = np.unique(np.sort(np.concatenate([np.empty((0, 2), dtype=np.int64), *grown]), axis=1), axis=0)
         a, b = pairs.T
         gap = np.sqrt(np.maximum(0, 2 - 2 * (nodes[a] * nodes[b]).sum(axis=1)))
         radius = covering[depth]
-        pairs = pairs[(a <= b) & (radius[a] >= 0) & (radius[b] >= 0) & (gap <= radius[a] + radius[b] + reach + 1e-9)]
+        pairs = pairs[(radius[a] >= 0) & (radius[b] >= 0) & (gap <= radius[a] + radius[b] + reach + 1e-9)]
     return [tuple(map(int, pair)) for pair in pairs]
 
 

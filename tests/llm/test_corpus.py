@@ -176,6 +176,25 @@ def test_vectors_link_by_cosine(spark):
     assert out == {i: (int(near[i].sum()) - 1, int(label[i])) for i in range(len(near))} | {i: (0, i) for i in range(90, 94)}
 
 
+def test_no_near_pair_is_lost_in_a_deep_tree():
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(6, 16))
+    for spread in (0.4, 0.15, 0.05):
+        vectors = np.repeat(vectors, 5, axis=0)
+        vectors = vectors + rng.normal(size=vectors.shape) * spread
+    unit = embedding_dedup.unit_rows(vectors)
+    levels = embedding_dedup.cover_tree(unit, 200)
+    near = unit @ levels[-1].T
+    node, gap = near.argmax(axis=1), np.sqrt(np.maximum(0, 2 - 2 * near.max(axis=1)))
+    radii = np.full(len(levels[-1]), -1.0)
+    np.maximum.at(radii, node, gap)
+    pairs = embedding_dedup.near_nodes(levels, radii, float(np.sqrt(2 - 2 * 0.95)))
+    a, b = np.nonzero(unit @ unit.T >= 0.95)
+    needed = {(min(x, y), max(x, y)) for x, y in zip(node[a].tolist(), node[b].tolist())}
+    assert len(levels) >= 4 and len(set(pairs)) == len(pairs) < len(levels[-1]) * (len(levels[-1]) + 1) / 2
+    assert needed <= set(pairs)
+
+
 def test_every_speaker_gets_a_rendering(spark):
     # made-up chat turns
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|end|>"), (1, 2, "bob", None), (1, 2, "bob", None), (1, 70, "ann", "Bye"), (None, 0, "ann", "x")]
