@@ -1,9 +1,10 @@
 """Licences of the files of a tree: from their own text, or from the nearest folder above.
 
-A notice is one line of a file.  Notices and licence templates are compared as sparse
+A notice is a line of a file or a block of neighbouring lines; a licence file is also compared
+as a whole with the full texts of licences.  Notices and licence templates are compared as sparse
 vectors of their words, weighted by TF-IDF over the templates: words that few templates
-hold count most, and words that none holds count fully against a line.  A file takes the
-licence of its best line if the cosine is high enough.  A file without one inherits from the
+hold count most, and words that none holds count fully against a notice.  A file takes the
+licence of its best notice if the cosine is high enough.  A file without one inherits from the
 licence file (``LICENSE``, ``COPYING`` and the like) of the nearest folder above it.
 Everything runs on built-in functions.
 """
@@ -11,6 +12,7 @@ Everything runs on built-in functions.
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,13 +31,25 @@ TEMPLATES = [
     ("GPL-2.0", "This program is licensed under the GNU General Public License, version 2"),
     ("GPL-3.0", "This program is licensed under the GNU General Public License, version 3"),
     ("GPL-3.0", "SPDX-License-Identifier: GPL-3.0"),
+    *[
+        (licence, f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} "
+         f"as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.")
+        for licence, work, name, version in [
+            ("GPL-2.0", "program", "General Public License", 2),
+            ("GPL-3.0", "program", "General Public License", 3),
+            ("LGPL-3.0", "library", "Lesser General Public License", 3),
+        ]
+    ],
     ("LGPL-3.0", "This library is licensed under the GNU Lesser General Public License, version 3"),
     ("MIT", "Released under the MIT License"),
     ("MIT", "SPDX-License-Identifier: MIT"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
 ]
+FULL_TEXTS = [(path.stem, path.read_text()) for path in sorted((Path(__file__).parent / "licences").glob("*.txt"))]
 SIMILARITY = 0.75
+# A notice spreads over this many lines at most.
+BLOCK_LINES = 6
 LICENCE_FILES = r"(?i)^(licen[cs]e|copying|unlicense)([.-].*)?$"
 # White space and marks between words; dots and hyphens inside a word stay.
 BETWEEN_WORDS = r"[^a-z0-9.-]+|[.-]+(?![a-z0-9])|(?<![a-z0-9])[.-]+"
@@ -81,15 +95,34 @@ def _telling_words(index: DataFrame, similarity: float) -> str:
     return "(?<![a-z0-9])(" + "|".join(re.escape(term) for term in sorted(telling)) + ")(?![a-z0-9])"
 
 
-def licence_notices(files: DataFrame, templates: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """(path, licence, score) of the best matching line of every file that has one."""
+def _blocks(files: DataFrame, telling: str) -> DataFrame:
+    """(path, block, at): all runs of up to BLOCK_LINES lines around each line with a telling word."""
+    lines = files.where(F.lower("text").rlike(telling)).select("path", F.split("text", "\n", -1).alias("lines"))
+    places = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: F.lower(F.get("lines", i)).rlike(telling))
+    runs = [(before, n) for n in range(1, BLOCK_LINES + 1) for before in range(n)]
+    spans = F.array(*[F.struct(F.lit(before).alias("before"), F.lit(n).alias("n")) for before, n in runs])
+    around = F.transform("places", lambda i: F.transform(spans, lambda x: F.struct((i - x.before).alias("first"), x.n.alias("n"))))
+    inside = F.filter(F.array_distinct(F.flatten(around)), lambda x: (x["first"] >= 0) & (x["first"] + x["n"] <= F.size("lines")))
+    texts = F.transform(inside, lambda x: F.array_join(F.slice("lines", x["first"] + 1, x["n"]), " "))
+    return lines.withColumn("places", places).select("path", F.explode(texts).alias("block")).withColumn("at", F.monotonically_increasing_id())
+
+
+def licence_notices(
+    files: DataFrame, templates: DataFrame, similarity: float = SIMILARITY, whole: bool = False
+) -> DataFrame:
+    """(path, licence, score) of the best matching notice of every file that has one.
+
+    With ``whole``, each file's text is a single notice.
+    """
     index = stored(_template_terms(templates))
     unseen = F.log(F.lit(templates.count() + 1.0))
-    vocabulary = F.array(*[F.lit(row.term) for row in index.select("term").collect()])
-    lines = (
-        files.select("path", F.posexplode(F.split("text", "\n", -1)).alias("at", "line"))
-        .where(F.lower("line").rlike(_telling_words(index, similarity)))
-        .select("path", "at", F.array_distinct(_words(F.col("line"))).alias("words"))
+    vocabulary = F.split(F.lit(" ".join(row.term for row in index.select("term").collect())), " ")
+    if whole:
+        blocks = files.select("path", F.monotonically_increasing_id().alias("at"), F.col("text").alias("block"))
+    else:
+        blocks = _blocks(files, _telling_words(index, similarity))
+    lines = stored(
+        blocks.select("path", "at", F.array_distinct(_words(F.col("block"))).alias("words"))
         # words of no template weigh most: with too many of them no cosine is high enough
         .withColumn("known", F.size(F.array_intersect("words", vocabulary)))
         .where(F.size("words") - F.col("known") <= (1 / similarity**2 - 1) * F.col("known"))
@@ -108,11 +141,11 @@ def licence_notices(files: DataFrame, templates: DataFrame, similarity: float =
         F.col("weight") * F.col("hit.weight")
     )
     sums = posted.groupBy("path", "at", "hit.template", "hit.licence").agg(F.sum(product).alias("dot"))
-    whole = F.max(F.when(F.col("template") < 0, F.sqrt("dot"))).alias("norm")
+    norm = F.max(F.when(F.col("template") < 0, F.sqrt("dot"))).alias("norm")
     best = F.max(F.when(F.col("template") >= 0, F.struct("dot", "licence"))).alias("best")
     return (
         sums.groupBy("path", "at")
-        .agg(whole, best)
+        .agg(norm, best)
         .select("path", F.struct((F.col("best.dot") / F.col("norm")).alias("score"), "best.licence").alias("found"))
         .where(F.col("found.score") >= similarity)
         .groupBy("path")
@@ -122,7 +155,10 @@ def licence_notices(files: DataFrame, templates: DataFrame, similarity: float =
 
 
 def scan_licences(
-    files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, similarity: float = SIMILARITY
+    files: DataFrame,
+    templates: list[tuple[str, str]] = TEMPLATES,
+    similarity: float = SIMILARITY,
+    full_texts: list[tuple[str, str]] = FULL_TEXTS,
 ) -> DataFrame:
     """``files`` with ``licence``, ``licence_score`` and ``licence_from``.
 
@@ -134,8 +170,14 @@ def scan_licences(
     """
     rows = [(n, licence, wording) for n, (licence, wording) in enumerate(templates)]
     known = files.sparkSession.createDataFrame(rows, "template int, licence string, wording string")
-    own = stored(licence_notices(files.where(F.col("path").isNotNull()), known, similarity))
+    texts = files.sparkSession.createDataFrame([(n, *text) for n, text in enumerate(full_texts)], known.schema)
+    named = files.where(F.col("path").isNotNull())
     folder, name = F.regexp_extract("path", "^(.*/)?[^/]*$", 1), F.regexp_extract("path", "([^/]*)$", 1)
+    notices = licence_notices(named, known, similarity).withColumn("whole", F.lit(False))
+    whole = licence_notices(named.where(name.rlike(LICENCE_FILES)), texts, similarity, whole=True).withColumn("whole", F.lit(True))
+    # a full text mentions other licences too, so it counts before the notices in it
+    best = F.max_by(F.struct("licence", "score"), F.struct("whole", "score", "licence")).alias("best")
+    own = stored(notices.union(whole).groupBy("path").agg(best).select("path", "best.*"))
     folders = stored(
         own.where(name.rlike(LICENCE_FILES))
         .groupBy(folder.alias("folder"))

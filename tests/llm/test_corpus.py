@@ -212,3 +212,15 @@ def test_licences_come_from_the_file_or_the_nearest_folder(spark):
     out = {r.path: (r.licence, r.licence_from) for r in license_scan.scan_licences(spark.createDataFrame(files, "path string, text string")).collect()}
     assert out["a/b/x.txt"] == ("MIT", "a/LICENSE") and out["a/b/c/y.txt"] == ("CC-BY-4.0", "a/b/c/COPYING.md")
     assert out["a/b/c/z.txt"] == ("Apache-2.0", "a/b/c/z.txt") and out["q.txt"] == out[None] == (None, None)
+
+
+def test_licences_are_found_in_blocks_and_full_texts(spark):
+    notice = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+    files = [(f"{licence}/LICENSE", f"Copyright 2020 Ann Example\n\n{text}") for licence, text in license_scan.FULL_TEXTS]
+    files += [(f"{licence}/x.txt", "text") for licence, _ in license_scan.FULL_TEXTS]
+    files += [("gpl.py", f"# Made by Ann\n\n{notice}\n\nimport os"), ("apache.c", "/* Licensed under the Apache\n * License, Version 2.0 */\nint x;")]
+    out = {r.path: r.licence for r in license_scan.scan_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert out == {path: path.split("/")[0] for path, _ in files if "/" in path} | {"gpl.py": "GPL-3.0", "apache.c": "Apache-2.0"}
