@@ -87,7 +87,7 @@ def _telling_words(index: DataFrame, similarity: float) -> str:
     telling = set()
     for terms in weights.values():
         left = 1.0
-        for weight, term in sorted(terms, key=lambda x: (-len(x[1]), x)):
+        for weight, term in sorted(terms, key=lambda x: (-len(x[1]), -x[0], x[1])):
             if left < similarity**2 - 1e-9:
                 break
             telling.add(term)
