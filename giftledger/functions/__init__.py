@@ -4,9 +4,10 @@ from giftledger.functions.numeric import (
     amount_from_cents,
     cents_of,
     div_half_away,
+    exact_price,
     floor_div,
+    mean_cents,
     percent_string,
-    price_units_of,
     round_half_away,
     whole_half_even,
 )
@@ -19,12 +20,13 @@ __all__ = [
     "cents_of",
     "clean_text",
     "div_half_away",
+    "exact_price",
     "floor_div",
     "hour_start",
     "month_start",
+    "mean_cents",
     "months_between_months",
     "percent_string",
-    "price_units_of",
     "round_half_away",
     "seconds_between",
     "strip_spaces",

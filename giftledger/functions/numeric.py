@@ -2,7 +2,7 @@
 
 Line amounts are whole cents, so sums are carried as BIGINT cents and converted to a
 double once, at the end.  That keeps every sum independent of partitioning and task
-order.  Prices, which can be quoted below a cent, are averaged in 1/10,000 units.
+order.  Prices, which can be quoted below a cent, are summed as exact decimals.
 All rounding is half away from zero unless a name says otherwise.
 """
 
@@ -12,7 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CENTS_PER_UNIT = 100
-PRICE_UNITS_PER_UNIT = 10_000
 _EXACT = "decimal(38,0)"
 
 
@@ -27,9 +26,16 @@ def cents_of(amount: Column) -> Column:
     return F.round(amount * F.lit(100.0)).cast("long")
 
 
-def price_units_of(price: Column) -> Column:
-    """A price as BIGINT 1/10,000 units, for exact means of prices quoted below a cent."""
-    return F.round(price * F.lit(float(PRICE_UNITS_PER_UNIT))).cast("long")
+def exact_price(price: Column) -> Column:
+    """A price as the decimal number it is written as, for exact sums."""
+    return price.cast("decimal(38,18)")
+
+
+def mean_cents(total: Column, n: Column) -> Column:
+    """The mean of ``n`` exact prices that add up to ``total``, rounded half away from zero, as BIGINT cents."""
+    twice = F.abs(total).cast("decimal(32,18)") * F.lit(2 * CENTS_PER_UNIT) + n.cast("decimal(14,0)")
+    mean = floor_div(twice, n * 2)
+    return F.when(total < 0, -mean).otherwise(mean)
 
 
 def amount_from_cents(cents: Column) -> Column:

@@ -6,6 +6,8 @@ order, numbered inside each partition, and shifted by the row counts of all earl
 partitions.  Only the per-partition counts (one row per partition) are broadcast.
 The numbered rows are checkpointed so the sampled range boundaries and the row
 numbers stay fixed for every later use, even if an executor is lost.
+
+Tiles need no ranks, only the rows at which one tile ends and the next begins.
 """
 
 from __future__ import annotations
@@ -13,12 +15,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from giftledger.functions import floor_div
 from giftledger.sources.tables import shared_dir
 
 POSITION = "_position"
 TOTAL = "_total"
 TARGET_ROWS_PER_PARTITION = 2_000_000
+# Half the width of the band of ranks in which a tile's end is looked for.
+BAND = 0.001
 
 
 def _partitions_for(df: DataFrame, rows: int, partitions: int | None) -> int:
@@ -73,34 +76,50 @@ def _ranged_positions(df: DataFrame, order: list[Column], n_parts: int) -> DataF
     )
 
 
-def tile_of(position: Column, total: Column, tiles: int) -> Column:
-    """Equal-count tile (1 to ``tiles``) of a 1-based position among ``total`` rows.
+def _cut_points(df: DataFrame, keys: dict[str, Column], unique: str, tiles: int) -> dict[str, list[tuple[int, int]]]:
+    """Per key, the last (key, unique) of every tile but the last one, exactly.
 
-    The first ``total mod tiles`` tiles hold one extra row, as SQL NTILE does.
+    An approximate percentile gives a narrow band of values around each cut.  The rows below a
+    band are counted and only those inside it are sorted, so each task sorts a small share.
     """
-    k = F.lit(tiles).cast("long")
-    q = floor_div(total, k)
-    m = total - q * k
-    big = m * (q + 1)
-    first = floor_div(position - 1, q + 1) + 1
-    rest = m + floor_div(F.greatest(position - 1 - big, F.lit(0)), F.greatest(q, F.lit(1))) + 1
-    return F.when(position <= big, first).otherwise(rest).cast("long")
+    n = df.count()
+    if not n:
+        return {name: [] for name in keys}
+    size, extra = divmod(n, tiles)
+    ranks = [max(1, min(n, size * tile + min(tile, extra))) for tile in range(1, tiles)]
+    # one number orders both parts; far apart values may share it, which widens a band a little
+    coarse = {name: key.cast("double") * F.lit(2.0**32) + F.lit(2.0**31) + F.col(unique) for name, key in keys.items()}
+    shares = [min(1.0, max(0.0, rank / n + shift)) for rank in ranks for shift in (-BAND, BAND)]
+    found = df.select(
+        *(F.percentile_approx(value, shares, round(4 / BAND)).alias(name) for name, value in coarse.items())
+    ).first()
+    bands = [(name, rank, *found[name][2 * i : 2 * i + 2]) for name in keys for i, rank in enumerate(ranks)]
+    below = df.select(*(F.count_if(coarse[name] < low).alias(str(i)) for i, (name, _, low, _) in enumerate(bands))).first()
+    inside = F.array(
+        *(
+            F.when(coarse[name].between(low, high), F.struct(F.lit(i).alias("band"), keys[name].alias("key"), F.col(unique).alias("unique")))
+            for i, (name, _, low, high) in enumerate(bands)
+        )
+    )
+    targets = F.element_at(F.lit([rank - below[i] for i, (_, rank, _, _) in enumerate(bands)]), F.col("band") + 1)
+    place = F.row_number().over(Window.partitionBy("band").orderBy("key", "unique"))
+    rows = df.select(F.explode(F.array_compact(inside)).alias("row")).select("row.*").withColumn("place", place)
+    cuts = {row.band: (row.key, row.unique) for row in rows.where(F.col("place") == targets).collect()}
+    return {name: [cuts[i] for i, band in enumerate(bands) if band[0] == name] for name in keys}
 
 
-def with_tiles(
-    df: DataFrame,
-    specs: list[tuple[str, list[Column]]],
-    tiles: int = 5,
-    partitions: int | None = None,
-) -> DataFrame:
-    """Adds one tile column per (name, order) in ``specs``: equal-count tiles in that order.
+def with_tiles(df: DataFrame, keys: dict[str, Column], unique: str, tiles: int = 5) -> DataFrame:
+    """Adds one column per entry of ``keys``: equal-count tiles in ascending order, as SQL NTILE.
 
-    There is one range-partitioned numbering per order, each over the previous result.
+    Keys are whole numbers; ties go by ``unique``, an INT that no two rows share.  The input is computed once; then ``tiles`` - 1 cut points per key decide every row.
     """
-    base, rows = _materialised(df)
-    out = base
-    n_parts = _partitions_for(base, rows, partitions)
-    for name, order in specs:
-        ranked = _ranged_positions(out, order, n_parts)
-        out = ranked.withColumn(name, tile_of(F.col(POSITION), F.col(TOTAL), tiles)).drop(POSITION, TOTAL)
-    return out
+    shared_dir(df.sparkSession)  # checkpoints need the shared folder
+    base = df.checkpoint()
+    number = F.col(unique)
+
+    def tile(key: Column, cuts: list[tuple[int, int]]) -> Column:
+        later = [((key > value) | ((key == value) & (number > last))).cast("long") for value, last in cuts]
+        return sum(later, F.lit(1).cast("long"))
+
+    found = _cut_points(base, keys, unique, tiles)
+    return base.select("*", *(tile(key, found[name]).alias(name) for name, key in keys.items()))

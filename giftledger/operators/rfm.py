@@ -1,9 +1,8 @@
 """RFM (recency, frequency, monetary) metrics, equal-count scores and named segments.
 
 Per-customer totals come from the customer dimension; the snapshot is one row (the last
-sale plus one day) broadcast to every customer.  Scores are exact equal-count tiles
-computed by range partitioning (see :mod:`giftledger.operators.ranking`), so no task
-ever holds all customers.
+sale plus one day) broadcast to every customer.  Scores are exact equal-count tiles by
+their cut points (see :mod:`giftledger.operators.ranking`), so no task ever holds all customers.
 """
 
 from __future__ import annotations
@@ -43,20 +42,10 @@ def rfm_metrics(customers: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
-def rfm_scores(
-    metrics: DataFrame,
-    tiles: int = 5,
-    partitions: int | None = None,
-) -> DataFrame:
+def rfm_scores(metrics: DataFrame, tiles: int = 5) -> DataFrame:
     """Adds r_score, f_score and m_score: equal-count tiles, 5 best, ties by customer_id."""
-    cid = F.col("customer_id").asc()
-    specs = [
-        ("r_score", [F.col("recency_days").desc(), cid]),
-        ("f_score", [F.col("frequency").asc(), cid]),
-        ("m_score", [F.col("monetary").asc(), cid]),
-    ]
-    scored = with_tiles(metrics, specs, tiles, partitions)
-    return scored.select(
+    keys = {"r_score": -F.col("recency_days"), "f_score": F.col("frequency"), "m_score": cents_of(F.col("monetary"))}
+    return with_tiles(metrics, keys, "customer_id", tiles).select(
         "customer_id", "country", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score"
     )
 
@@ -125,11 +114,11 @@ def segment_by_country(segments: DataFrame) -> DataFrame:
     )
 
 
-def rfm_as_of(silver: DataFrame, as_of: _dt.datetime, partitions: int | None = None) -> DataFrame:
+def rfm_as_of(silver: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """Segments as they stood at ``as_of``: every step uses only lines before it."""
     before = silver.where(F.col("invoice_timestamp") < F.lit(as_of).cast("timestamp_ntz"))
     customers = customer_dimension(before)
-    segments = rfm_segments(rfm_scores(rfm_metrics(customers, before), partitions=partitions))
+    segments = rfm_segments(rfm_scores(rfm_metrics(customers, before)))
     return segments.select(
         "customer_id",
         "recency_days",

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from giftledger.functions import amount_from_cents, cents_of, div_half_away, price_units_of
+from giftledger.functions import amount_from_cents, cents_of, exact_price, mean_cents
 from giftledger.operators.cleaning import SILVER_LINES_CTE
 from giftledger.schemas import FACT_COLUMNS
 
@@ -52,13 +52,13 @@ def product_dimension(silver: DataFrame) -> DataFrame:
         silver.groupBy("stock_code")
         .agg(
             F.mode("product_description", True).alias("product_name"),
-            F.sum(price_units_of(F.col("unit_price"))).alias("price_units"),
+            F.sum(exact_price(F.col("unit_price"))).alias("prices"),
             F.count(F.lit(1)).alias("lines"),
         )
         .select(
             "stock_code",
             "product_name",
-            amount_from_cents(div_half_away(F.col("price_units"), F.col("lines") * 100)).alias("avg_unit_price"),
+            amount_from_cents(mean_cents(F.col("prices"), F.col("lines"))).alias("avg_unit_price"),
         )
     )
 
@@ -109,11 +109,11 @@ top_desc AS (
     FROM desc_counts) WHERE rk = 1
 ),
 price_sums AS (
-  SELECT stock_code, sum(CAST(round(unit_price * 10000) AS BIGINT)) AS u, count(*) AS c FROM silver GROUP BY 1
+  SELECT stock_code, sum(CAST(CAST(unit_price AS VARCHAR) AS DECIMAL(18, 8))) AS u, count(*) AS c FROM silver GROUP BY 1
 ),
 dim_products AS (
   SELECT p.stock_code, t.product_name,
-         CAST(sign(u) * ((2 * abs(u) + 100 * c) // (200 * c)) AS DOUBLE) / 100.0 AS avg_unit_price
+         CAST((CAST(u * 100000000 AS HUGEINT) * 2 + c * 1000000) // (c * 2000000) AS DOUBLE) / 100.0 AS avg_unit_price
   FROM price_sums p LEFT JOIN top_desc t ON p.stock_code IS NOT DISTINCT FROM t.stock_code
 )
 """

@@ -13,7 +13,21 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftledger.operators import approx, baskets, cleaning, cohorts, models, quality, rfm, sales, star
+from giftledger.operators import (
+    activity,
+    approx,
+    baskets,
+    cleaning,
+    cohorts,
+    country_history,
+    models,
+    quality,
+    recommendations,
+    returns,
+    rfm,
+    sales,
+    star,
+)
 from giftledger.plans import ingest, layers
 from giftledger.sources.tables import read_invoice_lines
 
@@ -172,6 +186,11 @@ def product_return_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.product_return_rates(fact(spark, tables_dir))
 
 
+def returns_matched_to_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returned units with the invoices that sold them."""
+    return returns.returns_matched_to_sales(fact(spark, tables_dir))
+
+
 def monthly_cancellations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.monthly_cancellations(fact(spark, tables_dir))
 
@@ -180,6 +199,28 @@ def top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.top_customers(customers(spark, tables_dir))
 
 
+def trailing_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers active on each date and in the 28 days up to it."""
+    return activity.trailing_active_customers(fact(spark, tables_dir))
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten products for each customer, by what buyers of the same products bought."""
+    return recommendations.product_recommendations(fact(spark, tables_dir))
+
+
+# Customers over time ---------------------------------------------------------------
+
+def dim_customers_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The periods in which each customer ordered from one country."""
+    return country_history.customer_country_periods(silver(spark, tables_dir))
+
+
+def sales_by_country_of_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly sales by the country each customer ordered from at the time."""
+    return country_history.sales_by_country_of_time(fact(spark, tables_dir), dim_customers_history(spark, tables_dir))
+
+
 # RFM -----------------------------------------------------------------------------
 
 def _metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

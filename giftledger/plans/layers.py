@@ -109,7 +109,7 @@ class AnalyticsReports(NamedTuple):
     cohorts: DataFrame
 
 
-def analytics_reports(spark: SparkSession, root: str, partitions: int | None = None) -> AnalyticsReports:
+def analytics_reports(spark: SparkSession, root: str) -> AnalyticsReports:
     """The RFM segment report and the first-six-cohorts report from the stored gold tables.
 
     Both reports are also published to the store as ``rfm_segment_report`` and
@@ -117,9 +117,7 @@ def analytics_reports(spark: SparkSession, root: str, partitions: int | None = N
     """
     customers = read_current(spark, root, "dim_customers")
     fact = read_current(spark, root, "fact_sales")
-    segments = rfm.segment_report(
-        rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(customers, fact), partitions=partitions))
-    )
+    segments = rfm.segment_report(rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(customers, fact))))
     cohort = cohorts.cohort_report(cohorts.cohort_activity(fact))
     write_and_publish(spark, root, [("rfm_segment_report", segments), ("cohort_report", cohort)])
     order = [F.col("total_revenue").desc(), F.col("customer_segment").asc()]

@@ -1,7 +1,9 @@
-"""Exact ranks and tiles: the range-partitioned path equals the single-task path and SQL NTILE."""
+"""Exact ranks and tiles equal their definitions, whatever the partitions and ties."""
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,19 +20,23 @@ def ntile(n: int, k: int) -> list[int]:
     return out
 
 
-@pytest.mark.parametrize("n", [1, 2, 3, 4, 5, 6, 7, 11, 24, 60])
-def test_tile_formula_matches_ntile(spark, n):
-    df = spark.range(1, n + 1).withColumnRenamed("id", "pos")
-    got = [r[0] for r in df.select(ranking.tile_of(F.col("pos"), F.lit(n).cast("long"), 5)).orderBy("pos").collect()]
-    got = [r for r in got]
-    assert got == ntile(n, 5)
+@pytest.mark.parametrize("n", [0, 1, 3, 4, 5, 7, 5003])
+def test_tiles_equal_ntile_in_spite_of_ties(spark, n):
+    rng = random.Random(n)
+    # half of all rows share one key; ids are not in row order and can be negative
+    rows = [(i - n // 2, rng.choice([7, 7, 7, rng.randint(-10**12, 10**12)])) for i in rng.sample(range(n), n)]
+    df = spark.createDataFrame(rows, "id int, key bigint").repartition(3)
+    keys = {"up": F.col("key"), "down": -F.col("key")}
+    found = {r.id: (r.up, r.down) for r in ranking.with_tiles(df, keys, "id").collect()}
+    up = [i for i, _ in sorted(rows, key=lambda row: (row[1], row[0]))]
+    down = [i for i, _ in sorted(rows, key=lambda row: (-row[1], row[0]))]
+    tiles = ntile(n, 5)
+    assert found == {i: (tiles[up.index(i)], tiles[down.index(i)]) for i, _ in rows}
 
 
-def test_scores_do_not_depend_on_partitions(spark, data_root):
-    metrics = jobs.rfm_metrics(spark, f"{data_root}/sf0.01")
-    single = rfm.rfm_scores(metrics, partitions=1).collect()
-    ranged = rfm.rfm_scores(metrics, partitions=7).collect()
-    assert sorted(map(tuple, single)) == sorted(map(tuple, ranged))
+def test_scores_read_the_customers_once(spark, data_root):
+    plan = rfm.rfm_scores(jobs.rfm_metrics(spark, f"{data_root}/sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Sort" not in plan
 
 
 def test_ranged_positions_spread_over_partitions(spark, data_root):
