@@ -20,6 +20,7 @@ from giftledger.operators import (
     cleaning,
     cohorts,
     country_history,
+    deliveries,
     models,
     quality,
     recommendations,
@@ -28,7 +29,7 @@ from giftledger.operators import (
     sales,
     star,
 )
-from giftledger.plans import ingest, layers
+from giftledger.plans import all_sources, dashboard, ingest, layers
 from giftledger.sources.tables import read_invoice_lines
 
 # The past date that the point-in-time RFM views look back to.
@@ -132,6 +133,34 @@ def analytics_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layers.analytics_reports(spark, root).segments
 
 
+def dashboard_panels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the layers, then store the data behind every dashboard panel; row count per panel."""
+    root = layers.store_for(spark, tables_dir)
+    layers.build_layers(spark, _lines_path(tables_dir), root)
+    return dashboard.store_panels(spark, root)
+
+
+def all_sources_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All layers over the export, the delivery feed and the workbooks together; figures per source."""
+    sources = {
+        "export": invoice_lines(spark, tables_dir),
+        "feed": deliveries.first_landings(_deliveries(spark, tables_dir)),
+        "workbooks": workbook_ingest_lenient(spark, tables_dir),
+    }
+    return all_sources.build_from_sources(spark, sources, layers.store_for(spark, f"{tables_dir}#all-sources"))
+
+
+# Deliveries ------------------------------------------------------------------------
+
+def _deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{tables_dir}/line_deliveries.parquet")
+
+
+def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each month's revenue changed as late lines landed."""
+    return deliveries.revenue_restatements(_deliveries(spark, tables_dir))
+
+
 # Sales ---------------------------------------------------------------------------
 
 def sales_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:

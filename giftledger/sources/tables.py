@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -133,23 +134,44 @@ def manifests(spark: SparkSession, root: str) -> DataFrame:
         raise
 
 
-def current_path(spark: SparkSession, root: str, table: str) -> str:
-    """Folder of the newest published version of a table."""
+def current_paths(spark: SparkSession, root: str, table: str) -> list[str]:
+    """Folders of the newest published version of a table, in order.
+
+    A version that added rows to the one before lists that one's folders too.
+    """
     row = (
         manifests(spark, root)
         .where(F.col("table_name") == table)
+        .groupBy("version")
+        .agg(F.array_sort(F.collect_list(F.struct("seq", "path"))).alias("parts"))
         .orderBy(F.col("version").desc())
-        .select("path")
         .first()
     )
     if row is None:
         raise TableNotFound(f"table {table!r} has not been published under {root}")
-    return row["path"]
+    return [part.path for part in row.parts]
 
 
 def read_current(spark: SparkSession, root: str, table: str) -> DataFrame:
     """The newest published version of a stored table."""
-    return spark.read.parquet(current_path(spark, root, table))
+    return spark.read.parquet(*current_paths(spark, root, table))
+
+
+def read_all(spark: SparkSession, root: str, names: list[str]) -> dict[str, DataFrame]:
+    """The newest versions of several tables; the error names every one that is missing."""
+    found, missing = {}, []
+    for name in names:
+        try:
+            found[name] = read_current(spark, root, name)
+        except TableNotFound:
+            missing.append(name)
+        except AnalysisException as err:  # published, but its files are gone
+            if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            missing.append(name)
+    if missing:
+        raise TableNotFound(f"missing under {root}: {', '.join(missing)}")
+    return found
 
 
 def write_and_publish(spark: SparkSession, root: str, named: list[tuple[str, DataFrame]]) -> list[tuple[str, int]]:

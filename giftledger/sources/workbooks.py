@@ -258,7 +258,7 @@ def decode_file(path: str, content: bytes, length: int | None) -> Iterator[pa.Re
     until its sheet has parsed completely.  A sheet holds at most 1,048,576 rows, which
     bounds what one task holds; a damaged file emits no lines at all.
     """
-    emitted = 0
+    emitted = filled = 0
     lines = _empty_lines()
     ready: list[pa.RecordBatch] = []
     try:
@@ -273,6 +273,7 @@ def decode_file(path: str, content: bytes, length: int | None) -> Iterator[pa.Re
             for column in BRONZE_COLUMNS:
                 lines[column].append(_convert(column, by_name.get(column), date1904))
             emitted += 1
+            filled += bool(cells)
             if len(lines["InvoiceNo"]) >= _BATCH_ROWS:
                 ready.append(_batch(RECORD_LINE, path, len(lines["InvoiceNo"]), lines))
                 lines = _empty_lines()
@@ -290,7 +291,7 @@ def decode_file(path: str, content: bytes, length: int | None) -> Iterator[pa.Re
         1,
         status="ok" if emitted else "empty",
         date_system=1904 if date1904 else 1900,
-        data_rows=emitted,
+        data_rows=filled,
         length=length,
     )
 
