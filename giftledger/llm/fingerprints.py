@@ -73,6 +73,8 @@ def shingle_hashes(units: np.ndarray, length: int) -> np.ndarray:
     length = min(length, len(units))
     if not length:
         return units
+    if length == len(units):
+        return mix((units * powers(length)).sum(keepdims=True))
     total = np.zeros(len(units) - length + 1, dtype=np.uint64)
     for i, power in enumerate(powers(length)):
         total += units[i : len(units) - length + 1 + i] * power
