@@ -8,13 +8,14 @@ same six come in the same order, which is likely for small edits and not for tex
 merely share a passage.  At a shingle similarity s, a pair shares a key with probability of
 about 1 - (1 - s**6)**40: over 0.99999 at 0.8.
 
-Documents that share a key are then aligned, until every such pair is either aligned or
-joined by other links.  Most groups need no comparison pair by pair: every member of a key's
-group is aligned with its smallest document, and those that no links join yet with the one
-that has the most links.  Members that are still apart then, as in crowds that share a long
-passage, are grouped anew by their rarest shingles, which the crowd does not share.  All pairs
-of these groups that no links join are aligned.  So are short texts, whose keys hash most of
-their shingles and change with a single word.  Verified links join into components.
+Most groups need no comparison pair by pair: every member of a key's group is aligned with its
+smallest document, and those that no links join yet with the one that has the most links.
+Members that are still apart then, as in crowds that share a long passage, and short texts,
+whose keys change with a single word, meet once more by single smallest shingles: at a
+similarity of 0.8, a pair shares none of 12 with a probability of 0.2**12.  The texts of such
+a group, or of two blocks of a large one, are compared inside one task.  It aligns the pairs
+that are similar enough and not joined yet, and returns only the links that join them, fewer
+than it has texts.  Verified links join into components.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftledger.llm.fingerprints import GOLDEN, mix, shingle_hashes, word_hashes
@@ -37,8 +38,13 @@ SKETCHES = 40
 MINIMA = 6
 # Long documents are sketched from this many shingles, those with the smallest hashes.
 SAMPLED_SHINGLES = 256
-# Texts with up to this many shingles meet by the rarest of them: one edit changes most of their keys.
+# Texts with up to this many shingles also meet by single ones: one edit changes most of their keys.
 FEW_SHINGLES = 40
+MEETINGS = 12
+# A task compares two blocks of this size at most; each text counts as its words and 1000 more.
+BLOCK_WORDS = 1_500_000
+# Shingles in more texts of a task than this are counted by a product of matrices.
+MANY_TEXTS = 24
 ROUNDS = 2
 SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64) * GOLDEN)
 
@@ -155,12 +161,19 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.binary())], names=["doc_id", "words"])
 
 
-def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, text) to (doc_id, marks): the labelled shingles of each text."""
+def meeting_keys(marks: np.ndarray) -> np.ndarray:
+    """The smallest of the labelled shingles by each of a few hash functions."""
+    seeds = SEEDS[:MEETINGS]
+    return mix(np.array([mix(marks ^ seed).min() for seed in seeds], dtype=np.uint64) + seeds)
+
+
+def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, text) to (doc_id, n_words, words, keys); words keep half of their hashes' bits."""
     for batch in batches:
-        words = [word_hashes(text.as_py() or b"") for text in batch.column(1).cast(pa.binary())]
-        marks = [labelled(shingle_hashes(w, SHINGLE_WORDS)).view(np.int64) for w in words]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(marks, pa.list_(pa.int64()))], names=["doc_id", "marks"])
+        words = [word_hashes(text.as_py() or b"").astype(np.uint32) for text in batch.column(1).cast(pa.binary())]
+        keys = [meeting_keys(labelled(shingle_hashes(w.astype(np.uint64), SHINGLE_WORDS))).view(np.int64) for w in words]
+        columns = [pa.array(map(len, words), pa.int64()), pa.array([w.tobytes() for w in words], pa.binary()), pa.array(keys, pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "n_words", "words", "keys"])
 
 
 def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -219,36 +232,110 @@ def _link_to_hubs(docs: DataFrame, members: DataFrame, similarity: float) -> tup
     return verdicts, members
 
 
-def rarest_shingles(docs: DataFrame, ids: DataFrame, similarity: float) -> DataFrame:
-    """(doc, key, n): the shingles of each document in ``ids`` that are rarest among all of these.
-
-    Two documents of at least this shingle similarity share one of them: with the rarest
-    first, they must meet within the first n - ceil(similarity * n) + 1 of their n shingles.
+def shared_shingles(marks: list[np.ndarray]) -> np.ndarray:
+    """How many labelled shingles each two texts share, as a matrix of texts by texts."""
+    n = len(marks)
+    owner = np.repeat(np.arange(n), [len(own) for own in marks])
+    _, column, held_by = np.unique(np.concatenate(marks), return_inverse=True, return_counts=True)
+    order = np.argsort(column, kind="stable")
+    column, owner, held_by = column[order], owner[order], held_by[column[order]]
+    shared = np.zeros((n, n), dtype=np.float32)
+    few = held_by <= MANY_TEXTS
+    own, at = owner[few], column[few]
+    for apart in range(1, int(held_by[few].max(initial=1))):
+        same = np.flatnonzero(at[apart:] == at[:-apart])
+        np.add.at(shared, (own[same], own[same + apart]), 1)
+    shared += shared.T
+    own, at = owner[~few], np.unique(column[~few], return_inverse=True)[1]
+    for low in range(0, int(at.max(initial=-1)) + 1, 2048):
+        inside = slice(*np.searchsorted(at, [low, low + 2048]))
+        held = np.zeros((n, 2048), dtype=np.float32)
+        held[own[inside], at[inside] - low] = 1
+        shared += held @ held.T
+    return shared
+
+
+def joining_links(group: list[tuple], similarity: float) -> list[tuple[int, int]]:
+    """Pairs of near-duplicates that join the texts of one group as far as they can be joined.
+
+    ``group`` holds (place of the shared key, block, doc, component, words, keys).  Pairs that
+    meet by an earlier key, or within one of two blocks, are left to other groups.
     """
-    marks = _texts_of(docs, ids).mapInArrow(_marks, "doc_id bigint, marks array<bigint>")
-    marks = stored(marks.select(F.col("doc_id").alias("doc"), F.size("marks").alias("n"), F.explode("marks").alias("key")))
-    common = stored(marks.groupBy("key").agg(F.count(F.lit(1)).alias("documents")).where("documents > 1"))
-    of_doc = Window.partitionBy("doc")
-    return (
-        marks.join(common, "key")
-        .withColumn("place", F.row_number().over(of_doc.orderBy("documents", "key")))
-        .withColumn("n_common", F.count(F.lit(1)).over(of_doc))
-        # the n - n_common shingles that no other document has come first
-        .where(F.col("place") <= F.col("n_common") - F.ceil(F.lit(similarity) * F.col("n") - 1e-9) + 1)
-        .select("doc", "key", "n")
-    )
+    place, blocks, docs, components, words, keys = zip(*group)
+    words = [np.frombuffer(own, dtype=np.uint32).astype(np.uint64) for own in words]
+    marks = [labelled(shingle_hashes(own, SHINGLE_WORDS)) for own in words]
+    sizes, shared = np.array([len(own) for own in marks]), shared_shingles(marks)
+    near = shared >= (similarity - 1e-6) * (sizes[:, None] + sizes - shared)
+    components, blocks, keys = np.array(components), np.array(blocks), np.array(keys)
+    near &= components[:, None] != components
+    if len(set(blocks.tolist())) > 1:
+        near &= blocks[:, None] != blocks
+    joined = {component: component for component in components.tolist()}
+
+    def root(component: int) -> int:
+        while joined[component] != component:
+            joined[component] = component = joined[joined[component]]
+        return component
+
+    links = []
+    for i, j in np.argwhere(np.triu(near, 1)).tolist():
+        a, b = root(int(components[i])), root(int(components[j]))
+        if a == b or (keys[i][: place[i]] == keys[j][: place[i]]).any():
+            continue
+        if aligned_within(words[i], words[j], int((1 - similarity) * max(len(words[i]), len(words[j])))):
+            joined[a] = b
+            links.append((docs[i], docs[j]))
+    return links
+
+
+def _compare(similarity: float):
+    """Rows sorted by group (key, low, high) to links (doc, hub, near)."""
+
+    def linked(group: list[tuple]) -> pa.RecordBatch:
+        links = joining_links(group, similarity) if len(group) > 1 else []
+        one, other = zip(*links) if links else ((), ())
+        columns = [pa.array(one, pa.int64()), pa.array(other, pa.int64()), pa.array([True] * len(links), pa.bool_())]
+        return pa.RecordBatch.from_arrays(columns, names=["doc", "hub", "near"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, group = None, []
+        for batch in batches:
+            for own, low, high, *row in zip(*(column.to_pylist() for column in batch.columns)):
+                if (own, low, high) != key:
+                    yield linked(group)
+                    key, group = (own, low, high), []
+                group.append(row)
+        yield linked(group)
+
+    return compare
 
 
 def _link_the_rest(docs: DataFrame, ids: DataFrame, verdicts: DataFrame, similarity: float) -> DataFrame:
-    """Verdicts (doc, hub, near) of all pairs in ``ids`` that can be near and are not joined yet."""
-    rare = stored(_with_components(rarest_shingles(docs, ids, similarity), verdicts).drop("links"))
-    apart = rare.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
-    rare = stored(rare.join(stored(apart.select("key")), "key").select("doc", "key", "n", "component"))
-    one, other = (rare.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("doc", "n", "component")]) for side in "ab")
-    alike = F.least("n_a", "n_b") >= F.lit(similarity) * F.greatest("n_a", "n_b") - 1e-9
-    pairs = one.join(other, (one.key == other.key) & (F.col("doc_a") > F.col("doc_b")) & (F.col("component_a") != F.col("component_b")) & alike)
-    pairs = pairs.select(F.col("doc_a").alias("doc"), F.col("doc_b").alias("hub"))
-    return _aligned(docs, pairs.join(verdicts, ["doc", "hub"], "left_anti"), similarity)
+    """Links (doc, hub, near) that join all near-duplicates in ``ids`` that are not joined yet."""
+    texts = _texts_of(docs, ids).mapInArrow(_meetings, "doc_id bigint, n_words bigint, words binary, keys array<bigint>")
+    texts = stored(texts.withColumnRenamed("doc_id", "doc"))
+    met = _with_components(texts.select("doc", "n_words", F.posexplode("keys").alias("place", "key")), verdicts).drop("links")
+    met = stored(met)
+    groups = met.groupBy("key").agg(
+        F.min("component").alias("a"), F.max("component").alias("b"),
+        F.ceil(F.sum(F.col("n_words") + 1000) / BLOCK_WORDS).cast("int").alias("blocks"),
+    )
+    # a large group is dealt into blocks; each text goes to its block's meetings with all blocks
+    block = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
+    dealt = (
+        met.join(stored(groups.where("a < b").select("key", "blocks")), "key")
+        .withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "place", "block", "doc", "component")
+    )
+    group = ["key", "low", "high"]
+    return stored(
+        dealt.join(texts.select("doc", "words", "keys"), "doc")
+        .repartition(*group)
+        .sortWithinPartitions(*group)
+        .select(*group, "place", "block", "doc", "component", "words", "keys")
+        .mapInArrow(_compare(similarity), "doc bigint, hub bigint, near boolean")
+    )
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
