@@ -8,8 +8,8 @@ same six come in the same order, which is likely for small edits and not for tex
 merely share a passage.  At a shingle similarity s, a pair shares a key with probability of
 about 1 - (1 - s**6)**40: over 0.99999 at 0.8.
 
-Most groups need no comparison pair by pair: every member of a key's group is aligned with its
-smallest document, and those that no links join yet with the one that has the most links.
+Most groups need no comparison pair by pair: every member of a key's group is aligned with the
+one that shares most keys with others.
 Members that are still apart then, as in crowds that share a long passage, and short texts,
 whose keys change with a single word, meet once more by single smallest shingles: at a
 similarity of 0.8, a pair shares none of 12 with a probability of 0.2**12.  The texts of such
@@ -45,7 +45,6 @@ MEETINGS = 12
 BLOCK_WORDS = 1_500_000
 # Shingles in more texts of a task than this are counted by a product of matrices.
 MANY_TEXTS = 24
-ROUNDS = 2
 SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64) * GOLDEN)
 
 
@@ -147,7 +146,7 @@ def _align(similarity: float):
         for batch in batches:
             near = []
             for one, other in zip(batch.words, batch.hub_words):
-                a, b = np.frombuffer(one, dtype=np.uint64), np.frombuffer(other, dtype=np.uint64)
+                a, b = (np.frombuffer(words, dtype=np.uint32).astype(np.uint64) for words in (one, other))
                 band = int((1 - similarity) * max(len(a), len(b)))
                 near.append(shingle_similarity(a, b) >= similarity and aligned_within(a, b, band))
             yield batch[["doc", "hub"]].assign(near=near)
@@ -157,7 +156,7 @@ def _align(similarity: float):
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        words = [word_hashes(text.as_py() or b"").tobytes() for text in batch.column(1).cast(pa.binary())]
+        words = [word_hashes(text.as_py() or b"").astype(np.uint32).tobytes() for text in batch.column(1).cast(pa.binary())]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.binary())], names=["doc_id", "words"])
 
 
@@ -193,43 +192,34 @@ def _aligned(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     )
 
 
-def _with_components(members: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """``members`` with the ``component`` that links have led each document to, and its ``links``."""
-    near = verdicts.where("near")
-    links = near.select(F.explode(F.array("doc", "hub")).alias("doc")).groupBy("doc").agg(F.count(F.lit(1)).alias("links"))
-    found = stored(connected_components(near, "doc", "hub").withColumnRenamed("node", "doc").join(links, "doc"))
-    return members.join(found, "doc", "left").select(
-        *members.columns, F.coalesce("component", "doc").alias("component"), F.coalesce("links", F.lit(0)).alias("links")
-    )
+def _components(links: DataFrame) -> DataFrame:
+    """(doc, component) of every document in a link."""
+    return stored(connected_components(links.where("near"), "doc", "hub").withColumnRenamed("node", "doc"))
+
 
+def _with_components(members: DataFrame, components: DataFrame) -> DataFrame:
+    """``members`` with the ``component`` that links have led each document to; at first its own."""
+    return members.join(components, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
 
-def _link_to_hubs(docs: DataFrame, members: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
-    """Verdicts (doc, hub, near) within the groups of ``members`` (doc, key), and the members left.
 
-    Each round aligns one hub of a group with all members that no links join to it yet, so
-    that only the others can still miss a link.  They are left where they are in several
-    components.
+def _link_to_hubs(docs: DataFrame, members: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Verdicts (doc, hub, near) within the groups of ``members`` (doc, key), components, and documents left.
+
+    One hub of each group is aligned with all its members: the document that shares most keys
+    with others, as the text does that the others were made from.  Only documents of groups that
+    are in several components then can still miss a link.
     """
-    shared = members.groupBy("key").agg(F.min("doc").alias("least"), F.max("doc").alias("last")).where("least < last")
-    members = members.join(stored(shared.select("key")), "key").select("doc", "key")
-    members = stored(members.select("doc", "key", F.col("doc").alias("component"), F.lit(0).cast("long").alias("links")))
-    verdicts = None
-    for _ in range(ROUNDS):
-        # the text that the others were made from is linked to the most of them
-        first = F.max_by(F.struct("doc", "component"), F.struct("links", -F.col("doc")))
-        hubs = stored(members.groupBy("key").agg(first.alias("hub")))
-        grouped = stored(members.join(hubs, "key").where("doc <> hub.doc"))
-        pairs = grouped.where("component <> hub.component").select(
-            F.greatest("doc", "hub.doc").alias("doc"), F.least("doc", "hub.doc").alias("hub")
-        )
-        if verdicts is not None:
-            pairs = pairs.join(verdicts, ["doc", "hub"], "left_anti")
-        now = _aligned(docs, pairs, similarity)
-        verdicts = now if verdicts is None else verdicts.union(now)
-        members = stored(_with_components(grouped.select("doc", "key"), verdicts))
-        apart = members.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
-        members = stored(members.join(stored(apart.select("key")), "key").select(*members.columns))
-    return verdicts, members
+    groups = members.groupBy("key").agg(F.min("doc").alias("least"), F.max("doc").alias("last")).where("least < last")
+    members = stored(members.join(stored(groups.select("key")), "key").select("doc", "key"))
+    shared = members.groupBy("doc").agg(F.count(F.lit(1)).alias("shared"))
+    most_shared = F.max_by("doc", F.struct("shared", -F.col("doc")))
+    hubs = stored(members.join(stored(shared), "doc").groupBy("key").agg(most_shared.alias("hub")))
+    pairs = members.join(hubs, "key").where("doc <> hub").select(F.greatest("doc", "hub").alias("doc"), F.least("doc", "hub").alias("hub"))
+    verdicts = _aligned(docs, pairs, similarity)
+    components = _components(verdicts)
+    members = stored(_with_components(members, components))
+    apart = members.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
+    return verdicts, components, members.join(apart, "key").select("doc").distinct()
 
 
 def shared_shingles(marks: list[np.ndarray]) -> np.ndarray:
@@ -310,12 +300,11 @@ def _compare(similarity: float):
     return compare
 
 
-def _link_the_rest(docs: DataFrame, ids: DataFrame, verdicts: DataFrame, similarity: float) -> DataFrame:
+def _link_the_rest(docs: DataFrame, ids: DataFrame, components: DataFrame, similarity: float) -> DataFrame:
     """Links (doc, hub, near) that join all near-duplicates in ``ids`` that are not joined yet."""
     texts = _texts_of(docs, ids).mapInArrow(_meetings, "doc_id bigint, n_words bigint, words binary, keys array<bigint>")
     texts = stored(texts.withColumnRenamed("doc_id", "doc"))
-    met = _with_components(texts.select("doc", "n_words", F.posexplode("keys").alias("place", "key")), verdicts).drop("links")
-    met = stored(met)
+    met = stored(_with_components(texts.select("doc", "n_words", F.posexplode("keys").alias("place", "key")), components))
     groups = met.groupBy("key").agg(
         F.min("component").alias("a"), F.max("component").alias("b"),
         F.ceil(F.sum(F.col("n_words") + 1000) / BLOCK_WORDS).cast("int").alias("blocks"),
@@ -353,14 +342,13 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     first = stored(worded.groupBy("same", "n_words").agg(F.min("doc_id").alias("copy_of"), F.min_by("keys", "doc_id").alias("keys")))
 
     members = stored(first.select(F.col("copy_of").alias("doc"), F.explode("keys").alias("key")))
-    verdicts, left = _link_to_hubs(docs, members, similarity)
+    verdicts, components, left = _link_to_hubs(docs, members, similarity)
     # a text near to one of few shingles can have a little more
     short = first.where(F.col("n_words") < FEW_SHINGLES / similarity + SHINGLE_WORDS).select("copy_of")
     rest = stored(left.select(F.col("doc").alias("doc_id")).union(short).distinct())
-    links = verdicts.union(_link_the_rest(docs, rest, verdicts, similarity)).where("near")
-    groups = stored(connected_components(links, "doc", "hub"))
+    groups = _components(verdicts.union(_link_the_rest(docs, rest, components, similarity)))
     copies = first.select("same", "n_words", "copy_of").join(
-        groups.withColumnRenamed("node", "copy_of"), "copy_of", "left"
+        groups.withColumnRenamed("doc", "copy_of"), "copy_of", "left"
     )
     return (
         sketches.select("doc_id", "same", "n_words")
