@@ -1,8 +1,9 @@
 """Licences of the files of a tree: from their own text, or from the nearest folder above.
 
-A notice is a line of a file or a block of neighbouring lines; a licence file is also compared
-as a whole with the full texts of licences.  Notices and licence templates are compared as sparse
-vectors of their words, weighted by TF-IDF over the templates: words that few templates
+A notice is a line of a file, or a run of neighbouring lines of any length that all consist
+mostly of one template's words; lines without words do not interrupt it.  A licence file is also
+compared as a whole with the full texts of licences.  Notices and licence templates are compared
+as sparse vectors of their words, weighted by TF-IDF over the templates: words that few templates
 hold count most, and words that none holds count fully against a notice.  A file takes the
 licence of its best notice if the cosine is high enough.  A file without one inherits from the
 licence file (``LICENSE``, ``COPYING`` and the like) of the nearest folder above it.
@@ -11,10 +12,11 @@ Everything runs on built-in functions.
 
 from __future__ import annotations
 
+import math
 import re
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from giftledger.llm.staging import stored
@@ -48,11 +50,13 @@ TEMPLATES = [
 ]
 FULL_TEXTS = [(path.stem, path.read_text()) for path in sorted((Path(__file__).parent / "licences").glob("*.txt"))]
 SIMILARITY = 0.75
-# A notice spreads over this many lines at most.
-BLOCK_LINES = 6
 LICENCE_FILES = r"(?i)^(licen[cs]e|copying|unlicense)([.-].*)?$"
 # White space and marks between words; dots and hyphens inside a word stay.
 BETWEEN_WORDS = r"[^a-z0-9.-]+|[.-]+(?![a-z0-9])|(?<![a-z0-9])[.-]+"
+# The end of a line, with all lines after it that hold no word.
+BETWEEN_LINES = r"\n[^A-Za-z0-9]*"
+# Rows of one path with equal texts count as one: twice the words point the same way.
+LINE = ["path", "version", "line"]
 
 
 def _words(text):
@@ -61,7 +65,7 @@ def _words(text):
 
 def _template_terms(templates: DataFrame) -> DataFrame:
     """(term, idf, postings): the templates' inverted index, with weights of unit length."""
-    terms = templates.select("template", "licence", F.explode(F.array_distinct(_words(F.col("wording")))).alias("term"))
+    terms = templates.select("template", "licence", F.explode(_words(F.col("wording"))).alias("term"))
     counted = terms.groupBy("template", "licence", "term").agg(F.count(F.lit(1)).alias("tf"))
     total = templates.count()
     idf = counted.groupBy("term").agg(F.log((F.lit(total) + 1) / F.count(F.lit(1))).alias("idf"))
@@ -95,16 +99,13 @@ def _telling_words(index: DataFrame, similarity: float) -> str:
     return "(?<![a-z0-9])(" + "|".join(re.escape(term) for term in sorted(telling)) + ")(?![a-z0-9])"
 
 
-def _blocks(files: DataFrame, telling: str) -> DataFrame:
-    """(path, block, at): all runs of up to BLOCK_LINES lines around each line with a telling word."""
-    lines = files.where(F.lower("text").rlike(telling)).select("path", F.split("text", "\n", -1).alias("lines"))
-    places = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: F.lower(F.get("lines", i)).rlike(telling))
-    runs = [(before, n) for n in range(1, BLOCK_LINES + 1) for before in range(n)]
-    spans = F.array(*[F.struct(F.lit(before).alias("before"), F.lit(n).alias("n")) for before, n in runs])
-    around = F.transform("places", lambda i: F.transform(spans, lambda x: F.struct((i - x.before).alias("first"), x.n.alias("n"))))
-    inside = F.filter(F.array_distinct(F.flatten(around)), lambda x: (x["first"] >= 0) & (x["first"] + x["n"] <= F.size("lines")))
-    texts = F.transform(inside, lambda x: F.array_join(F.slice("lines", x["first"] + 1, x["n"]), " "))
-    return lines.withColumn("places", places).select("path", F.explode(texts).alias("block")).withColumn("at", F.monotonically_increasing_id())
+def _weighed_words(lines: DataFrame, index: DataFrame, unseen: float) -> DataFrame:
+    """Every word of every line once, with its count ``tf``, its ``idf`` and the product of both."""
+    words = lines.select(*LINE, F.explode(_words(F.col("text"))).alias("term"))
+    counted = words.groupBy(*LINE, "term").agg(F.count(F.lit(1)).alias("tf"))
+    known = counted.join(F.broadcast(index), "term", "left").withColumn("known", F.col("idf").isNotNull())
+    idf = F.coalesce("idf", F.lit(unseen))
+    return known.withColumn("idf", idf).withColumn("weight", F.col("tf") * idf)
 
 
 def licence_notices(
@@ -115,41 +116,56 @@ def licence_notices(
     With ``whole``, each file's text is a single notice.
     """
     index = stored(_template_terms(templates))
-    unseen = F.log(F.lit(templates.count() + 1.0))
-    vocabulary = F.split(F.lit(" ".join(row.term for row in index.select("term").collect())), " ")
-    if whole:
-        blocks = files.select("path", F.monotonically_increasing_id().alias("at"), F.col("text").alias("block"))
-    else:
-        blocks = _blocks(files, _telling_words(index, similarity))
+    unseen = math.log(templates.count() + 1)
+    if not whole:
+        files = files.where(F.lower("text").rlike(_telling_words(index, similarity)))
+    parts = F.array("text") if whole else F.split("text", BETWEEN_LINES, -1)
     lines = stored(
-        blocks.select("path", "at", F.array_distinct(_words(F.col("block"))).alias("words"))
-        # words of no template weigh most: with too many of them no cosine is high enough
-        .withColumn("known", F.size(F.array_intersect("words", vocabulary)))
-        .where(F.size("words") - F.col("known") <= (1 / similarity**2 - 1) * F.col("known"))
+        files.select("path", F.xxhash64("text").alias("version"), parts.alias("parts"))
+        .select("path", "version", F.posexplode("parts").alias("line", "text"))
     )
-    terms = lines.select("path", "at", F.explode("words").alias("term")).groupBy("path", "at", "term").agg(
-        F.count(F.lit(1)).alias("tf")
+    # No cosine exceeds the root of the share that a template's words have in a line's square
+    # length.  Most lines fall short even with the words of all templates together.
+    square = F.col("weight") * F.col("weight")
+    share = similarity**2 - 1e-9
+    near = stored(
+        _weighed_words(lines.repartition(*LINE), index, unseen)
+        .groupBy(*LINE)
+        .agg(F.sum(square).alias("total"), F.sum(F.when(F.col("known"), square)).alias("shared"))
+        .where(F.col("shared") >= share * F.col("total"))
+        .select(*LINE, "total")
     )
-    weighted = terms.join(F.broadcast(index), "term", "left").withColumn(
-        "weight", F.col("tf") * F.coalesce("idf", unseen)
+    terms = stored(_weighed_words(lines.join(near, LINE, "left_semi"), index, unseen))
+    related = (
+        terms.select(*LINE, "weight", F.explode("postings.template").alias("template"))
+        .groupBy(*LINE, "template")
+        .agg(F.sum(square).alias("shared"))
+        .join(near, LINE)
+        .where(F.col("shared") >= share * F.col("total"))
     )
-    norms = F.struct(F.lit(-1).alias("template"), F.lit("").alias("licence"), F.col("weight").alias("weight"))
-    posted = weighted.select(
-        "path", "at", "weight", F.explode(F.concat(F.array(norms), F.coalesce("postings", F.array()))).alias("hit")
+    of_template = Window.partitionBy("path", "version", "template")
+    run = Window.partitionBy("path", "version", "template", "run")
+    notices = (
+        related.withColumn("run", F.col("line") - F.row_number().over(of_template.orderBy("line")))
+        .withColumn("span", F.struct(F.min("line").over(run).alias("first"), F.max("line").over(run).alias("last")))
+        .withColumn("alone", F.struct(F.col("line").alias("first"), F.col("line").alias("last")))
+        .select(*LINE, "template", F.explode(F.array_distinct(F.array("span", "alone"))).alias("notice"))
     )
-    product = F.when(F.col("hit.template") < 0, F.col("weight") * F.col("weight")).otherwise(
-        F.col("weight") * F.col("hit.weight")
+    weights = index.select("term", F.explode("postings").alias("hit")).select("term", "hit.template", "hit.weight")
+    words = (
+        notices.join(terms.select(*LINE, "term", "tf", "idf"), LINE)
+        .groupBy("path", "version", "template", "notice", "term")
+        .agg((F.sum("tf") * F.first("idf")).alias("length"))
+        .join(F.broadcast(weights), ["term", "template"], "left")
     )
-    sums = posted.groupBy("path", "at", "hit.template", "hit.licence").agg(F.sum(product).alias("dot"))
-    norm = F.max(F.when(F.col("template") < 0, F.sqrt("dot"))).alias("norm")
-    best = F.max(F.when(F.col("template") >= 0, F.struct("dot", "licence"))).alias("best")
+    score = F.sum(F.col("length") * F.col("weight")) / F.sqrt(F.sum(F.col("length") * F.col("length")))
     return (
-        sums.groupBy("path", "at")
-        .agg(norm, best)
-        .select("path", F.struct((F.col("best.dot") / F.col("norm")).alias("score"), "best.licence").alias("found"))
-        .where(F.col("found.score") >= similarity)
+        words.groupBy("path", "version", "template", "notice")
+        .agg(score.alias("score"))
+        .where(F.col("score") >= similarity)
+        .join(F.broadcast(templates.select("template", "licence")), "template")
         .groupBy("path")
-        .agg(F.max("found").alias("found"))
+        .agg(F.max(F.struct("score", "licence")).alias("found"))
         .select("path", "found.licence", F.least("found.score", F.lit(1.0)).alias("score"))
     )
 

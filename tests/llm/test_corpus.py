@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import collections
+import itertools
+import math
 import os
 import random
 import re
@@ -224,3 +226,41 @@ def test_licences_are_found_in_blocks_and_full_texts(spark):
     files += [("gpl.py", f"# Made by Ann\n\n{notice}\n\nimport os"), ("apache.c", "/* Licensed under the Apache\n * License, Version 2.0 */\nint x;")]
     out = {r.path: r.licence for r in license_scan.scan_licences(spark.createDataFrame(files, "path string, text string")).collect()}
     assert out == {path: path.split("/")[0] for path, _ in files if "/" in path} | {"gpl.py": "GPL-3.0", "apache.c": "Apache-2.0"}
+
+
+def _best_notice(text, templates, similarity):
+    """The highest cosine of a line or a run of related lines with a template, in plain Python."""
+    split = lambda t: [w.strip(".-") for w in re.split(r"[^a-z0-9.-]+", t.lower()) if w.strip(".-")]
+    bags = [collections.Counter(split(wording)) for _, wording in templates]
+    idf = lambda w: math.log((len(bags) + 1) / max(1, sum(w in bag for bag in bags)))
+    vector = lambda bag: {w: n * idf(w) for w, n in bag.items()}
+    norm = lambda v: math.sqrt(sum(x * x for x in v.values()))
+    lines = [bag for line in (text or "").split("\n") if (bag := collections.Counter(split(line)))]
+    best = (0, "")
+    for (licence, _), template in zip(templates, map(vector, bags)):
+        related = [norm({w: x for w, x in vector(line).items() if w in template}) >= similarity * norm(vector(line)) - 1e-9 for line in lines]
+        runs = [list(run) for mine, run in itertools.groupby(range(len(lines)), related.__getitem__) if mine]
+        for run in runs + [[at] for run in runs for at in run]:
+            own = vector(sum((lines[at] for at in run), collections.Counter()))
+            best = max(best, (sum(x * template.get(w, 0) for w, x in own.items()) / norm(own) / norm(template), licence))
+    return best if best[0] >= similarity else None
+
+
+def test_notices_match_a_plain_search(spark):
+    rng = random.Random(5)
+    templates = license_scan.TEMPLATES
+    texts = []
+    for _ in range(150):  # made-up files: templates with words lost, added, repeated and wrapped
+        words = " ".join(rng.choice(templates)[1] for _ in range(rng.randint(1, 2))).split()
+        words = [w for w in words for _ in range(rng.choice([0, 1, 1, 1, 1, 1, 1, 2]))]
+        for _ in range(rng.randint(0, 6)):
+            words.insert(rng.randint(0, len(words)), rng.choice(["code", "file", "the", "2019", "é"]))
+        texts.append("".join(w + rng.choice([" ", " ", " ", "\n", "\n# \n * "]) for w in words))
+    files = [(f"f{n}", text, "x") for n, text in enumerate([*texts, None, "", "\n\n", "license " * 500])] + [("f0", texts[0], "y")]
+    table = spark.createDataFrame(files, "path string, text string, version string")
+    known = spark.createDataFrame([(n, *t) for n, t in enumerate(templates)], "template int, licence string, wording string")
+    found = {row.path: row for row in license_scan.licence_notices(table, known).collect()}
+    expected = {path: best for path, text, _ in files if (best := _best_notice(text, templates, license_scan.SIMILARITY))}
+    assert set(found) == set(expected) and 30 < len(found) < 150
+    for path, (score, licence) in expected.items():
+        assert abs(found[path].score - score) < 1e-9
