@@ -139,29 +139,13 @@ def _compare(similarity: float):
     return compare
 
 
-def vector_groups(
-    vectors: DataFrame, similarity: float = SIMILARITY, vectors_per_node: int = VECTORS_PER_NODE
-) -> DataFrame:
-    """(vec_id, n_links, component_id) of every row of ``vectors`` (vec_id, embedding).
-
-    Two vectors are linked if their cosine is at least ``similarity``.  ``n_links`` counts the
-    other vectors linked to one, copies included; ``component_id`` is the smallest id that
-    links lead to.  A vector that is null, empty, zero or has null or non-finite components
-    links with nothing, and neither does one of another length than most.
-    """
+def _groups_of_one_length(vectors: DataFrame, similarity: float, vectors_per_node: int) -> DataFrame:
+    """The rows of ``vector_groups`` for usable vectors (vec_id, vector) of equal length."""
     spark = vectors.sparkSession
-    vectors = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
-    finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    usable = F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False)) & F.col("vec_id").isNotNull()
-    usual = vectors.where(usable).groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    usable &= F.coalesce(F.size("vector") == (usual.n if usual else 0), F.lit(False))
     single = stored(
-        vectors.where(usable).groupBy("vector").agg(F.min("vec_id").alias("rep"), F.count(F.lit(1)).alias("copies"))
+        vectors.groupBy("vector").agg(F.min("vec_id").alias("rep"), F.count(F.lit(1)).alias("copies"))
     ).select("rep", "copies", "vector")
     sample = [row.vector for row in single.orderBy(F.xxhash64("rep"), "rep").limit(SAMPLE).collect()]
-    if not sample:
-        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-
     levels = cover_tree(unit_rows(np.array(sample)), max(1, min(NODES, single.count() // vectors_per_node)))
     tree = spark.sparkContext.broadcast(levels)
     placed = stored(
@@ -212,8 +196,28 @@ def vector_groups(
             F.coalesce("component", "rep").alias("component_id"),
         )
     )
-    alone = vectors.where(~usable).select("vec_id", F.lit(0).cast("long"), "vec_id")
-    return vectors.where(usable).join(found, "vector").select("vec_id", "n_links", "component_id").union(alone)
+    return vectors.join(found, "vector").select("vec_id", "n_links", "component_id")
+
+
+def vector_groups(
+    vectors: DataFrame, similarity: float = SIMILARITY, vectors_per_node: int = VECTORS_PER_NODE
+) -> DataFrame:
+    """(vec_id, n_links, component_id) of every row of ``vectors`` (vec_id, embedding).
+
+    Two vectors are linked if their cosine is at least ``similarity``.  ``n_links`` counts the
+    other vectors linked to one, copies included; ``component_id`` is the smallest id that
+    links lead to.  A vector that is null, empty, zero or has null or non-finite components
+    links with nothing.  Vectors of different lengths, which different models made, never link;
+    each length is searched by itself.
+    """
+    vectors = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
+    finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    usable = F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False)) & F.col("vec_id").isNotNull()
+    groups = vectors.where(~usable).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    for row in vectors.where(usable).select(F.size("vector").alias("length")).distinct().orderBy("length").collect():
+        alike = vectors.where(usable & (F.size("vector") == row.length))
+        groups = groups.union(_groups_of_one_length(alike, similarity, vectors_per_node))
+    return groups
 
 
 def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -168,6 +168,7 @@ def test_vectors_link_by_cosine(spark):
     base = rng.normal(size=(40, 8))
     vectors = np.concatenate([base, base[:15] + rng.normal(size=(15, 8)) * 0.1, base[:4], base[:2] * 3])
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(90, None), (91, [0.0] * 8), (92, [float("nan")] * 8), (93, [1.0])]
+    rows += [(94, [1.0, 2.0]), (95, [2.0, 4.0]), (96, [2.0, -1.0])]
     unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
     near = unit @ unit.T >= 0.95
     label = np.arange(len(near))
@@ -175,7 +176,8 @@ def test_vectors_link_by_cosine(spark):
         label = np.array([label[row].min() for row in near])
     frame = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
     out = {r.vec_id: (r.n_links, r.component_id) for r in embedding_dedup.vector_groups(frame, vectors_per_node=4).collect()}
-    assert out == {i: (int(near[i].sum()) - 1, int(label[i])) for i in range(len(near))} | {i: (0, i) for i in range(90, 94)}
+    others = {i: (0, i) for i in (90, 91, 92, 93, 96)} | {94: (1, 94), 95: (1, 94)}
+    assert out == {i: (int(near[i].sum()) - 1, int(label[i])) for i in range(len(near))} | others
 
 
 def test_no_near_pair_is_lost_in_a_deep_tree():
