@@ -10,6 +10,7 @@ the result is exact whatever the tree looks like.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +26,8 @@ SIMILARITY = 0.95
 # but no more than one for so many vectors.
 SAMPLE, NODES, VECTORS_PER_NODE = 4096, 512, 512
 BLOCK = 2048
-PAIRS_PER_TASK = 8
+# Blocks are stored in files of about this many vectors; a task compares two files.
+VECTORS_PER_FILE = 4096
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -139,6 +141,26 @@ def _compare(similarity: float):
     return compare
 
 
+def _near_blocks(blocks: DataFrame, near: DataFrame) -> DataFrame:
+    """Pairs of ``blocks`` whose nodes are near by ``near`` (node, the nodes from it on), each once.
+
+    Every task reads two files of blocks where they are stored.  A shuffle would write each
+    block once for every block near it, which grows with the square of the vectors.
+    """
+    left, right = (blocks.select(*[F.col(c).alias(f"{side}_{c}") for c in blocks.columns]) for side in ("left", "right"))
+    return (
+        left.join(F.broadcast(near), F.col("left_block.node") == F.col("node"))
+        .join(
+            right.hint("shuffle_replicate_nl"),
+            F.array_contains("near", F.col("right_block.node")) & (F.col("left_block") <= F.col("right_block")),
+        )
+        .select(
+            (F.col("left_block") == F.col("right_block")).alias("same"),
+            *[f"{side}_{c}" for side in ("left", "right") for c in ("reps", "copies", "vectors")],
+        )
+    )
+
+
 def _groups_of_one_length(vectors: DataFrame, similarity: float, vectors_per_node: int) -> DataFrame:
     """The rows of ``vector_groups`` for usable vectors (vec_id, vector) of equal length."""
     spark = vectors.sparkSession
@@ -156,10 +178,18 @@ def _groups_of_one_length(vectors: DataFrame, similarity: float, vectors_per_nod
     radii[[row.node for row in sizes]] = [row.radius for row in sizes]
     pairs = near_nodes(levels, radii, float(np.sqrt(2 - 2 * similarity)))
 
-    parts = spark.createDataFrame([(row.node, -(-row.n // BLOCK)) for row in sizes], "node bigint, parts bigint")
+    near = defaultdict(list)
+    for one, other in pairs:
+        near[one].append(other)
+    parts = spark.createDataFrame(
+        [(row.node, -(-row.n // BLOCK), near[row.node]) for row in sizes], "node bigint, parts bigint, near array<bigint>"
+    )
+    files = -(-sum(row.n for row in sizes) // VECTORS_PER_FILE)
     blocks = stored(
-        placed.join(F.broadcast(parts), "node")
-        .groupBy("node", F.expr("pmod(xxhash64(rep), parts)").alias("part"))
+        placed.join(F.broadcast(parts.select("node", "parts")), "node")
+        .withColumn("part", F.expr("pmod(xxhash64(rep), parts)"))
+        .repartition(files, "node", "part")
+        .groupBy("node", "part")
         .agg(F.collect_list(F.struct("rep", "copies", "vector")).alias("rows"))
         .select(
             F.struct("node", "part").alias("block"),
@@ -168,24 +198,7 @@ def _groups_of_one_length(vectors: DataFrame, similarity: float, vectors_per_nod
             F.flatten("rows.vector").alias("vectors"),
         )
     )
-    left, right = (
-        blocks.select(*[F.col(c).alias(f"{side}_{c}") for c in blocks.columns]) for side in ("left", "right")
-    )
-    near = spark.createDataFrame(pairs, "a bigint, b bigint")
-    n_pairs = len(pairs) * max(1, sum(-(-row.n // BLOCK) for row in sizes) // len(sizes)) ** 2
-    work = (
-        near.join(left.select("left_block"), F.col("a") == F.col("left_block.node"))
-        .join(right.select("right_block"), F.col("b") == F.col("right_block.node"))
-        .where("left_block <= right_block")
-        .select("left_block", "right_block")
-        .join(left, "left_block")
-        .join(right, "right_block")
-        .repartition(-(-n_pairs // PAIRS_PER_TASK))
-        .select(
-            (F.col("left_block") == F.col("right_block")).alias("same"),
-            *[f"{side}_{c}" for side in ("left", "right") for c in ("reps", "copies", "vectors")],
-        )
-    )
+    work = _near_blocks(blocks.coalesce(files), parts.select("node", "near"))
     links = stored(work.mapInArrow(_compare(similarity), "rep bigint, links bigint, linked_to bigint"))
     groups = stored(connected_components(links, "rep", "linked_to"))
     counts = links.groupBy("rep").agg(F.sum("links").alias("links"))

@@ -180,6 +180,19 @@ def test_vectors_link_by_cosine(spark):
     assert out == {i: (int(near[i].sum()) - 1, int(label[i])) for i in range(len(near))} | others
 
 
+def test_blocks_are_compared_without_a_shuffle_of_their_pairs(spark):
+    blocks = spark.createDataFrame(
+        [((node, part), [10 * node + part], [1], [1.0]) for node, part in [(0, 0), (0, 1), (1, 0), (2, 0)]],
+        "block struct<node: bigint, part: bigint>, reps array<bigint>, copies array<bigint>, vectors array<double>",
+    )
+    near = spark.createDataFrame([(0, [0, 2]), (1, [1]), (2, [2])], "node bigint, near array<bigint>")
+    pairs = embedding_dedup._near_blocks(blocks, near)
+    found = sorted((r.left_reps[0], r.right_reps[0], r.same) for r in pairs.collect())
+    assert found == [(0, 0, True), (0, 1, False), (0, 20, False), (1, 1, True), (1, 20, False), (10, 10, True), (20, 20, True)]
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_no_near_pair_is_lost_in_a_deep_tree():
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(6, 16))
