@@ -230,3 +230,15 @@ def test_compaction_keeps_results_and_later_epochs(spark, tmp_path, one_run):
         feed.run_feed(spark, landing, store, ck).awaitTermination()
     feed.compact_feed(spark, store)
     assert _results(spark, store) == one_run
+
+
+def test_small_files_share_a_micro_batch_and_each_folder_has_one_writer(spark, scratch):
+    landing, root = f"{scratch}/landing", f"{scratch}/store"
+    rows = _rows()
+    for batch in (1, 2, 3, 4):
+        _land(spark, landing, [r for r in rows if r[1] == batch], batch)
+    feed.run_feed(spark, landing, root, f"{scratch}/ck", bytes_per_trigger=2**20).awaitTermination()
+    assert _history(spark, root) == _recount(rows)
+    assert len(os.listdir(f"{root}/feed_batches")) == 1
+    folders = [files for _, _, files in os.walk(f"{root}/feed_invoice_parts") if any(f.endswith(".parquet") for f in files)]
+    assert len(folders) > 2 and all(sum(f.endswith(".parquet") for f in files) == 1 for files in folders)
