@@ -82,14 +82,21 @@ def run_workbook_pickup(
     checkpoint: str,
     files_per_trigger: int = 8,
     available_now: bool = True,
+    bytes_per_trigger: int | None = None,
 ):
-    """Start (or resume) the pickup query over ``landing``; returns the streaming query."""
+    """Start (or resume) the pickup query over ``landing``; returns the streaming query.
+
+    A micro-batch takes up to ``files_per_trigger`` files or, if ``bytes_per_trigger`` is given,
+    files of up to that size together: what each micro-batch costs by itself then grows with
+    the size of a backlog, not with its number of files.
+    """
+    limit = ("maxBytesPerTrigger", bytes_per_trigger) if bytes_per_trigger else ("maxFilesPerTrigger", files_per_trigger)
     files = (
         spark.readStream.schema(BINARY_FILES)
         .format("binaryFile")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.xlsx")
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option(*limit)
         .load(landing)
     )
     writer = (
