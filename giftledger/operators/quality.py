@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from giftledger.functions import clean_text
 from giftledger.operators.cleaning import SILVER_LINES_CTE
 from giftledger.operators.star import GOLD_CTE
+from giftledger.operators.whole_rows import by_whole_row
 from giftledger.schemas import BRONZE_COLUMNS
 
 
 def duplicate_line_groups(bronze: DataFrame) -> DataFrame:
     """Distinct raw lines that occur at least twice, with their number of copies."""
     return (
-        bronze.groupBy(*BRONZE_COLUMNS)
+        by_whole_row(bronze.select(*BRONZE_COLUMNS), bronze.count())
+        .groupBy(*BRONZE_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
         .select(*BRONZE_COLUMNS, F.col("copies").cast("long"))
