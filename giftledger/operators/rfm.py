@@ -42,8 +42,13 @@ def rfm_metrics(customers: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
-def rfm_scores(metrics: DataFrame, tiles: int = 5) -> DataFrame:
-    """Adds r_score, f_score and m_score: equal-count tiles, 5 best, ties by customer_id."""
+def rfm_scores(metrics: DataFrame, tiles: int = 5, partitions: int | None = None) -> DataFrame:
+    """Adds r_score, f_score and m_score: equal-count tiles, 5 best, ties by customer_id.
+
+    With ``partitions`` the customers are first spread over so many; the scores stay the same.
+    """
+    if partitions is not None:
+        metrics = metrics.repartition(partitions)
     keys = {"r_score": -F.col("recency_days"), "f_score": F.col("frequency"), "m_score": cents_of(F.col("monetary"))}
     return with_tiles(metrics, keys, "customer_id", tiles).select(
         "customer_id", "country", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score"
