@@ -242,3 +242,25 @@ def test_small_files_share_a_micro_batch_and_each_folder_has_one_writer(spark, s
     assert len(os.listdir(f"{root}/feed_batches")) == 1
     folders = [files for _, _, files in os.walk(f"{root}/feed_invoice_parts") if any(f.endswith(".parquet") for f in files)]
     assert len(folders) > 2 and all(sum(f.endswith(".parquet") for f in files) == 1 for files in folders)
+
+
+def test_many_dates_share_folders(spark, scratch):
+    landing, root = f"{scratch}/landing", f"{scratch}/store"
+    row = _rows()[0]
+    rows = [(i, *row[1:4], i, *row[5:9], row[9] + dt.timedelta(days=i), *row[10:]) for i in range(100)]
+    _land(spark, landing, rows, 1)
+    feed.run_feed(spark, landing, root, f"{scratch}/ck").awaitTermination()
+    folders = [folder for folder, _, files in os.walk(f"{root}/feed_invoice_parts") if any(f.endswith(".parquet") for f in files)]
+    assert len(folders) == feed.DATE_BUCKETS < 100
+    assert feed.daily_active_customers(spark, root).count() == 100
+
+
+def test_only_the_first_landing_of_a_line_is_new(spark):
+    rows = [r for r in _rows() if r[1] > 1]
+    # Another landing of the same line in a later batch, given before the first one.
+    rows.insert(0, (99, 9, *rows[0][2:]))
+    landed = spark.createDataFrame([("f1", 0, [1]), ("f4", 1, [1])], feed.LANDED_BLOCKS)
+    marked = feed.mark_replays(spark.createDataFrame(rows, DELIVERIES), landed)
+    replays = {(r.batch_id, r.source_file, r.line_no) for r in marked.where("is_replay").collect()}
+    assert replays == {(3, "f1", 1), (9, "f3", 1)}
+    assert marked.count() == len(rows)
