@@ -8,10 +8,11 @@ groups, and both products of matrices are computed block by block with numpy:
 
 1. A task holds the purchases of a group of customers in two blocks of codes, and adds to the
    counts of shared buyers for these two blocks.  Partial counts are added up by Spark.
-2. A task holds the purchases of a group of customers and reads the counts one pair of blocks
-   after the other, keeping the best products of each block only.
+2. A task reads the stored counts of one block with all blocks, for some groups of customers,
+   and keeps each customer's best products of the block only.  The counts are read where they
+   are stored, so they are not shuffled again for every group.
 
-Memory depends on the sizes of a block and a group, not on the number of customers or codes.
+Memory depends on the size of a group and the number of codes, not on the number of customers.
 """
 
 from __future__ import annotations
@@ -100,7 +101,7 @@ def shared_buyers(packed: DataFrame, width: int) -> DataFrame:
 
 
 def _best_products(width: int, top: int):
-    """A group's purchases by block, then all counts sorted by (j, i), to (customer_id, block, place, score)."""
+    """Groups' purchases beside counts, sorted by (group, j, i), to (customer_id, block, place, score)."""
 
     class Group:
         def __init__(self):
@@ -141,13 +142,12 @@ def _best_products(width: int, top: int):
                 now, j, i = (batch.column(c)[at].as_py() for c in range(3))
                 if group.block is not None and (now, j) != (number, group.block):
                     yield group.best(own)
-                    group.block = None
                 if now != number:
                     number, group = now, Group()
-                if j < 0:
-                    group.hold(i, *(batch.column(c)[at].values.to_numpy() for c in (3, 4)))
-                    continue
-                counts, buyers, own = (np.frombuffer(batch.column(c)[at].as_py(), dtype=np.int64) for c in (5, 6, 7))
+                    parts = batch.column(3)[at].values
+                    for block, customers, places in zip(*(parts.field(c) for c in range(3))):
+                        group.hold(block.as_py(), customers.values.to_numpy(), places.values.to_numpy())
+                counts, buyers, own = (np.frombuffer(batch.column(c)[at].as_py(), dtype=np.int64) for c in (4, 5, 6))
                 group.add(j, i, counts.reshape(width, width), buyers)
         if group.block is not None:
             yield group.best(own)
@@ -178,19 +178,17 @@ def product_recommendations(fact: DataFrame, top: int = 10) -> DataFrame:
     buyers = counts.where("i = j").select("i", diagonal("counts").alias("buyers"))
     matrix = counts.join(buyers, "i").join(buyers.select(F.col("i").alias("j"), F.col("buyers").alias("buyers_j")), "j")
 
-    every = packed.select("group").distinct()
-    nothing = F.lit(None)
-    rows = packed.select(
-        "group", F.lit(-1).alias("j"), F.col("block").alias("i"), "customers", "places",
-        *(nothing.cast("binary").alias(name) for name in ("counts", "buyers", "buyers_j")),
-    ).union(
-        matrix.crossJoin(every).select(
-            "group", "j", "i", nothing.cast("array<int>"), nothing.cast("array<int>"), "counts", "buyers", "buyers_j"
-        )
+    by_block = matrix.repartition(blocks, "j").sortWithinPartitions("j", "i").checkpoint()
+    tasks = min(groups, int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    by_group = (
+        packed.groupBy("group")
+        .agg(F.collect_list(F.struct("block", "customers", "places")).alias("bought"))
+        .repartition(tasks, "group")
+        .checkpoint()
     )
     best = (
-        rows.repartition("group")
-        .sortWithinPartitions("group", "j", "i")
+        by_group.join(by_block.hint("shuffle_replicate_nl"))
+        .select("group", "j", "i", "bought", "counts", "buyers", "buyers_j")
         .mapInArrow(_best_products(width, top), "customer_id int, block int, place int, score double")
     )
     order = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), F.col("stock_code").asc())

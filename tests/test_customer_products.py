@@ -71,6 +71,12 @@ def test_recommendations_do_not_depend_on_blocks(spark, data_root, monkeypatch):
     assert recommendations.product_recommendations(fact.limit(0)).count() == 0
 
 
+def test_counts_of_shared_buyers_are_not_shuffled_for_every_group(spark, data_root, capsys):
+    recommendations.product_recommendations(jobs.fact(spark, f"{data_root}/odd")).explain()
+    plan = capsys.readouterr().out
+    assert "CartesianProduct" in plan and "hashpartitioning(group" not in plan
+
+
 def test_a_country_that_returns_gets_a_new_period(spark):
     day = lambda n: dt.datetime(2021, 1, n)
     countries = [(1, "UK"), (1, "FR"), (2, "UK"), (3, "FR"), (3, "FR"), (3, "UK"), (4, None), (5, "UK"), (6, "uk")]
