@@ -14,6 +14,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from giftledger.llm.byte_level import byte_alphabet
 from giftledger.llm.fingerprints import GOLDEN, mix
 from giftledger.llm.staging import stored
 
@@ -37,51 +39,53 @@ ODD_SPACES = "\x1c\x1d\x1e\x1f"
 PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
-class WordEncoder:
+class WordEncoder(dict):
     """Token ids of texts, for tokenizers that drop white space and never look across it.
 
-    Words recur, so each is encoded once and then looked up.  Most are ASCII letters with
-    at most a comma or full stop after them.  If the tokenizer folds case and parts letters
-    from marks, its model takes such letters directly, which is several times faster.
+    Words recur, so each is encoded when it is first looked up and then known.  Most are Latin
+    letters with marks after them.  If the tokenizer folds case and parts letters from marks,
+    such a word is put together from its lower-case letters and its marks, which recur more
+    often, and the tokenizer's model takes the letters directly, which is several times faster.
     """
 
-    PLAIN = re.compile(r"([A-Za-z]+)([.,]?)")
+    PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 
     def __init__(self, specification: str):
+        super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(specification)
-        self.known: dict[str, bytes] = {}
-        self.marks = {mark: self._encode([mark])[0] if mark else b"" for mark in ("", ".", ",")}
-        samples = ["Abcdefghijklm", "nopqrstuvwXYZ.", "Thing,", "as"]
-        self.direct = [self._plain(*self.PLAIN.fullmatch(x).groups()) for x in samples] == self._encode(samples)
-
-    def _plain(self, letters: str, mark: str) -> bytes:
-        ids = [token.id for token in self.tokenizer.model.tokenize(letters.lower())]
-        return np.array(ids, dtype="<u4").tobytes() + self.marks[mark]
-
-    def _learn(self, words: set[str]) -> None:
-        rest = []
-        for word in words:
-            if self.direct and (parts := self.PLAIN.fullmatch(word)):
-                self.known[word] = self._plain(*parts.groups())
-            else:
-                rest.append(word)
-        self.known.update(zip(rest, self._encode(rest)))
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+        of_byte = {byte: character for character, byte in byte_alphabet().items()}
+        # ASCII letters stand for themselves
+        self.letters = {point: "".join(of_byte[b] for b in chr(point).encode()) for point in range(0xC0, 0x100)}
+        self.direct = True
+        samples = ["Abcdefghijklm", "nopqrstuvwXYZ.", "Thing,", "as", "Größe", "ÀÉÎÕÜÝÞàéîõüýþÿ", "it'", "Done!?", "a_"]
+        self.direct = [self[x] for x in samples] == [self._encode(x) for x in samples]
+        self.clear()
+
+    def __missing__(self, word: str) -> bytes:
+        parts = self.PLAIN.fullmatch(word) if self.direct else None
+        if not parts:
+            ids = self._encode(word)
+        elif parts[2]:
+            ids = self[parts[1]] + self[parts[2]]
+        elif (lower := word.lower()) != word:
+            ids = self[lower]
+        else:
+            found = self.tokenizer.model.tokenize(word if word.isascii() else word.translate(self.letters))
+            ids = struct.pack(f"<{len(found)}I", *[token.id for token in found])
+        self[word] = ids
+        return ids
+
+    def _encode(self, text: str) -> bytes:
+        found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
+        return np.array(found.ids, dtype="<u4").tobytes()
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
-        words = [[] if any(c in text for c in ODD_SPACES) else text.split() for text in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        self._learn(set().union(*words) - self.known.keys())
-        return [
-            b"".join(map(self.known.__getitem__, own)) if own or not text else self._encode([text])[0]
-            for own, text in zip(words, texts)
-        ]
+        if len(self) > KNOWN_WORDS:
+            self.clear()
+        words = ([] if any(c in text for c in ODD_SPACES) else text.split() for text in texts)
+        return [b"".join(map(self.__getitem__, own)) if own or not text else self._encode(text) for own, text in zip(words, texts)]
 
 
 @functools.lru_cache(maxsize=1)

@@ -163,6 +163,23 @@ def test_packed_ids_are_the_documents_ids(docs, rows):
     assert all(n <= 256 and n & (n - 1) == 0 for n in lengths.values())
 
 
+def test_words_are_put_together_from_known_parts(monkeypatch):
+    specification = packing.read_tokenizer("word_bpe_49k.json")
+    tokenizer, known = Tokenizer.from_str(specification), packing.WordEncoder(specification)
+    rng = random.Random(3)
+    letters = "abcdefghinorstABCXYZ" + "".join(map(chr, range(0xC0, 0x100)))
+    words = ["".join(rng.choices(letters, k=rng.randint(1, 12))) + "".join(rng.choices("!'\"#&,._~<>|", k=rng.randint(0, 3))) for _ in range(4000)]
+    words += ["don't", "we'll", "'s", "e\u0301te\u0301", "x<|endoftext|>", "İx", "a1b2", "語", "²", "ª", "\u0378"]
+    texts = [" ".join(rng.choices(words, k=40)) for _ in range(300)] + words + ["", " ", "a\x1cb"]
+    expected = [found.ids for found in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert known.direct and [np.frombuffer(ids, dtype="<u4").tolist() for ids in known(texts)] == expected
+    asked = []
+    monkeypatch.setattr(packing.WordEncoder, "_encode", lambda self, text: asked.append(text) or b"")
+    known.clear()
+    known(["Größe größe, GRÖSSE## größe##"])
+    assert asked == [",", "##"]
+
+
 def test_vectors_link_by_cosine(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(40, 8))
