@@ -264,3 +264,18 @@ def test_only_the_first_landing_of_a_line_is_new(spark):
     replays = {(r.batch_id, r.source_file, r.line_no) for r in marked.where("is_replay").collect()}
     assert replays == {(3, "f1", 1), (9, "f3", 1)}
     assert marked.count() == len(rows)
+
+
+def test_only_the_first_tables_mark_replays(spark, scratch, monkeypatch):
+    """The others are built on what is stored by then."""
+    plans, real = {}, feed.write_version
+
+    def noted(df, root, name, *rest):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return real(df, root, name, *rest)
+
+    monkeypatch.setattr(feed, "write_version", noted)
+    _land(spark, f"{scratch}/landing", _rows(), 1)
+    feed.run_feed(spark, f"{scratch}/landing", f"{scratch}/store", f"{scratch}/ck").awaitTermination()
+    assert len(plans) == 13
+    assert {name for name, plan in plans.items() if "InMemoryRelation" in plan} == {"feed_landed", "feed_watermarks"}
