@@ -266,8 +266,8 @@ def test_only_the_first_landing_of_a_line_is_new(spark):
     assert marked.count() == len(rows)
 
 
-def test_only_the_first_tables_mark_replays(spark, scratch, monkeypatch):
-    """The others are built on what is stored by then."""
+def _plans_of_a_new_feed(spark, scratch, monkeypatch):
+    """The optimized plan of every table that a first micro-batch writes."""
     plans, real = {}, feed.write_version
 
     def noted(df, root, name, *rest):
@@ -278,4 +278,17 @@ def test_only_the_first_tables_mark_replays(spark, scratch, monkeypatch):
     _land(spark, f"{scratch}/landing", _rows(), 1)
     feed.run_feed(spark, f"{scratch}/landing", f"{scratch}/store", f"{scratch}/ck").awaitTermination()
     assert len(plans) == 13
+    return plans
+
+
+def test_only_the_first_tables_mark_replays(spark, scratch, monkeypatch):
+    """The others are built on what is stored by then."""
+    plans = _plans_of_a_new_feed(spark, scratch, monkeypatch)
     assert {name for name, plan in plans.items() if "InMemoryRelation" in plan} == {"feed_landed", "feed_watermarks"}
+
+
+def test_a_new_feed_reads_no_tables_without_rows(spark, scratch, monkeypatch):
+    """Only the two tables built on the micro-batch itself read rows that are not stored."""
+    plans = _plans_of_a_new_feed(spark, scratch, monkeypatch)
+    assert {name for name, plan in plans.items() if "RDD" in plan} == {"feed_landed", "feed_watermarks"}
+    assert "Union" not in plans["feed_code_totals"] and "LeftAnti" not in plans["feed_kpis"]
