@@ -292,3 +292,11 @@ def test_a_new_feed_reads_no_tables_without_rows(spark, scratch, monkeypatch):
     plans = _plans_of_a_new_feed(spark, scratch, monkeypatch)
     assert {name for name, plan in plans.items() if "RDD" in plan} == {"feed_landed", "feed_watermarks"}
     assert "Union" not in plans["feed_code_totals"] and "LeftAnti" not in plans["feed_kpis"]
+
+
+def test_few_rows_are_not_spread_over_all_shuffle_partitions(spark, scratch):
+    _land(spark, f"{scratch}/landing", _rows(), 1)
+    feed.run_feed(spark, f"{scratch}/landing", f"{scratch}/store", f"{scratch}/ck").awaitTermination()
+    for table in ("feed_landed", "feed_watermarks"):
+        files = [f for _, _, found in os.walk(f"{scratch}/store/{table}") for f in found if f.endswith(".parquet")]
+        assert len(files) == 1, table
